@@ -43,10 +43,9 @@ GROUP BY Sensor_ID, sec
 """
 
 MERGE_POINT_STORE_SQL = """
-SELECT _measurement, Sensor_ID, _time, _field,
-       arg_max(_value, _seq) AS _value, max(_seq) AS _seq, arg_max(_date, _seq) AS _date
+SELECT _measurement, Sensor_ID, _time, _field, _value, _seq, _date
 FROM (SELECT DISTINCT * FROM sensor_points)
-GROUP BY _measurement, Sensor_ID, _time, _field
+QUALIFY row_number() OVER (PARTITION BY _measurement, Sensor_ID, _time, _field ORDER BY _seq DESC) = 1
 """
 
 FORMAT_EVENT_TIME_SQL = """
