@@ -54,6 +54,35 @@ def is_object(text: Column, parsed: Column) -> Column:
     )
 
 
+def type_is_integer(t: Column) -> Column:
+    """True for the JSON type name of an integer number."""
+    return t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
+
+
+def type_is_number(t: Column) -> Column:
+    return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL(")
+
+
+def type_is_null(t: Column) -> Column:
+    return t == F.lit("VOID")
+
+
+def string_of_type(value: Column, t: Column) -> Column:
+    """The content of a JSON string, given the value's type name; null for other types."""
+    return F.when(t == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
+
+
+def number_of_type(value: Column, t: Column) -> Column:
+    """A JSON number as DOUBLE (NaN kept), given the value's type name; null for other types."""
+    return F.when(type_is_number(t), F.try_variant_get(value, "$", "double"))
+
+
+def int_id_of_type(value: Column, t: Column) -> Column:
+    """An integer number or a string of ASCII digits within INT range, given the value's type name."""
+    from_number = F.when(type_is_integer(t), F.try_variant_get(value, "$", "int"))
+    return F.coalesce(from_number, digit_string_to_int(string_of_type(value, t)))
+
+
 def json_type(value: Column) -> Column:
     """The JSON type name of a VARIANT value, such as BIGINT, DOUBLE, STRING or VOID."""
     return F.schema_of_variant(value)

@@ -9,6 +9,7 @@ from pulsegrid.config import DEFAULT_TEMPERATURE_LIMIT
 from pulsegrid.functions import jsonwire as J
 from pulsegrid.functions.alerts import above_limit, alert_body, alert_message
 from pulsegrid.functions.numbers import is_number
+from pulsegrid.operators.parallel import spread_small_input
 
 
 def temperature_alerts(
@@ -47,7 +48,7 @@ def decode_alert_bodies(deliveries: DataFrame, keep: tuple[str, ...] = ("deliver
     JSON leave both null. An escaped and a raw degree sign decode alike.
     """
     text = J.body_text(F.col("body"))
-    parsed = deliveries.select(*keep, text.alias("body_text"), J.parse_object(text, ["sensor_id", "message"]).alias("_j"))
+    parsed = spread_small_input(deliveries).select(*keep, text.alias("body_text"), J.parse_object(text, ["sensor_id", "message"]).alias("_j"))
     obj = J.is_object(F.col("body_text"), F.col("_j"))
     return parsed.select(
         *keep,

@@ -14,6 +14,7 @@ from pulsegrid.config import DEFAULT_MEASUREMENT, MEASURES, READING_KEYS
 from pulsegrid.functions import jsonwire as J
 from pulsegrid.functions.numbers import is_number, nan_to_null
 from pulsegrid.functions.timefmt import format_event_time, parse_event_time, second_of
+from pulsegrid.operators.parallel import spread_small_input
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -25,7 +26,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def _parsed(messages: DataFrame, keep: list[str]) -> DataFrame:
     text = J.body_text(F.col("value"))
-    return messages.select(*keep, text.alias("value_text"), J.parse_object(text, READING_KEYS).alias("_j"))
+    return spread_small_input(messages).select(*keep, text.alias("value_text"), J.parse_object(text, READING_KEYS).alias("_j"))
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:
@@ -66,32 +67,43 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     reading, else the first failing check of not_json, missing_key,
     bad_sensor_id, bad_timestamp, bad_measure), ``Sensor_ID`` as INT,
     ``event_time`` and the five measures as DOUBLE with NaN kept.
+
+    The body is parsed once and each key's JSON type is taken once; the
+    result passes through a one-row ``inline`` so that later filters on
+    ``reason`` stay above it instead of repeating the parse.
     """
-    p = _parsed(messages.withColumnRenamed("timestamp", "broker_time"), ["topic", "partition", "offset", "broker_time"])
+    keep = ["topic", "partition", "offset", "broker_time"]
+    p = _parsed(messages.withColumnRenamed("timestamp", "broker_time"), keep)
     j = F.col("_j")
-    obj = J.is_object(F.col("value_text"), j)
-    all_present = _all([j[k].isNotNull() for k in READING_KEYS])
-    sensor_id = J.as_int_id(j["Sensor_ID"])
-    event_time = parse_event_time(J.as_string(j["Timestamp"]))
-    measures_ok = _all([J.is_json_null(j[m]) | J.is_json_number(j[m]) for m in MEASURES])
+    typed = p.select(
+        *keep,
+        "value_text",
+        J.is_object(F.col("value_text"), j).alias("_obj"),
+        *[j[k].alias(f"_v_{k}") for k in READING_KEYS],
+        *[J.json_type(j[k]).alias(f"_t_{k}") for k in READING_KEYS],
+    )
+    v = {k: F.col(f"_v_{k}") for k in READING_KEYS}
+    t = {k: F.col(f"_t_{k}") for k in READING_KEYS}
+    all_present = _all([v[k].isNotNull() for k in READING_KEYS])
+    sensor_id = J.int_id_of_type(v["Sensor_ID"], t["Sensor_ID"])
+    event_time = parse_event_time(J.string_of_type(v["Timestamp"], t["Timestamp"]))
+    measures_ok = _all([J.type_is_null(t[m]) | J.type_is_number(t[m]) for m in MEASURES])
     reason = (
-        F.when(~obj, F.lit("not_json"))
+        F.when(~F.col("_obj"), F.lit("not_json"))
         .when(~all_present, F.lit("missing_key"))
         .when(sensor_id.isNull(), F.lit("bad_sensor_id"))
         .when(event_time.isNull(), F.lit("bad_timestamp"))
         .when(~measures_ok, F.lit("bad_measure"))
     )
-    return p.select(
-        "topic",
-        "partition",
-        "offset",
-        "broker_time",
-        "value_text",
+    row = F.struct(
+        *[F.col(c) for c in keep],
+        F.col("value_text"),
         reason.alias("reason"),
         sensor_id.alias("Sensor_ID"),
         event_time.alias("event_time"),
-        *[J.as_number(j[m]).alias(m) for m in MEASURES],
+        *[J.number_of_type(v[m], t[m]).alias(m) for m in MEASURES],
     )
+    return typed.select(F.inline(F.array(row)))
 
 
 def _all(conds: list[Column]) -> Column:

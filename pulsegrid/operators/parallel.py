@@ -1,0 +1,21 @@
+"""Spread CPU-heavy work of a small input over the cluster's cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that has fewer partitions than the cluster has cores.
+
+    JSON decoding costs far more than reading, so an input held in one or two
+    Parquet row groups would otherwise be decoded by one or two tasks. Large
+    inputs already have a split per file block and pass through unchanged, as
+    do streams.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
