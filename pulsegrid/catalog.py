@@ -382,3 +382,13 @@ def export_published_json(spark: SparkSession, base_dir: str, folder: str = "rea
     """A CSV folder as one JSON record per data line."""
     return csvlines.json_records(_lines(spark, base_dir), folder)
 
+
+def export_avg_temperature_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The published average-temperature folder as JSON records, one per data line."""
+    return csvlines.json_records(_lines(spark, base_dir), "avg_temperature")
+
+
+def export_max_speed_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The published maximum-speed folder as JSON records, one per data line."""
+    return csvlines.json_records(_lines(spark, base_dir), "max_speed")
+
