@@ -45,11 +45,16 @@ def parse_object(text: Column, keys: Sequence[str]) -> Column:
 
 
 def is_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one well-formed JSON object (false for null)."""
+    """True when ``text`` is one well-formed JSON object (false for null).
+
+    The parser stops at the end of the first value, so text must also start
+    with ``{`` and end with ``}`` (JSON white space aside) to be one object.
+    """
     return F.coalesce(
         parsed.isNotNull()
         & parsed[CORRUPT_FIELD].isNull()
-        & text.rlike(r"^[ \t\r\n]*\{"),
+        & text.rlike(r"^[ \t\r\n]*\{")
+        & text.rlike(r"\}[ \t\r\n]*$"),
         F.lit(False),
     )
 

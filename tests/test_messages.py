@@ -141,6 +141,8 @@ GOOD = '{"Sensor_ID": 4, "Timestamp": "2026-05-08 08:15:02", "Latitude": 38.5, "
         ("", "not_json"),
         ("[1, 2]", "not_json"),
         ("{'Sensor_ID': 4}", "not_json"),
+        (GOOD + " trailing", "not_json"),
+        ("  " + GOOD + "\n", None),
         (GOOD.replace(', "Speed": 63.2', ""), "missing_key"),
         (GOOD.replace('"Sensor_ID"', '"sensor_id"'), "missing_key"),
         (GOOD.replace('"Sensor_ID": 4', '"Sensor_ID": "abc"'), "bad_sensor_id"),
