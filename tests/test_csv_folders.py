@@ -121,3 +121,15 @@ def test_written_folder_reads_back_as_lines(spark, scratch_dir):
     text = [r.line for r in lines.collect() if r.line]
     assert text[0] == "Sensor_ID,Timestamp,Latitude,Longitude,Temperature,Humidity,Speed"
     assert "38.27197" in text[1] and "26.0" in text[1] and "NaN" in text[1]
+
+
+def test_round_trip_keeps_empty_text_quotes_and_nulls(spark, scratch_dir):
+    from pulsegrid.sources.csv_folder import read_csv_parts
+
+    rows = [(1, "", 1.0, None, 2.0, 3.0, 4.0), (None, None, None, None, None, None, None),
+            (2, 'a,"b', 1.5, 2.5, float("nan"), 1.0, 0.0)]
+    folder = f"{scratch_dir}/rw"
+    write_csv_folder(spark.createDataFrame(rows, WIDE_READING), folder)
+    got = sorted(read_csv_parts(spark, folder, WIDE_READING).collect(), key=lambda r: (r.Sensor_ID is not None, r.Sensor_ID))
+    assert got[0].Timestamp is None and got[1].Timestamp == "" and got[2].Timestamp == 'a,"b'
+    assert got[2].Temperature != got[2].Temperature
