@@ -351,7 +351,11 @@ def stream_avg_temperature_by_location(spark: SparkSession, base_dir: str) -> Da
 
 def stream_pivot_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live wide readings table over the topic stream."""
-    return _live(spark, base_dir, "wide").select(*[f.name for f in WIDE_READING.fields])
+    use_utc(spark)
+    out = run_dir(spark, "live-wide")
+    table = os.path.join(out, "table")
+    _run(stream_jobs.start_wide_upserts(_topic_stream(spark, base_dir), table, os.path.join(out, "checkpoint"), _ONCE))
+    return stream_jobs.read_live_wide(spark, table)
 
 
 def stream_reject_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +24,6 @@ from pulsegrid.operators.alerts import decode_alert_bodies
 from pulsegrid.operators.messages import (
     MESSAGE_ID,
     classify_messages,
-    latest_readings,
     point_records,
     reject_reason_counts,
     rejected_messages,
@@ -145,6 +145,85 @@ def _narrowed(valid: DataFrame) -> DataFrame:
     )
 
 
+_LATEST_PREFIX = "_latest_"
+
+
+def _latest_per_key(valid: DataFrame) -> DataFrame:
+    """Per (sensor, second): for each measure the latest delivery's order and value, as one struct."""
+    order = ["broker_time", "partition", "offset"]
+    latest = [
+        F.max(F.when(F.col(m).isNotNull(), F.struct(*[F.col(o) for o in order], F.col(m).alias("value"))))
+        .alias(_LATEST_PREFIX + m)
+        for m in MEASURES
+    ]
+    keyed = valid.withColumn("Timestamp", F.date_format("event_time", "yyyy-MM-dd HH:mm:ss"))
+    return keyed.groupBy("Sensor_ID", "Timestamp").agg(*latest)
+
+
+def _merge_latest(rows: DataFrame) -> DataFrame:
+    """Combine per-key latest structs; the largest (latest) order wins per measure."""
+    merged = rows.groupBy("Sensor_ID", "Timestamp").agg(
+        *[F.max(_LATEST_PREFIX + m).alias(_LATEST_PREFIX + m) for m in MEASURES]
+    )
+    return merged.withColumn("day", F.substring("Timestamp", 1, 10))
+
+
+def read_live_wide(spark, table_path: str) -> DataFrame:
+    """The live wide readings table kept by :func:`start_wide_upserts`."""
+    stored = spark.read.parquet(table_path)
+    return stored.select(
+        "Sensor_ID", "Timestamp", *[F.col(_LATEST_PREFIX + m)["value"].cast("float").alias(m) for m in MEASURES]
+    )
+
+
+def start_wide_upserts(
+    messages: DataFrame,
+    table_path: str,
+    checkpoint_dir: str,
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Keep a live wide table, one row per (sensor, second), latest delivery winning per measure.
+
+    Each micro-batch reduces its own readings per key, then merges them into
+    the table's day partitions it touches (dynamic partition overwrite): the
+    table itself is the state, so no state store grows with the keys. The
+    merge keeps each measure's delivery order, so re-running a batch after a
+    failure, replayed copies and late messages all give the same table.
+    """
+    valid = valid_readings(classify_messages(messages))
+
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest = _latest_per_key(batch).persist()
+        try:
+            incoming = _merge_latest(latest)
+            try:
+                current = spark.read.parquet(table_path)
+            except AnalysisException:
+                current = None
+            if current is not None:
+                days = incoming.select("day").distinct()
+                touched = current.join(days, "day", "left_semi").select(*incoming.columns)
+                incoming = _merge_latest(touched.drop("day").unionByName(latest))
+            (
+                incoming.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day")
+                .parquet(table_path)
+            )
+        finally:
+            latest.unpersist()
+
+    return (
+        valid.writeStream.outputMode("append")
+        .foreachBatch(upsert)
+        .option("checkpointLocation", checkpoint_dir)
+        .queryName("live_wide")
+        .trigger(**trigger)
+        .start()
+    )
+
+
 def start_live_table(
     kind: str,
     messages: DataFrame,
@@ -156,16 +235,18 @@ def start_live_table(
     """Keep a live result table over every valid reading of the topic.
 
     ``kind`` is one of ``max_speed`` (per sensor), ``avg_temperature`` (per
-    exact coordinate pair), ``wide`` (latest delivery per sensor and second)
-    or ``reject_counts`` (rejects per reason). Maximum and latest delivery are
-    unchanged by repeats, so they keep no de-duplication state.
+    exact coordinate pair), ``wide`` (latest delivery per sensor and second,
+    see :func:`start_wide_upserts`) or ``reject_counts`` (rejects per reason).
+    Maximum and latest delivery are unchanged by repeats, so they keep no
+    de-duplication state.
     """
+    if kind == "wide":
+        return start_wide_upserts(messages, table_path, checkpoint_dir, trigger)
     builders: dict[str, Callable[[], DataFrame]] = {
         "max_speed": lambda: max_speed_by_sensor(_narrowed(_valid_stream(messages, False, None))),
         "avg_temperature": lambda: avg_temperature_by_location(
             _narrowed(_valid_stream(messages, True, dedup_watermark))
         ),
-        "wide": lambda: latest_readings(_valid_stream(messages, False, None)),
         "reject_counts": lambda: reject_reason_counts(
             rejected_messages(classify_messages(dedup_messages(messages, MESSAGE_ID, "timestamp", dedup_watermark)))
         ),
