@@ -140,9 +140,16 @@ def as_int_id(value: Column) -> Column:
 
 
 def digit_string_to_int(text: Column) -> Column:
-    """A string of ASCII digits (leading zeros allowed) as INT; null if not such a string or out of range."""
+    """A string of ASCII digits (leading zeros allowed) as INT; null if not such a string or out of range.
+
+    Up to nine digits always fit, so the common case is one pattern test and
+    a cast; longer strings drop leading zeros and compare with INT's maximum.
+    """
     trimmed = F.regexp_replace(text, r"^0+(?=[0-9])", "")
     in_range = (F.length(trimmed) < 10) | (
         (F.length(trimmed) == 10) & (trimmed <= F.lit(str(INT_MAX)))
     )
-    return F.when(text.rlike(r"^[0-9]+$") & in_range, trimmed.cast("int"))
+    return (
+        F.when(text.rlike(r"^[0-9]{1,9}$"), text.cast("int"))
+        .when(text.rlike(r"^[0-9]+$") & in_range, trimmed.cast("int"))
+    )

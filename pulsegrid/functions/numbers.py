@@ -59,7 +59,8 @@ def cast_sensor_tag(tag: Column) -> Column:
 
     Null, empty and any other text give null.
     """
-    return digit_string_to_int(F.regexp_replace(tag, _EDGE_SPACE, ""))
+    plain = tag.rlike(r"^[0-9]{1,9}$")
+    return F.when(plain, tag.cast("int")).otherwise(digit_string_to_int(F.regexp_replace(tag, _EDGE_SPACE, "")))
 
 
 def round_half_even(c: Column, decimals: int) -> Column:
