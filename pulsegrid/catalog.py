@@ -301,12 +301,20 @@ def _topic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_table(spark, base_dir, schemas.TOPIC_MESSAGE, "gps_messages.parquet")
 
 
+def _spread_to(spark: SparkSession, base_dir: str) -> int | None:
+    """Cores to spread a captured topic over, when its files have fewer splits than the cluster has cores."""
+    cores = spark.sparkContext.defaultParallelism
+    splits = read_table(spark, base_dir, "gps_messages").rdd.getNumPartitions()
+    return cores if splits < cores else None
+
+
 def ingest_topic_to_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the topic into the point store (by ``_date``) and quarantine; return the stored records."""
     use_utc(spark)
     out = run_dir(spark, "ingest")
     store, quarantine = os.path.join(out, "store"), os.path.join(out, "quarantine")
-    _run(stream_jobs.start_ingest(_topic_stream(spark, base_dir), store, quarantine, os.path.join(out, "checkpoints"), _ONCE))
+    _run(stream_jobs.start_ingest(_topic_stream(spark, base_dir), store, quarantine, os.path.join(out, "checkpoints"),
+                                  _ONCE, spread_to=_spread_to(spark, base_dir)))
     cols = ["_measurement", "Sensor_ID", "_time", "_field", "_value", "_partition", "_offset", "_date"]
     return spark.read.parquet(store).select(*cols)
 
@@ -316,7 +324,8 @@ def stream_temperature_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     out = run_dir(spark, "stream-alerts")
     outbox = os.path.join(out, "outbox")
-    _run(stream_jobs.start_temperature_alerts(_topic_stream(spark, base_dir), outbox, os.path.join(out, "checkpoint"), _ONCE))
+    _run(stream_jobs.start_temperature_alerts(_topic_stream(spark, base_dir), outbox, os.path.join(out, "checkpoint"),
+                                              _ONCE, spread_to=_spread_to(spark, base_dir)))
     return spark.read.parquet(outbox).select("partition", "offset", "sensor_id", "_time", "message")
 
 
@@ -335,7 +344,8 @@ def _live(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     use_utc(spark)
     out = run_dir(spark, f"live-{kind}")
     table = os.path.join(out, "table")
-    _run(stream_jobs.start_live_table(kind, _topic_stream(spark, base_dir), table, os.path.join(out, "checkpoint"), _ONCE))
+    _run(stream_jobs.start_live_table(kind, _topic_stream(spark, base_dir), table, os.path.join(out, "checkpoint"),
+                                      _ONCE, spread_to=_spread_to(spark, base_dir)))
     return spark.read.parquet(table)
 
 
@@ -354,7 +364,8 @@ def stream_pivot_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     out = run_dir(spark, "live-wide")
     table = os.path.join(out, "table")
-    _run(stream_jobs.start_wide_upserts(_topic_stream(spark, base_dir), table, os.path.join(out, "checkpoint"), _ONCE))
+    _run(stream_jobs.start_wide_upserts(_topic_stream(spark, base_dir), table, os.path.join(out, "checkpoint"),
+                                        _ONCE, spread_to=_spread_to(spark, base_dir)))
     return stream_jobs.read_live_wide(spark, table)
 
 

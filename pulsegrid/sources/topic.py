@@ -32,8 +32,14 @@ def stream_kafka_topic(
     topic: str = DEFAULT_TOPIC,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """The live topic through Spark's Kafka source (needs the Kafka connector on the classpath)."""
+    """The live topic through Spark's Kafka source (needs the Kafka connector on the classpath).
+
+    ``min_partitions`` splits large offset ranges over more tasks without a
+    shuffle, so JSON decoding uses every core even for a topic with few
+    partitions.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -43,4 +49,6 @@ def stream_kafka_topic(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load().select(*TOPIC_MESSAGE.fieldNames())

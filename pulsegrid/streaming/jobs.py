@@ -33,6 +33,16 @@ from pulsegrid.operators.messages import (
 Trigger = dict
 
 
+def spread(stream: DataFrame, spread_to: int | None) -> DataFrame:
+    """Round-robin a stream over ``spread_to`` partitions before decoding, when given.
+
+    For sources with fewer splits than cores (a few captured files); a Kafka
+    source should use its ``minPartitions`` option instead, which splits
+    offset ranges without a shuffle.
+    """
+    return stream.repartition(spread_to) if spread_to else stream
+
+
 def dedup_messages(stream: DataFrame, keys: list[str], watermark_col: str | None = None, watermark: str | None = None) -> DataFrame:
     """Drop replayed copies of a message; exact-once with unbounded state unless a watermark is given."""
     if watermark and watermark_col:
@@ -78,13 +88,14 @@ def start_ingest(
     trigger: Trigger,
     measurement: str = DEFAULT_MEASUREMENT,
     dedup_watermark: str | None = None,
+    spread_to: int | None = None,
 ) -> list[StreamingQuery]:
     """Move readings from the topic into the point store, quarantining bad messages.
 
     Two append queries with their own checkpoints: long records to the store
     partitioned by ``_date``, rejects with their reason to quarantine.
     """
-    unique = dedup_messages(messages, MESSAGE_ID, "timestamp", dedup_watermark)
+    unique = dedup_messages(spread(messages, spread_to), MESSAGE_ID, "timestamp", dedup_watermark)
     classified = classify_messages(unique)
     records = point_records(valid_readings(classified), measurement)
     rejects = rejected_messages(classified)
@@ -102,12 +113,13 @@ def start_temperature_alerts(
     trigger: Trigger,
     limit: float = DEFAULT_TEMPERATURE_LIMIT,
     dedup_watermark: str | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Append an alert for each valid incoming reading above ``limit`` to the outbox.
 
     A resent reading (new offset) alerts again; a restart adds no alert twice.
     """
-    unique = dedup_messages(messages, MESSAGE_ID, "timestamp", dedup_watermark)
+    unique = dedup_messages(spread(messages, spread_to), MESSAGE_ID, "timestamp", dedup_watermark)
     valid = valid_readings(classify_messages(unique))
     temperature = F.col("Temperature").cast("float")
     alerts = valid.where(above_limit(temperature, limit)).select(
@@ -181,6 +193,7 @@ def start_wide_upserts(
     table_path: str,
     checkpoint_dir: str,
     trigger: Trigger,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Keep a live wide table, one row per (sensor, second), latest delivery winning per measure.
 
@@ -190,7 +203,7 @@ def start_wide_upserts(
     merge keeps each measure's delivery order, so re-running a batch after a
     failure, replayed copies and late messages all give the same table.
     """
-    valid = valid_readings(classify_messages(messages))
+    valid = valid_readings(classify_messages(spread(messages, spread_to)))
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
@@ -231,6 +244,7 @@ def start_live_table(
     checkpoint_dir: str,
     trigger: Trigger,
     dedup_watermark: str | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Keep a live result table over every valid reading of the topic.
 
@@ -240,6 +254,7 @@ def start_live_table(
     Maximum and latest delivery are unchanged by repeats, so they keep no
     de-duplication state.
     """
+    messages = spread(messages, spread_to)
     if kind == "wide":
         return start_wide_upserts(messages, table_path, checkpoint_dir, trigger)
     builders: dict[str, Callable[[], DataFrame]] = {
