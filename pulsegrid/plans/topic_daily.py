@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +40,22 @@ def store_messages(
     """Append valid readings to the store (by ``_date``) and rejects to quarantine.
 
     Copies of one message (same topic, partition and offset) are written once.
+    The decoded messages are kept (memory, then local disk) between the two
+    writes so each body is parsed once; a lost block is decoded again from
+    its source split.
     """
-    classified = classify_messages(messages)
-    records = point_records(
-        valid_readings(classified).withColumn(DELIVERY_ORDER, F.col("broker_time")),
-        measurement,
-        extra=(DELIVERY_ORDER,),
-    ).dropDuplicates(["_partition", "_offset", "_field"])
-    append_partitioned(records, store_path, ["_date"])
-    rejects = rejected_messages(classified).dropDuplicates(["partition", "offset"])
-    rejects.write.mode("append").parquet(quarantine_path)
+    classified = classify_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records = point_records(
+            valid_readings(classified).withColumn(DELIVERY_ORDER, F.col("broker_time")),
+            measurement,
+            extra=(DELIVERY_ORDER,),
+        ).dropDuplicates(["_partition", "_offset", "_field"])
+        append_partitioned(records, store_path, ["_date"])
+        rejects = rejected_messages(classified).dropDuplicates(["partition", "offset"])
+        rejects.write.mode("append").parquet(quarantine_path)
+    finally:
+        classified.unpersist()
 
 
 def latest_from_records(records: DataFrame) -> DataFrame:

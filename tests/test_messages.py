@@ -203,3 +203,37 @@ def test_latest_delivery_wins_per_measure(spark):
     assert row[0].Temperature == pytest.approx(26.0)
     assert row[0].Speed == pytest.approx(70.0)
     assert row[0].Timestamp == "2026-05-08 08:15:02"
+
+
+def test_topic_to_daily_tables_matches_brute_force(spark, topic):
+    base, rows, expected = topic
+    start, end = dt.datetime(2026, 5, 7), dt.datetime(2026, 5, 8)
+    latest = {}
+    seen = set()
+    for r in rows:
+        key = (r["topic"], r["partition"], r["offset"])
+        reason, obj = expected[(r["partition"], r["offset"])]
+        if reason is not None or key in seen:
+            continue
+        seen.add(key)
+        t = dt.datetime.strptime(obj["Timestamp"], "%Y-%m-%d %H:%M:%S")
+        if not (start <= t < end):
+            continue
+        order = (r["timestamp"], r["partition"], r["offset"])
+        slot = latest.setdefault((int(obj["Sensor_ID"]), obj["Timestamp"]), {})
+        for m in MEASURES:
+            x = obj[m]
+            if x is None or (isinstance(x, float) and math.isnan(x)):
+                continue
+            if m not in slot or slot[m][0] < order:
+                slot[m] = (order, float(x))
+    want = {k: {m: v[1] for m, v in slot.items()} for k, slot in latest.items() if slot}
+    got = catalog.topic_to_daily_tables(spark, base).collect()
+    assert len(got) == len(want)
+    for g in got:
+        w = want[(g.Sensor_ID, g.Timestamp)]
+        for m in MEASURES:
+            if m in w:
+                assert g[m] == pytest.approx(w[m], rel=1e-6)
+            else:
+                assert g[m] is None
