@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pulsegrid.config import DEFAULT_LOOKBACK_HOURS
 from pulsegrid.operators import aggregates, alerts, csvlines, encode, messages, points, readings
 from pulsegrid.plans import alerts as alert_plans
-from pulsegrid.plans import daily, topic_daily
+from pulsegrid.plans import daily, quality, topic_daily
 from pulsegrid.schemas import POINT_RECORD, WIDE_READING
 from pulsegrid.session import run_dir, use_utc
 from pulsegrid.sinks import alerts as alert_sinks
@@ -254,16 +254,21 @@ def validate_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return messages.valid_readings(classified).dropDuplicates(["partition", "offset"])
 
 
-def quarantine_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct rejected messages with their first failing reason."""
+def _rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     classified = messages.classify_messages(_messages(spark, base_dir))
     return messages.rejected_messages(classified).dropDuplicates(["partition", "offset"])
 
 
+def quarantine_bad_messages(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Write distinct rejected messages with their first failing reason to a quarantine table; return it."""
+    path = os.path.join(run_dir(spark, "quarantine"), "quarantine")
+    return quality.quarantine_messages(spark, _messages(spark, base_dir), path, strict)
+
+
 def reject_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected messages per reason."""
-    return messages.reject_reason_counts(quarantine_bad_messages(spark, base_dir))
+    return messages.reject_reason_counts(_rejects(spark, base_dir))
 
 
 def reading_to_point(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -173,6 +173,17 @@ def test_null_value_is_not_json(spark):
     assert classified.select("reason").collect()[0].reason == "not_json"
 
 
+def test_quarantine_table_and_strict_mode(spark, scratch_dir):
+    from pulsegrid.plans.quality import quarantine_messages
+
+    df = _messages(spark, [GOOD, "{bad", None])
+    df = df.unionByName(df)
+    written = quarantine_messages(spark, df, f"{scratch_dir}/q")
+    assert sorted((r.offset, r.reason) for r in written.collect()) == [(1, "not_json"), (2, "not_json")]
+    with pytest.raises(Exception, match="rejected message"):
+        quarantine_messages(spark, df, f"{scratch_dir}/q2", strict=True)
+
+
 def test_strict_mode_raises_on_reject(spark):
     classified = messages.fail_on_reject(messages.classify_messages(_messages(spark, [GOOD, "{bad"])))
     with pytest.raises(Exception, match="rejected message"):

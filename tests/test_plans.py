@@ -11,7 +11,7 @@ BATCH_QUERIES = [
     catalog.alert_summary, catalog.approx_location_count, catalog.unpivot_fields, catalog.preview_readings,
     catalog.round_measures, catalog.filter_time_range, catalog.pivot_readings, catalog.cast_sensor_id,
     catalog.format_event_time, catalog.decode_readings, catalog.parse_event_time, catalog.validate_readings,
-    catalog.quarantine_bad_messages, catalog.reject_reason_counts, catalog.reading_to_point,
+    catalog.reject_reason_counts, catalog.reading_to_point,
     catalog.decode_alert_bodies, catalog.union_csv_parts_by_name,
 ]
 
