@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pulsegrid.config import DEFAULT_LOOKBACK_HOURS
 from pulsegrid.operators import aggregates, alerts, csvlines, encode, messages, points, readings
 from pulsegrid.plans import alerts as alert_plans
-from pulsegrid.plans import daily, quality, topic_daily
-from pulsegrid.schemas import POINT_RECORD, WIDE_READING
+from pulsegrid.plans import compaction, daily, quality, topic_daily
+from pulsegrid.schemas import WIDE_READING
 from pulsegrid.session import run_dir, use_utc
 from pulsegrid.sinks import alerts as alert_sinks
-from pulsegrid.sinks.files import overwrite_partitions, write_csv_folder, write_json_lines
+from pulsegrid.sinks.files import write_csv_folder, write_json_lines
 from pulsegrid.sinks.topic import write_capture
 from pulsegrid.sources.csv_folder import read_csv_parts
 from pulsegrid.sources.tables import read_table, stream_table, table_path
@@ -169,8 +169,7 @@ def pivot_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_point_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compact the store to the latest write per series, field and time; write it by ``_date``."""
     out = os.path.join(run_dir(spark, "merged-store"), "sensor_points")
-    overwrite_partitions(points.merge_point_store(_points(spark, base_dir)), out, ["_date"])
-    return spark.read.schema(POINT_RECORD).parquet(out).select(*POINT_RECORD.fieldNames())
+    return compaction.compact_point_store(spark, table_path(base_dir, "sensor_points"), out)
 
 
 def cast_sensor_id(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:

@@ -25,8 +25,20 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.select("record").write.mode("overwrite").text(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_cols: list[str], cluster_by: list[str] | None = None
+) -> None:
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
+
+    With ``cluster_by``, rows are first range-partitioned and sorted by the
+    partition columns and then ``cluster_by``: each task holds one contiguous
+    range, so a partition gets a few files instead of one per task, their
+    row groups carry tight min/max statistics for range filters, and a large
+    partition value is split over several tasks instead of landing in one.
+    """
+    if cluster_by:
+        keys = [*partition_cols, *cluster_by]
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -133,3 +133,30 @@ def test_round_trip_keeps_empty_text_quotes_and_nulls(spark, scratch_dir):
     got = sorted(read_csv_parts(spark, folder, WIDE_READING).collect(), key=lambda r: (r.Sensor_ID is not None, r.Sensor_ID))
     assert got[0].Timestamp is None and got[1].Timestamp == "" and got[2].Timestamp == 'a,"b'
     assert got[2].Temperature != got[2].Temperature
+
+
+def test_large_part_split_over_tasks_reads_every_line_once(spark, scratch_dir):
+    import os
+
+    folder = os.path.join(scratch_dir, "big")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-00000.csv"), "w") as f:
+        f.write("Speed,Sensor_ID\n")
+        for i in range(60000):
+            f.write(f"{i % 100}.5,{i}\r\n")
+    with open(os.path.join(folder, "part-00001.csv"), "w") as f:
+        f.write("Sensor_ID,Speed\n7,1.5\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        lines = read_text_lines(spark, folder)
+        assert lines.rdd.getNumPartitions() > 4
+        from pyspark.sql import types as T
+
+        schema = T.StructType([T.StructField("Sensor_ID", T.IntegerType()), T.StructField("Speed", T.FloatType())])
+        got = csvlines.union_by_name(lines, schema).select("Sensor_ID", "Speed").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(got) == 60001
+    assert sorted(r.Sensor_ID for r in got) == sorted(list(range(60000)) + [7])
+    assert all(r.Speed == (r.Sensor_ID % 100) + 0.5 for r in got if r.Sensor_ID != 7)
