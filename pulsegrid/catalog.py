@@ -360,7 +360,12 @@ def stream_max_speed_by_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_avg_temperature_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live average temperature per coordinate pair over the topic stream."""
-    return _live(spark, base_dir, "avg_temperature").select("Latitude", "Longitude", "Avg_Temperature")
+    use_utc(spark)
+    out = run_dir(spark, "live-avg-temperature")
+    log = os.path.join(out, "log")
+    _run(stream_jobs.start_avg_temperature_log(_topic_stream(spark, base_dir), log, os.path.join(out, "checkpoint"),
+                                               _ONCE, spread_to=_spread_to(spark, base_dir)))
+    return stream_jobs.read_live_avg_temperature(spark, log)
 
 
 def stream_pivot_readings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsegrid.config import DEFAULT_MEASUREMENT, DEFAULT_TEMPERATURE_LIMIT, MEASURES
 from pulsegrid.functions.alerts import above_limit, alert_body, alert_message
-from pulsegrid.operators.aggregates import avg_temperature_by_location, max_speed_by_sensor
+from pulsegrid.operators.aggregates import max_speed_by_sensor
 from pulsegrid.operators.alerts import decode_alert_bodies
 from pulsegrid.operators.messages import (
     MESSAGE_ID,
@@ -237,6 +237,68 @@ def start_wide_upserts(
     )
 
 
+def _location_partials(valid: DataFrame) -> DataFrame:
+    """Per exact FLOAT coordinate pair: the sum and count of usable FLOAT temperatures."""
+    t = F.col("Temperature").cast("float")
+    usable = F.when(t.isNotNull() & ~F.isnan(t), t.cast("double"))
+    return (
+        valid.select(F.col("Latitude").cast("float").alias("Latitude"),
+                     F.col("Longitude").cast("float").alias("Longitude"), usable.alias("_t"))
+        .groupBy("Latitude", "Longitude")
+        .agg(F.sum("_t").alias("temperature_sum"), F.count("_t").alias("temperature_count"))
+    )
+
+
+def read_live_avg_temperature(spark, log_path: str) -> DataFrame:
+    """The live average temperature per location, combined from the aggregate log."""
+    log = spark.read.parquet(log_path)
+    total = log.groupBy("Latitude", "Longitude").agg(
+        F.sum("temperature_sum").alias("s"), F.sum("temperature_count").alias("n")
+    )
+    return total.select(
+        "Latitude", "Longitude", F.when(F.col("n") > 0, F.col("s") / F.col("n")).alias("Avg_Temperature")
+    )
+
+
+def start_avg_temperature_log(
+    messages: DataFrame,
+    log_path: str,
+    checkpoint_dir: str,
+    trigger: Trigger,
+    dedup_watermark: str | None = None,
+    spread_to: int | None = None,
+) -> StreamingQuery:
+    """Keep the average temperature per exact coordinate pair as an aggregate log.
+
+    The result can hold as many groups as there are readings, so it is never
+    rewritten whole: each micro-batch appends its own per-location sums and
+    counts under its batch id (a retried batch replaces its own partition),
+    and readers combine the log with one hash aggregate. Copies of a message
+    count once.
+    """
+    unique = dedup_messages(spread(messages, spread_to), MESSAGE_ID, "timestamp", dedup_watermark)
+    valid = valid_readings(classify_messages(unique))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        (
+            _location_partials(batch)
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(log_path)
+        )
+
+    return (
+        valid.writeStream.outputMode("append")
+        .foreachBatch(append)
+        .option("checkpointLocation", checkpoint_dir)
+        .queryName("live_avg_temperature")
+        .trigger(**trigger)
+        .start()
+    )
+
+
 def start_live_table(
     kind: str,
     messages: DataFrame,
@@ -249,19 +311,20 @@ def start_live_table(
     """Keep a live result table over every valid reading of the topic.
 
     ``kind`` is one of ``max_speed`` (per sensor), ``avg_temperature`` (per
-    exact coordinate pair), ``wide`` (latest delivery per sensor and second,
-    see :func:`start_wide_upserts`) or ``reject_counts`` (rejects per reason).
+    exact coordinate pair, see :func:`start_avg_temperature_log`), ``wide``
+    (latest delivery per sensor and second, see :func:`start_wide_upserts`)
+    or ``reject_counts`` (rejects per reason). Small results (sensors,
+    reasons) are rewritten whole each trigger in complete mode.
     Maximum and latest delivery are unchanged by repeats, so they keep no
     de-duplication state.
     """
     messages = spread(messages, spread_to)
     if kind == "wide":
         return start_wide_upserts(messages, table_path, checkpoint_dir, trigger)
+    if kind == "avg_temperature":
+        return start_avg_temperature_log(messages, table_path, checkpoint_dir, trigger, dedup_watermark)
     builders: dict[str, Callable[[], DataFrame]] = {
         "max_speed": lambda: max_speed_by_sensor(_narrowed(_valid_stream(messages, False, None))),
-        "avg_temperature": lambda: avg_temperature_by_location(
-            _narrowed(_valid_stream(messages, True, dedup_watermark))
-        ),
         "reject_counts": lambda: reject_reason_counts(
             rejected_messages(classify_messages(dedup_messages(messages, MESSAGE_ID, "timestamp", dedup_watermark)))
         ),
