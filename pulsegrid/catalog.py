@@ -36,6 +36,58 @@ DEFAULT_AS_OF = "2026-05-08T00:00:00Z"
 
 _AS_OF_CONF = "pulsegrid.asOf"
 
+# SQL statements of what some catalog queries return at their defaults, over
+# the tables as views of the same names; the tests compare them with DuckDB.
+_WINDOW = "_time >= TIMESTAMPTZ '2026-05-07 00:00:00+00' AND _time < TIMESTAMPTZ '2026-05-08 00:00:00+00'"
+
+FILTER_HIGH_TEMPERATURE_SQL = """
+SELECT * FROM wide_readings
+WHERE Temperature IS NOT NULL AND NOT isnan(Temperature) AND Temperature > CAST(25 AS FLOAT)
+"""
+
+FILTER_ANY_THRESHOLD_SQL = """
+SELECT * FROM wide_readings
+WHERE (Temperature IS NOT NULL AND NOT isnan(Temperature) AND Temperature > CAST(40 AS FLOAT))
+   OR (Speed IS NOT NULL AND NOT isnan(Speed) AND Speed > CAST(100 AS FLOAT))
+"""
+
+FORMAT_ALERT_MESSAGE_SQL = """
+SELECT Sensor_ID AS sensor_id,
+       'High temperature detected: ' || CAST(Temperature AS VARCHAR) || '°C at Sensor '
+       || coalesce(CAST(Sensor_ID AS VARCHAR), 'unknown') AS message
+FROM wide_readings
+WHERE Temperature IS NOT NULL AND NOT isnan(Temperature)
+"""
+
+UNPIVOT_FIELDS_SQL = " UNION ALL ".join(
+    f"SELECT Sensor_ID, Timestamp, '{m}' AS _field, {m} AS _value FROM wide_readings "
+    f"WHERE {m} IS NOT NULL AND NOT isnan({m})"
+    for m in ["Latitude", "Longitude", "Temperature", "Humidity", "Speed"]
+)
+
+FILTER_TIME_RANGE_SQL = f"SELECT * FROM sensor_points WHERE {_WINDOW}"
+
+CAST_SENSOR_ID_SQL = """
+SELECT DISTINCT Sensor_ID,
+       CASE WHEN regexp_full_match(trim(Sensor_ID), '[0-9]+') THEN TRY_CAST(trim(Sensor_ID) AS INTEGER) END AS sensor_id
+FROM sensor_points
+"""
+
+DAILY_READINGS_SQL = points.PIVOT_READINGS_SQL.replace(
+    "FROM sensor_points", f"FROM sensor_points WHERE {_WINDOW}"
+)
+
+DAILY_MAX_SPEED_SQL = f"""
+SELECT Sensor_ID, CAST(max(CASE WHEN NOT isnan(Speed) THEN Speed END) AS FLOAT) AS Max_Speed
+FROM ({DAILY_READINGS_SQL}) GROUP BY Sensor_ID
+"""
+
+DAILY_AVG_TEMPERATURE_SQL = f"""
+SELECT Latitude, Longitude,
+       avg(CASE WHEN NOT isnan(Temperature) THEN CAST(Temperature AS DOUBLE) END) AS Avg_Temperature
+FROM ({DAILY_READINGS_SQL}) GROUP BY Latitude, Longitude
+"""
+
 
 def _as_of(spark: SparkSession, as_of: dt.datetime | str | None) -> dt.datetime | str:
     if as_of is not None:

@@ -18,6 +18,15 @@ CASES = [
     (catalog.pivot_readings, PIVOT_READINGS_SQL, ["sensor_points"]),
     (catalog.merge_point_store, MERGE_POINT_STORE_SQL, ["sensor_points"]),
     (catalog.format_event_time, FORMAT_EVENT_TIME_SQL, ["sensor_points"]),
+    (catalog.filter_high_temperature, catalog.FILTER_HIGH_TEMPERATURE_SQL, ["wide_readings"]),
+    (catalog.filter_any_threshold, catalog.FILTER_ANY_THRESHOLD_SQL, ["wide_readings"]),
+    (catalog.format_alert_message, catalog.FORMAT_ALERT_MESSAGE_SQL, ["wide_readings"]),
+    (catalog.unpivot_fields, catalog.UNPIVOT_FIELDS_SQL, ["wide_readings"]),
+    (catalog.filter_time_range, catalog.FILTER_TIME_RANGE_SQL, ["sensor_points"]),
+    (catalog.cast_sensor_id, catalog.CAST_SENSOR_ID_SQL, ["sensor_points"]),
+    (catalog.rebuild_daily_readings, catalog.DAILY_READINGS_SQL, ["sensor_points"]),
+    (catalog.rebuild_daily_max_speed, catalog.DAILY_MAX_SPEED_SQL, ["sensor_points"]),
+    (catalog.rebuild_daily_avg_temperature, catalog.DAILY_AVG_TEMPERATURE_SQL, ["sensor_points"]),
 ]
 
 
