@@ -82,6 +82,45 @@ SELECT Sensor_ID, CAST(max(CASE WHEN NOT isnan(Speed) THEN Speed END) AS FLOAT)
 FROM ({DAILY_READINGS_SQL}) GROUP BY Sensor_ID
 """
 
+CHECK_TEMPERATURE_ALERTS_SQL = """
+SELECT Sensor_ID AS sensor_id,
+       'High temperature detected: ' || CAST(Temperature AS VARCHAR) || '°C at Sensor '
+       || coalesce(CAST(Sensor_ID AS VARCHAR), 'unknown') AS message
+FROM wide_readings
+WHERE Temperature IS NOT NULL AND NOT isnan(Temperature) AND Temperature > CAST(25 AS FLOAT)
+"""
+
+PREVIEW_READINGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY Sensor_ID NULLS FIRST, Timestamp NULLS FIRST, Latitude NULLS FIRST,
+           Longitude NULLS FIRST, Temperature NULLS FIRST, Humidity NULLS FIRST, Speed NULLS FIRST) AS INTEGER) AS rank,
+       *
+FROM wide_readings
+QUALIFY rank <= 10
+"""
+
+BACKFILL_READINGS_SQL = points.PIVOT_READINGS_SQL.replace(
+    "SELECT Sensor_ID, strftime(sec", "SELECT CAST(sec AS DATE) AS day, Sensor_ID, strftime(sec"
+)
+
+BACKFILL_MAX_SPEED_SQL = f"""
+SELECT day, Sensor_ID, CAST(max(CASE WHEN NOT isnan(Speed) THEN Speed END) AS FLOAT) AS Max_Speed
+FROM ({BACKFILL_READINGS_SQL}) GROUP BY day, Sensor_ID
+"""
+
+BACKFILL_AVG_TEMPERATURE_SQL = f"""
+SELECT day, Latitude, Longitude,
+       avg(CASE WHEN NOT isnan(Temperature) THEN CAST(Temperature AS DOUBLE) END) AS Avg_Temperature
+FROM ({BACKFILL_READINGS_SQL}) GROUP BY day, Latitude, Longitude
+"""
+
+DAILY_TEMPERATURE_ALERTS_SQL = f"""
+SELECT Sensor_ID AS sensor_id, Timestamp,
+       'High temperature detected: ' || CAST(Temperature AS VARCHAR) || '°C at Sensor '
+       || coalesce(CAST(Sensor_ID AS VARCHAR), 'unknown') AS message
+FROM ({DAILY_READINGS_SQL})
+WHERE Temperature IS NOT NULL AND NOT isnan(Temperature) AND Temperature > CAST(25 AS FLOAT)
+"""
+
 DAILY_AVG_TEMPERATURE_SQL = f"""
 SELECT Latitude, Longitude,
        avg(CASE WHEN NOT isnan(Temperature) THEN CAST(Temperature AS DOUBLE) END) AS Avg_Temperature

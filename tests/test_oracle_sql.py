@@ -27,6 +27,12 @@ CASES = [
     (catalog.rebuild_daily_readings, catalog.DAILY_READINGS_SQL, ["sensor_points"]),
     (catalog.rebuild_daily_max_speed, catalog.DAILY_MAX_SPEED_SQL, ["sensor_points"]),
     (catalog.rebuild_daily_avg_temperature, catalog.DAILY_AVG_TEMPERATURE_SQL, ["sensor_points"]),
+    (catalog.check_temperature_alerts, catalog.CHECK_TEMPERATURE_ALERTS_SQL, ["wide_readings"]),
+    (catalog.preview_readings, catalog.PREVIEW_READINGS_SQL, ["wide_readings"]),
+    (catalog.backfill_daily_readings, catalog.BACKFILL_READINGS_SQL, ["sensor_points"]),
+    (catalog.backfill_daily_max_speed, catalog.BACKFILL_MAX_SPEED_SQL, ["sensor_points"]),
+    (catalog.backfill_daily_avg_temperature, catalog.BACKFILL_AVG_TEMPERATURE_SQL, ["sensor_points"]),
+    (catalog.daily_temperature_alerts, catalog.DAILY_TEMPERATURE_ALERTS_SQL, ["sensor_points"]),
 ]
 
 
