@@ -121,6 +121,26 @@ FROM ({DAILY_READINGS_SQL})
 WHERE Temperature IS NOT NULL AND NOT isnan(Temperature) AND Temperature > CAST(25 AS FLOAT)
 """
 
+def _cell_sql(name: str, sql_type: str) -> str:
+    text = f"nullif(cells[list_position(names, '{name}')], '')"
+    return f"{text} AS {name}" if sql_type == "VARCHAR" else f"TRY_CAST({text} AS {sql_type}) AS {name}"
+
+
+UNION_CSV_PARTS_BY_NAME_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS line
+  FROM csv_part_lines WHERE folder = 'readings_wide' AND suffix(file_name, '.csv')
+), kept AS (SELECT * FROM lines WHERE line <> ''),
+heads AS (SELECT file_name, arg_min(line, line_no) AS header, min(line_no) AS header_no FROM kept GROUP BY file_name),
+cells AS (
+  SELECT k.file_name, k.line_no, string_split(h.header, ',') AS names, string_split(k.line, ',') AS cells
+  FROM kept k JOIN heads h USING (file_name) WHERE k.line_no > h.header_no
+)
+SELECT file_name, line_no, {_cell_sql("Sensor_ID", "INTEGER")}, {_cell_sql("Timestamp", "VARCHAR")},
+       {", ".join(_cell_sql(m, "FLOAT") for m in ["Latitude", "Longitude", "Temperature", "Humidity", "Speed"])}
+FROM cells
+"""
+
 DAILY_AVG_TEMPERATURE_SQL = f"""
 SELECT Latitude, Longitude,
        avg(CASE WHEN NOT isnan(Temperature) THEN CAST(Temperature AS DOUBLE) END) AS Avg_Temperature

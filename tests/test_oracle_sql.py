@@ -33,6 +33,7 @@ CASES = [
     (catalog.backfill_daily_max_speed, catalog.BACKFILL_MAX_SPEED_SQL, ["sensor_points"]),
     (catalog.backfill_daily_avg_temperature, catalog.BACKFILL_AVG_TEMPERATURE_SQL, ["sensor_points"]),
     (catalog.daily_temperature_alerts, catalog.DAILY_TEMPERATURE_ALERTS_SQL, ["sensor_points"]),
+    (catalog.union_csv_parts_by_name, catalog.UNION_CSV_PARTS_BY_NAME_SQL, ["csv_part_lines"]),
 ]
 
 
