@@ -21,7 +21,7 @@ from pulsegrid.operators import aggregates, alerts, csvlines, encode, messages,
 from pulsegrid.plans import alerts as alert_plans
 from pulsegrid.plans import compaction, daily, quality, topic_daily
 from pulsegrid.schemas import WIDE_READING
-from pulsegrid.session import run_dir, use_utc
+from pulsegrid.session import run_dir, use_rocksdb_state, use_utc
 from pulsegrid.sinks import alerts as alert_sinks
 from pulsegrid.sinks.files import write_csv_folder, write_json_lines
 from pulsegrid.sinks.topic import write_capture
@@ -413,6 +413,7 @@ def _run(queries) -> None:
 
 
 def _topic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_rocksdb_state(spark)
     return stream_table(spark, base_dir, schemas.TOPIC_MESSAGE, "gps_messages.parquet")
 
 
@@ -448,6 +449,7 @@ def alert_feed_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream alert-queue deliveries into the alert history; return the history."""
     out = run_dir(spark, "alert-feed")
     history = os.path.join(out, "history")
+    use_rocksdb_state(spark)
     stream = stream_table(spark, base_dir, schemas.ALERT_DELIVERY, "alert_messages.parquet")
     _run(stream_jobs.start_alert_feed(stream, history, os.path.join(out, "checkpoint"), _ONCE))
     return spark.read.parquet(history).select(

@@ -22,6 +22,24 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disks, unless the session chose a provider.
+
+    De-duplication state grows with the number of distinct messages; RocksDB
+    keeps it on local disk with incremental checkpoints instead of executor
+    memory. Applies to queries started afterwards with a new checkpoint (a
+    checkpoint keeps the provider it was created with).
+    """
+    current = spark.conf.get(_STATE_STORE_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_STORE_CONF, _ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
