@@ -186,3 +186,11 @@ def test_lone_average_shows_float_precision(spark):
     assert (round(f32(-103.983571), 4), pytest.approx(20.850000381469727)) in [(a, pytest.approx(b)) for a, b in got]
     lone = spark.createDataFrame([(1, "t", 1.0, 2.0, 21.7, 1.0, 1.0)], WIDE_READING)
     assert aggregates.avg_temperature_by_location(lone).collect()[0].Avg_Temperature == 21.700000762939453
+
+
+def test_rounding_ties_go_to_even_on_the_float_value(spark):
+    df = spark.createDataFrame([(1, "t", 38.1234565, -103.0, 0.15, 0.25, 0.35)], WIDE_READING)
+    row = readings.round_measures(df).collect()[0]
+    # As FLOAT, 0.15 lies just above the tie, 0.35 just below it, and 0.25 is an exact tie.
+    assert (row.Temperature, row.Humidity, row.Speed) == (0.2, 0.2, 0.3)
+    assert row.Latitude == float(Decimal(float(np.float32(38.1234565))).quantize(Decimal("0.000001"), rounding=ROUND_HALF_EVEN))
