@@ -92,18 +92,43 @@ def start_ingest(
 ) -> list[StreamingQuery]:
     """Move readings from the topic into the point store, quarantining bad messages.
 
-    Two append queries with their own checkpoints: long records to the store
-    partitioned by ``_date``, rejects with their reason to quarantine.
+    One streaming query reads, de-duplicates and decodes each message once.
+    Every micro-batch keeps its decoded rows while it writes long records to
+    the store (partitioned by ``_date``) and rejects with their reason to
+    quarantine, both under a ``_batch`` sub-partition replaced by dynamic
+    overwrite: a batch re-run after a failure replaces its own output, so
+    nothing is lost or written twice.
     """
     unique = dedup_messages(spread(messages, spread_to), MESSAGE_ID, "timestamp", dedup_watermark)
-    classified = classify_messages(unique)
-    records = point_records(valid_readings(classified), measurement)
-    rejects = rejected_messages(classified)
-    base = checkpoint_dir.rstrip("/")
-    return [
-        _append(records, store_path, f"{base}/store", trigger, "ingest_store", ["_date"]),
-        _append(rejects, quarantine_path, f"{base}/quarantine", trigger, "ingest_quarantine"),
-    ]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        classified = classify_messages(batch).persist()
+        try:
+            tag = F.lit(batch_id).cast("long").alias("_batch")
+            records = point_records(valid_readings(classified), measurement).select("*", tag)
+            _replace_batch(records, store_path, ["_date", "_batch"])
+            _replace_batch(rejected_messages(classified).select("*", tag), quarantine_path, ["_batch"])
+        finally:
+            classified.unpersist()
+
+    query = (
+        unique.writeStream.outputMode("append")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint_dir)
+        .queryName("ingest")
+        .trigger(**trigger)
+        .start()
+    )
+    return [query]
+
+
+def _replace_batch(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )
 
 
 def start_temperature_alerts(
