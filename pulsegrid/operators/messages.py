@@ -50,13 +50,19 @@ def decode_readings(messages: DataFrame) -> DataFrame:
 
 
 def parse_event_times(messages: DataFrame) -> DataFrame:
-    """Per distinct message holding a JSON string under ``Timestamp``: the text and its UTC time."""
-    p = _parsed(distinct_messages(messages), ["partition", "offset"])
+    """Per distinct message holding a JSON string under ``Timestamp``: the text and its UTC time.
+
+    Bodies are parsed first; copies are dropped afterwards on the small
+    result columns rather than on raw bodies.
+    """
+    p = _parsed(messages, ["topic", "partition", "offset"])
     obj = J.is_object(F.col("value_text"), F.col("_j"))
     ts = J.as_string(F.col("_j.Timestamp"))
-    return p.where(obj & ts.isNotNull()).select(
-        "partition", "offset", ts.alias("Timestamp"), parse_event_time(ts).alias("event_time")
-    )
+    found = p.select(
+        "topic", "partition", "offset", F.when(obj, ts).alias("Timestamp")
+    ).where(F.col("Timestamp").isNotNull())
+    unique = found.dropDuplicates(MESSAGE_ID)
+    return unique.select("partition", "offset", "Timestamp", parse_event_time(F.col("Timestamp")).alias("event_time"))
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:

@@ -248,3 +248,25 @@ def test_topic_to_daily_tables_matches_brute_force(spark, topic):
                 assert g[m] == pytest.approx(w[m], rel=1e-6)
             else:
                 assert g[m] is None
+
+
+def test_parse_event_time_matches_python(spark, topic):
+    base, rows, _ = topic
+    want = {}
+    for r in rows:
+        try:
+            obj = json.loads(r["value"].decode("utf-8")) if r["value"] is not None else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict) or not isinstance(obj.get("Timestamp"), str):
+            continue
+        ts = obj["Timestamp"]
+        parsed = None
+        if SHAPE.match(ts) and int(ts[17:19]) < 60:
+            try:
+                parsed = dt.datetime.strptime(ts, "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                parsed = None
+        want[(r["partition"], r["offset"])] = (ts, parsed)
+    got = {(r.partition, r.offset): (r.Timestamp, r.event_time) for r in catalog.parse_event_time(spark, base).collect()}
+    assert got == want
