@@ -97,35 +97,25 @@ def is_json_null(value: Column) -> Column:
     return F.coalesce(F.is_variant_null(value), F.lit(False))
 
 
-def is_json_integer(value: Column) -> Column:
-    t = json_type(value)
-    return t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
-
-
 def is_json_number(value: Column) -> Column:
-    t = json_type(value)
-    return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL(")
-
-
-def is_json_string(value: Column) -> Column:
-    return json_type(value) == F.lit("STRING")
+    return type_is_number(json_type(value))
 
 
 def as_string(value: Column) -> Column:
     """The content of a JSON string; null for any other type."""
-    return F.when(is_json_string(value), F.try_variant_get(value, "$", "string"))
+    return string_of_type(value, json_type(value))
 
 
 def as_number(value: Column) -> Column:
     """A JSON number as DOUBLE (NaN kept); null for any other type."""
-    return F.when(is_json_number(value), F.try_variant_get(value, "$", "double"))
+    return number_of_type(value, json_type(value))
 
 
 def as_text(value: Column) -> Column:
     """A string's content or a number's JSON text; null for other types."""
-    return (
-        F.when(is_json_string(value), F.try_variant_get(value, "$", "string"))
-        .when(is_json_number(value), F.to_json(value))
+    t = json_type(value)
+    return F.when(t == F.lit("STRING"), F.try_variant_get(value, "$", "string")).when(
+        type_is_number(t), F.to_json(value)
     )
 
 
@@ -134,9 +124,7 @@ def as_int_id(value: Column) -> Column:
 
     Anything else (fractions, other text, out of range, other types) is null.
     """
-    from_number = F.when(is_json_integer(value), F.try_variant_get(value, "$", "int"))
-    from_text = digit_string_to_int(as_string(value))
-    return F.coalesce(from_number, from_text)
+    return int_id_of_type(value, json_type(value))
 
 
 def digit_string_to_int(text: Column) -> Column:

@@ -11,7 +11,7 @@ from pulsegrid.functions.numbers import nan_to_null
 _EXPLICIT_NULLS = {"ignoreNullFields": "false"}
 
 
-def reading_json(wide_cols: list[str] | None = None) -> Column:
+def reading_json() -> Column:
     """A reading as JSON text with every key present: nulls and NaN as explicit null.
 
     FLOAT measures are written in their shortest decimal form.
