@@ -174,7 +174,10 @@ def point_records(valid: DataFrame, measurement: str = DEFAULT_MEASUREMENT, extr
     """Each valid reading as long store records, one per measure holding a number.
 
     Columns: _measurement, Sensor_ID (decimal text), _time, _field, _value,
-    _partition, _offset, _date, then ``extra`` input columns.
+    _partition, _offset, _date, _seq, then ``extra`` input columns. ``_seq``
+    is the store's write sequence, taken from the broker's append time in
+    microseconds, so a later delivery of the same sensor and second wins when
+    the store is pivoted.
     """
     long = valid.select(
         F.lit(measurement).alias("_measurement"),
@@ -182,14 +185,15 @@ def point_records(valid: DataFrame, measurement: str = DEFAULT_MEASUREMENT, extr
         F.col("event_time").alias("_time"),
         F.col("partition").alias("_partition"),
         F.col("offset").alias("_offset"),
+        F.unix_micros("broker_time").alias("_seq"),
         *extra,
         *MEASURES,
     ).unpivot(
-        ["_measurement", "Sensor_ID", "_time", "_partition", "_offset", *extra], MEASURES, "_field", "_value"
+        ["_measurement", "Sensor_ID", "_time", "_partition", "_offset", "_seq", *extra], MEASURES, "_field", "_value"
     )
     return long.where(is_number(F.col("_value"))).select(
         "_measurement", "Sensor_ID", "_time", "_field", "_value", "_partition", "_offset",
-        F.to_date("_time").alias("_date"), *extra,
+        F.to_date("_time").alias("_date"), "_seq", *extra,
     )
 
 

@@ -194,3 +194,11 @@ def test_rounding_ties_go_to_even_on_the_float_value(spark):
     # As FLOAT, 0.15 lies just above the tie, 0.35 just below it, and 0.25 is an exact tie.
     assert (row.Temperature, row.Humidity, row.Speed) == (0.2, 0.2, 0.3)
     assert row.Latitude == float(Decimal(float(np.float32(38.1234565))).quantize(Decimal("0.000001"), rounding=ROUND_HALF_EVEN))
+
+
+def test_conform_wide_orders_types_and_fills(spark):
+    df = spark.createDataFrame([("38.5", 7, "2026-05-07 08:00:00", 26.0)], "Latitude string, Sensor_ID long, Timestamp string, Temperature double")
+    out = readings.conform_wide(df)
+    assert out.schema == WIDE_READING
+    row = out.collect()[0]
+    assert (row.Sensor_ID, row.Latitude, row.Temperature, row.Speed) == (7, 38.5, 26.0, None)
