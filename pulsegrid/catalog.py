@@ -38,7 +38,13 @@ _AS_OF_CONF = "pulsegrid.asOf"
 
 # SQL statements of what some catalog queries return at their defaults, over
 # the tables as views of the same names; the tests compare them with DuckDB.
-_WINDOW = "_time >= TIMESTAMPTZ '2026-05-07 00:00:00+00' AND _time < TIMESTAMPTZ '2026-05-08 00:00:00+00'"
+def _window_sql(as_of: str, lookback_hours: float = DEFAULT_LOOKBACK_HOURS) -> str:
+    start, end = points.time_range_bounds(as_of, lookback_hours)
+    fmt = "%Y-%m-%d %H:%M:%S.%f+00"
+    return f"_time >= TIMESTAMPTZ '{start.strftime(fmt)}' AND _time < TIMESTAMPTZ '{end.strftime(fmt)}'"
+
+
+_WINDOW = _window_sql(DEFAULT_AS_OF)
 
 FILTER_HIGH_TEMPERATURE_SQL = """
 SELECT * FROM wide_readings
