@@ -194,7 +194,11 @@ def _latest_per_key(valid: DataFrame) -> DataFrame:
         for m in MEASURES
     ]
     keyed = valid.withColumn("Timestamp", F.date_format("event_time", "yyyy-MM-dd HH:mm:ss"))
-    return keyed.groupBy("Sensor_ID", "Timestamp").agg(*latest)
+    grouped = keyed.groupBy("Sensor_ID", "Timestamp").agg(*latest)
+    has_value = F.col(_LATEST_PREFIX + MEASURES[0]).isNotNull()
+    for m in MEASURES[1:]:
+        has_value = has_value | F.col(_LATEST_PREFIX + m).isNotNull()
+    return grouped.where(has_value)
 
 
 def _merge_latest(rows: DataFrame) -> DataFrame:
