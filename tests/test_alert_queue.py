@@ -45,6 +45,7 @@ def test_decode_matches_json(spark, scale):
 
 
 def test_escaped_and_raw_degree_sign_decode_alike(spark):
+    # Made-up deliveries, including a plain-text and an empty body.
     raw = '{"sensor_id": 4, "message": "High temperature detected: 28.7°C at Sensor 4"}'
     escaped = '{"sensor_id": "4", "message": "High temperature detected: 28.7\\u00b0C at Sensor 4"}'
     df = spark.createDataFrame(

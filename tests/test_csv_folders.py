@@ -85,6 +85,7 @@ def test_read_csv_folder_types(spark):
 
 
 def test_reordered_header_only_and_stray_files(spark):
+    # Made-up parts: reordered columns, carriage returns, a header-only part and a stray text file.
     lines = _lines(spark, {
         "part-0.csv": ["a,b", "1,x", ""],
         "part-1.csv": ["b,a\r", "y,2\r"],

@@ -131,6 +131,7 @@ def _messages(spark, values):
     return spark.createDataFrame(rows, TOPIC_MESSAGE)
 
 
+# Made-up message bodies for the tests; several below are broken on purpose.
 GOOD = '{"Sensor_ID": 4, "Timestamp": "2026-05-08 08:15:02", "Latitude": 38.5, "Longitude": -103.2, "Temperature": 26.0, "Humidity": 41.5, "Speed": 63.2}'
 
 
