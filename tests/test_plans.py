@@ -41,3 +41,15 @@ def test_message_copies_are_dropped_after_parsing(spark):
     plan = _plan(catalog.validate_readings(spark, data_dir("sf0.001")))
     exchange = plan[plan.index("Exchange hashpartitioning"):]
     assert "value" not in exchange.split("\n")[0]
+
+
+@pytest.mark.parametrize("query,partial", [
+    (catalog.max_speed_by_sensor, "partial_max("),
+    (catalog.avg_temperature_by_location, "partial_avg("),
+    (catalog.reject_reason_counts, "partial_count("),
+    (catalog.pivot_readings, "partial_max_by("),
+])
+def test_hot_keys_are_combined_before_the_shuffle(spark, query, partial):
+    plan = _plan(query(spark, data_dir("sf0.001")))
+    exchange = plan.index("Exchange hashpartitioning")
+    assert partial in plan[exchange:]
