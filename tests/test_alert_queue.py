@@ -66,3 +66,26 @@ def test_publisher_sends_every_body_once_per_task(spark, scratch_dir):
         with open(os.path.join(spool, name), "rb") as f:
             sent += [json.loads(line)["n"] for line in f.read().splitlines()]
     assert sorted(sent) == list(range(50))
+
+
+def test_queue_delivery_carries_every_alert_body(spark):
+    base = data_dir("sf0.01")
+    delivered = sorted(json.dumps(json.loads(bytes(r.body)), sort_keys=True)
+                       for r in catalog.publish_alerts_to_queue(spark, base).collect())
+    encoded = sorted(json.dumps(json.loads(bytes(r.body)), sort_keys=True)
+                     for r in catalog.encode_alert_bodies(spark, base).collect())
+    assert delivered == encoded
+
+
+def test_each_check_sends_every_match_again(spark, scratch_dir):
+    from pulsegrid.plans.alerts import check_temperature_alerts
+    from pulsegrid.sources.tables import read_table
+
+    wide = read_table(spark, data_dir("sf0.01"), "wide_readings")
+    outbox = os.path.join(scratch_dir, "outbox")
+    first, report1 = check_temperature_alerts(spark, wide, outbox)
+    second, report2 = check_temperature_alerts(spark, wide, outbox)
+    n = first.count()
+    assert n > 0 and second.count() == n
+    assert report1.collect()[0].alert_count == report2.collect()[0].alert_count == n
+    assert spark.read.parquet(outbox).count() == 2 * n
