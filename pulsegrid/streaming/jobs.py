@@ -244,8 +244,9 @@ def start_wide_upserts(
             except AnalysisException:
                 current = None
             if current is not None:
-                days = incoming.select("day").distinct()
-                touched = current.join(days, "day", "left_semi").select(*incoming.columns)
+                # The days one micro-batch touches: a few dates, however many rows it holds.
+                days = [r["day"] for r in incoming.select("day").distinct().collect()]
+                touched = current.where(F.col("day").isin(days)).select(*incoming.columns)
                 incoming = _merge_latest(touched.drop("day").unionByName(latest))
             (
                 incoming.write.mode("overwrite")
