@@ -119,6 +119,15 @@ def _all(conds: list[Column]) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
+def keep_reject_text(classified: DataFrame) -> DataFrame:
+    """Drop the body text of valid messages; only quarantine needs it.
+
+    Use before caching classified messages, so the cache holds typed fields
+    and the text of rejects only, not every raw body.
+    """
+    return classified.withColumn("value_text", F.when(F.col("reason").isNotNull(), F.col("value_text")))
+
+
 def valid_readings(classified: DataFrame) -> DataFrame:
     """Accepted messages, typed for storage: measures as DOUBLE with NaN given as null."""
     return classified.where(F.col("reason").isNull()).select(

@@ -19,6 +19,7 @@ from pulsegrid.functions.numbers import is_number
 from pulsegrid.functions.timefmt import format_event_time, second_of
 from pulsegrid.operators.messages import (
     classify_messages,
+    keep_reject_text,
     point_records,
     rejected_messages,
     valid_readings,
@@ -44,7 +45,7 @@ def store_messages(
     writes so each body is parsed once; a lost block is decoded again from
     its source split.
     """
-    classified = classify_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = keep_reject_text(classify_messages(messages)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = point_records(
             valid_readings(classified).withColumn(DELIVERY_ORDER, F.col("broker_time")),

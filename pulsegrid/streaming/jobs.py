@@ -24,6 +24,7 @@ from pulsegrid.operators.alerts import decode_alert_bodies
 from pulsegrid.operators.messages import (
     MESSAGE_ID,
     classify_messages,
+    keep_reject_text,
     point_records,
     reject_reason_counts,
     rejected_messages,
@@ -102,7 +103,7 @@ def start_ingest(
     unique = dedup_messages(spread(messages, spread_to), MESSAGE_ID, "timestamp", dedup_watermark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_messages(batch).persist()
+        classified = keep_reject_text(classify_messages(batch)).persist()
         try:
             tag = F.lit(batch_id).cast("long").alias("_batch")
             records = point_records(valid_readings(classified), measurement).select("*", tag)
