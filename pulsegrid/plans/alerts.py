@@ -71,3 +71,16 @@ def publish_alerts_to_queue(
 ) -> None:
     """Deliver every alert of ``wide`` to an outside queue as its JSON body, one connection per task."""
     publish_partitions(outbox_rows(temperature_alerts(wide, limit), "direct"), connect)
+
+
+def deliver_outbox(
+    spark: SparkSession, outbox_path: str, run_id: str, connect: Callable[[], QueuePublisher]
+) -> int:
+    """Send the bodies one run appended to the outbox to an outside queue; return how many.
+
+    Delivery runs on the executors, one connection per partition, and is at
+    least once: a retried task sends its partition again.
+    """
+    bodies = read_outbox_run(spark, outbox_path, run_id).select("body")
+    publish_partitions(bodies, connect)
+    return bodies.count()

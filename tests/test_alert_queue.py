@@ -89,3 +89,20 @@ def test_each_check_sends_every_match_again(spark, scratch_dir):
     assert n > 0 and second.count() == n
     assert report1.collect()[0].alert_count == report2.collect()[0].alert_count == n
     assert spark.read.parquet(outbox).count() == 2 * n
+
+
+def test_outbox_run_is_delivered(spark, scratch_dir):
+    from pulsegrid.plans.alerts import check_temperature_alerts, deliver_outbox
+    from pulsegrid.sources.tables import read_table
+
+    wide = read_table(spark, data_dir("sf0.01"), "wide_readings")
+    outbox = os.path.join(scratch_dir, "outbox")
+    sent, _ = check_temperature_alerts(spark, wide, outbox, run_id="run-1")
+    spool = os.path.join(scratch_dir, "spool")
+    assert deliver_outbox(spark, outbox, "run-1", spool_connector(spool)) == sent.count()
+    lines = []
+    for name in os.listdir(spool):
+        with open(os.path.join(spool, name), "rb") as f:
+            lines += f.read().splitlines()
+    messages = sorted(json.loads(line)["message"] for line in lines)
+    assert messages == sorted(r.message for r in sent.collect())
