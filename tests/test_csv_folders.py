@@ -161,3 +161,14 @@ def test_large_part_split_over_tasks_reads_every_line_once(spark, scratch_dir):
     assert len(got) == 60001
     assert sorted(r.Sensor_ID for r in got) == sorted(list(range(60000)) + [7])
     assert all(r.Speed == (r.Sensor_ID % 100) + 0.5 for r in got if r.Sensor_ID != 7)
+
+
+def test_missing_folder_raises(spark, scratch_dir):
+    from pyspark.errors import AnalysisException
+
+    from pulsegrid.sources.csv_folder import read_csv_parts
+
+    with pytest.raises(AnalysisException):
+        read_text_lines(spark, f"{scratch_dir}/no-such-folder").collect()
+    with pytest.raises(AnalysisException):
+        read_csv_parts(spark, f"{scratch_dir}/no-such-folder", WIDE_READING).collect()

@@ -202,3 +202,10 @@ def test_conform_wide_orders_types_and_fills(spark):
     assert out.schema == WIDE_READING
     row = out.collect()[0]
     assert (row.Sensor_ID, row.Latitude, row.Temperature, row.Speed) == (7, 38.5, 26.0, None)
+
+
+def test_identical_alerts_are_kept_apart(spark):
+    df = spark.createDataFrame([(1, "2026-05-07 08:00:00", 1.0, 1.0, 28.7, 1.0, 1.0),
+                                (1, "2026-05-07 09:00:00", 1.0, 1.0, 28.7, 1.0, 1.0)], WIDE_READING)
+    got = [tuple(r) for r in alerts.temperature_alerts(df).collect()]
+    assert got == [(1, "High temperature detected: 28.7°C at Sensor 1")] * 2
