@@ -41,3 +41,56 @@ def test_digit_strings_parse_like_python(spark, texts):
     assert got == [_python_digits(t) for t in texts]
     tags = [r.n for r in df.select(cast_sensor_tag(F.col("t")).alias("n")).collect()]
     assert tags == [_python_digits(t.strip()) if t is not None else None for t in texts]
+
+
+MEASURES = ["Latitude", "Longitude", "Temperature", "Humidity", "Speed"]
+TAGS = ["1", " 2", "03", "", None, "x", "0"]
+
+
+def _tag_to_int(tag):
+    if tag is None:
+        return None
+    t = tag.strip()
+    return int(t) if t.isascii() and t.isdigit() and int(t) < 2**31 else None
+
+
+record = st.tuples(
+    st.sampled_from(TAGS),
+    st.integers(0, 2),
+    st.integers(0, 999_999),
+    st.sampled_from(MEASURES + ["Pressure", None]),
+    st.one_of(st.none(), st.just(float("nan")), st.floats(-100, 100, allow_nan=False)),
+)
+
+
+@SETTINGS
+@given(st.lists(record, min_size=1, max_size=120))
+def test_pivot_matches_brute_force(spark, recs):
+    import datetime as dt
+    import math
+
+    from pulsegrid.operators.points import pivot_records
+    from pulsegrid.schemas import POINT_RECORD
+
+    base = dt.datetime(2026, 5, 7, 8, 0, 0)
+    rows = []
+    for seq, (tag, sec, micros, field, value) in enumerate(recs):
+        t = base + dt.timedelta(seconds=sec, microseconds=micros)
+        rows.append(("m", tag, t, field, value, seq * 7 % 1000, t.date()))
+    got = {
+        (r.Sensor_ID, r.Timestamp): tuple(r[m] for m in MEASURES)
+        for r in pivot_records(spark.createDataFrame(rows, POINT_RECORD)).collect()
+    }
+    want = {}
+    best = {}
+    for _, tag, t, field, value, seq, _ in rows:
+        key = (_tag_to_int(tag), t.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S"))
+        want.setdefault(key, [None] * 5)
+        if field in MEASURES and value is not None and not math.isnan(value):
+            i = MEASURES.index(field)
+            if (key, i) not in best or best[(key, i)] < (t, seq):
+                best[(key, i)] = (t, seq)
+                want[key][i] = float(np.float32(value))
+    assert got.keys() == want.keys()
+    for key, values in want.items():
+        assert got[key] == tuple(values)
