@@ -60,8 +60,14 @@ def is_object(text: Column, parsed: Column) -> Column:
 
 
 def type_is_integer(t: Column) -> Column:
-    """True for the JSON type name of an integer number."""
-    return t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    """True for the JSON type name of an integer literal.
+
+    Integer literals parse to an integer type. A number written with a
+    fraction, even ``40.0``, parses to a DECIMAL (trailing zeros dropped), so
+    it is not an integer here; integer literals too large for BIGINT also
+    parse to DECIMAL and lie outside INT range anyway.
+    """
+    return t.isin(*_INTEGER_TYPES)
 
 
 def type_is_number(t: Column) -> Column:

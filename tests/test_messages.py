@@ -150,6 +150,8 @@ GOOD = '{"Sensor_ID": 4, "Timestamp": "2026-05-08 08:15:02", "Latitude": 38.5, "
         (GOOD.replace('"Sensor_ID": 4', '"Sensor_ID": ""'), "bad_sensor_id"),
         (GOOD.replace('"Sensor_ID": 4', '"Sensor_ID": "12.5"'), "bad_sensor_id"),
         (GOOD.replace('"Sensor_ID": 4', '"Sensor_ID": 12.5'), "bad_sensor_id"),
+        (GOOD.replace('"Sensor_ID": 4', '"Sensor_ID": 4.0'), "bad_sensor_id"),
+        (GOOD.replace('"Sensor_ID": 4', '"Sensor_ID": true'), "bad_sensor_id"),
         (GOOD.replace('"Sensor_ID": 4', '"Sensor_ID": 99999999999'), "bad_sensor_id"),
         (GOOD.replace("2026-05-08 08:15:02", "2026-05-08T08:15:02Z"), "bad_timestamp"),
         (GOOD.replace("2026-05-08 08:15:02", "2026-05-08 08:15:02.5"), "bad_timestamp"),

@@ -94,3 +94,39 @@ def test_pivot_matches_brute_force(spark, recs):
     assert got.keys() == want.keys()
     for key, values in want.items():
         assert got[key] == tuple(values)
+
+
+json_value = st.one_of(
+    st.none(), st.booleans(), st.integers(-(2**40), 2**40), st.floats(allow_infinity=False),
+    st.sampled_from(["7", "007", "", "abc", "12.5", "23.5", "n/a", "2026-05-07 08:00:00",
+                     "2026-05-07T08:00:00Z", "2026-02-30 08:00:00", "2026-05-07 08:00:00.5"]),
+    st.lists(st.integers(0, 3), max_size=2),
+)
+body = st.tuples(
+    st.dictionaries(st.sampled_from(["Sensor_ID", "sensor_id", "Timestamp", "Latitude", "Longitude",
+                                     "Temperature", "Humidity", "Speed", "Pressure"]), json_value),
+    st.integers(0, 3),
+)
+
+
+@SETTINGS
+@given(st.lists(body, min_size=20, max_size=150))
+def test_classification_matches_python_json(spark, bodies):
+    import datetime as dt
+    import json
+
+    from pulsegrid.operators.messages import classify_messages
+    from pulsegrid.schemas import TOPIC_MESSAGE
+    from tests.test_messages import brute_reason
+
+    texts = []
+    for obj, mode in bodies:
+        text = json.dumps(obj)
+        if mode == 1:
+            text = text[: max(1, len(text) // 2)]  # deliberately truncated
+        elif mode == 2:
+            text = json.dumps(obj, separators=(",", ":"))
+        texts.append(text.encode("utf-8"))
+    rows = [(None, t, "t", 0, i, dt.datetime(2026, 5, 7), 0) for i, t in enumerate(texts)]
+    got = [r.reason for r in classify_messages(spark.createDataFrame(rows, TOPIC_MESSAGE)).orderBy("offset").collect()]
+    assert got == [brute_reason(t)[0] for t in texts]
