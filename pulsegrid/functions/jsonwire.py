@@ -120,8 +120,10 @@ def as_number(value: Column) -> Column:
 def as_text(value: Column) -> Column:
     """A string's content or a number's JSON text; null for other types."""
     t = json_type(value)
+    # Non-finite numbers (a bare NaN or Infinity token) print quoted; keep their bare text.
+    number_text = F.regexp_replace(F.to_json(value), r'^"(.*)"$', "$1")
     return F.when(t == F.lit("STRING"), F.try_variant_get(value, "$", "string")).when(
-        type_is_number(t), F.to_json(value)
+        type_is_number(t), number_text
     )
 
 

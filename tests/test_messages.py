@@ -273,3 +273,10 @@ def test_parse_event_time_matches_python(spark, topic):
         want[(r["partition"], r["offset"])] = (ts, parsed)
     got = {(r.partition, r.offset): (r.Timestamp, r.event_time) for r in catalog.parse_event_time(spark, base).collect()}
     assert got == want
+
+
+def test_decoded_text_of_numbers(spark):
+    bodies = [GOOD.replace('"Sensor_ID": 4', '"Sensor_ID": NaN'), GOOD.replace('"Sensor_ID": 4', '"Sensor_ID": 12.5'),
+              GOOD.replace('"Sensor_ID": 4', '"Sensor_ID": "007"')]
+    got = [r.Sensor_ID for r in messages.decode_readings(_messages(spark, bodies)).orderBy("offset").collect()]
+    assert got == ["NaN", "12.5", "007"]
