@@ -45,7 +45,7 @@ def spread(stream: DataFrame, spread_to: int | None) -> DataFrame:
 
 
 def dedup_messages(stream: DataFrame, keys: list[str], watermark_col: str | None = None, watermark: str | None = None) -> DataFrame:
-    """Drop replayed copies of a message; exact-once with unbounded state unless a watermark is given."""
+    """Drop replayed copies of a message: exactly once with unbounded state, or bounded by a watermark when given."""
     if watermark and watermark_col:
         return stream.withWatermark(watermark_col, watermark).dropDuplicatesWithinWatermark(keys)
     return stream.dropDuplicates(keys)
