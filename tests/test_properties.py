@@ -130,3 +130,41 @@ def test_classification_matches_python_json(spark, bodies):
     rows = [(None, t, "t", 0, i, dt.datetime(2026, 5, 7), 0) for i, t in enumerate(texts)]
     got = [r.reason for r in classify_messages(spark.createDataFrame(rows, TOPIC_MESSAGE)).orderBy("offset").collect()]
     assert got == [brute_reason(t)[0] for t in texts]
+
+
+COLUMNS = ["a", "b", "c"]
+csv_file = st.tuples(
+    st.permutations(COLUMNS).flatmap(lambda cols: st.integers(1, 3).map(lambda n: cols[:n])),
+    st.lists(st.lists(st.one_of(st.just(""), st.integers(-50, 50).map(str), st.sampled_from(["x", "1.5"])),
+                      min_size=3, max_size=3), max_size=6),
+    st.booleans(),
+    st.booleans(),
+)
+
+
+@SETTINGS
+@given(st.lists(csv_file, min_size=1, max_size=5))
+def test_csv_parts_align_by_header_like_python(spark, files):
+    from pyspark.sql import types as T
+
+    from pulsegrid.operators.csvlines import union_by_name
+    from pulsegrid.schemas import CSV_LINE
+
+    rows, want = [], []
+    for i, (header, data, crlf, blank_line) in enumerate(files):
+        name = f"part-{i}.csv"
+        end = "\r" if crlf else ""
+        lines = [",".join(header) + end] + [",".join(r[: len(header)]) + end for r in data]
+        if blank_line:
+            lines.insert(1, "")
+        rows += [("f", name, n + 1, line) for n, line in enumerate(lines)]
+        line_no = 2 + int(blank_line)
+        for r in data:
+            cells = dict(zip(header, r[: len(header)]))
+            if ",".join(r[: len(header)]) != "":
+                # A row that prints as an empty line is an empty line, and empty lines are skipped.
+                want.append((name, line_no, *[cells.get(c) or None for c in COLUMNS]))
+            line_no += 1
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in COLUMNS])
+    got = [tuple(r) for r in union_by_name(spark.createDataFrame(rows, CSV_LINE), schema).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
