@@ -28,7 +28,7 @@ from pulsegrid.llm.rows import id_and_text
 from pulsegrid.llm.shingles import shingle_hashes, word_hashes
 
 _BITS, _BLOCK_BITS = 64, 16
-_GRID = 3  # windows start at every third word; 1 word needs nine times the work
+_GRID = 2  # windows start at every second word; every word would take four times the work
 _CHUNK = 3 << 14
 
 
@@ -116,7 +116,7 @@ class ItemIndex:
             if len(words) < max(rule.min_words, rule.shingle + _GRID):
                 continue
             shingles = shingle_hashes(words, rule.shingle)
-            # Two shingles less let a window on the grid begin inside the unchanged part.
+            # One shingle less lets a window on the grid begin inside the unchanged part.
             size = (unchanged_shingles(len(shingles), rule) - _GRID + 1) // _GRID * _GRID
             starts = [window_fingerprints(shingles[o:o + size], [size], 1)[size] for o in range(len(shingles) - size + 1)]
             found.setdefault(size, []).append((np.concatenate(starts), len(self.items)))
