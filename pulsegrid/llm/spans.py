@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 _BLOCK = 512
 _NEXT_CHARS = 200
 
-SPANS = "array<struct<start:bigint,end:bigint,rank:int,kind:string,value:string,before:string,after:string>>"
+SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string,before:string,after:string>>"
 
 
 @dataclass(frozen=True)
@@ -101,8 +101,8 @@ def _spans(rank: int, kind: str, found: Column, parts: Column, ends: Column) ->
                          F.slice(parts, 2, F.size(found)).alias("after"))
     return F.transform(cells, lambda c: F.struct(
         (c["stop"] - F.length(c["value"])).alias("start"),
+        F.lit(rank).alias("rank"),  # second, as spans sort by their fields
         c["stop"].alias("end"),
-        F.lit(rank).alias("rank"),
         F.lit(kind).alias("kind"),
         c["value"].alias("value"),
         F.right(c["before"], F.lit(_NEXT_CHARS)).alias("before"),
