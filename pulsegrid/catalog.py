@@ -12,9 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from pulsegrid.config import DEFAULT_LOOKBACK_HOURS
 from pulsegrid.operators import aggregates, alerts, csvlines, encode, messages, points, readings
@@ -235,8 +238,9 @@ def round_measures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_temperature_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scan the published readings, append every alert to the outbox and return them."""
-    outbox = os.path.join(run_dir(spark, "alert-check"), "outbox")
-    sent, _report = alert_plans.check_temperature_alerts(spark, _wide(spark, base_dir), outbox)
+    out = run_dir(spark, "alert-check")
+    sent, report = alert_plans.check_temperature_alerts(spark, _wide(spark, base_dir), os.path.join(out, "outbox"))
+    report.write.json(os.path.join(out, "report"))
     return sent
 
 
@@ -264,7 +268,7 @@ def publish_readings_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_alerts_to_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deliver every alert to a queue (a spool folder here) and return the delivered bodies."""
     spool = os.path.join(run_dir(spark, "alert-queue"), "spool")
-    alert_plans.publish_alerts_to_queue(_wide(spark, base_dir), alert_sinks.spool_connector(spool))
+    alert_sinks.write_spool(alerts.encode_alert_bodies(alerts.temperature_alerts(_wide(spark, base_dir))), spool)
     return spark.read.text(spool).select(F.encode(F.col("value"), "UTF-8").alias("body"))
 
 
@@ -290,8 +294,14 @@ def merge_point_store(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cast_sensor_id(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
-    """Each distinct store tag as an INT sensor id."""
-    return points.cast_sensor_ids(_points(spark, base_dir), strict)
+    """Each distinct store tag as an INT sensor id.
+
+    ``Sensor_ID`` and ``sensor_id`` differ in case only, so the result belongs to a
+    session of its own that tells them apart; the caller's session stays as it is.
+    """
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return points.cast_sensor_ids(_points(exact, base_dir), strict)
 
 
 def format_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -343,10 +353,11 @@ def backfill_daily_max_speed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_temperature_alerts(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     """Alerts on the readings rebuilt from the store for the window before ``as_of``."""
-    outbox = os.path.join(run_dir(spark, "daily-alerts"), "outbox")
-    sent, _report = alert_plans.daily_temperature_alerts(
-        spark, table_path(base_dir, "sensor_points"), outbox, _as_of(spark, as_of)
+    out = run_dir(spark, "daily-alerts")
+    sent, report = alert_plans.daily_temperature_alerts(
+        spark, table_path(base_dir, "sensor_points"), os.path.join(out, "outbox"), _as_of(spark, as_of)
     )
+    report.write.json(os.path.join(out, "report"))
     return sent
 
 
@@ -418,16 +429,24 @@ def _run(queries) -> None:
             raise q.exception()
 
 
-def _topic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def _stream(spark: SparkSession, base_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A table as a stream, whether it is one file or a folder of them."""
     use_rocksdb_state(spark)
-    return stream_table(spark, base_dir, schemas.TOPIC_MESSAGE, "gps_messages.parquet")
+    path = table_path(base_dir, name)
+    return stream_table(spark, f"{path[:-1]}[{path[-1]}]", schema)  # a pattern may name a file, a plain path only a folder
 
 
-def _spread_to(spark: SparkSession, base_dir: str) -> int | None:
-    """Cores to spread a captured topic over, when its files have fewer splits than the cluster has cores."""
-    cores = spark.sparkContext.defaultParallelism
-    splits = read_table(spark, base_dir, "gps_messages").rdd.getNumPartitions()
-    return cores if splits < cores else None
+def _topic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _stream(spark, base_dir, "gps_messages", schemas.TOPIC_MESSAGE)
+
+
+def _live(spark: SparkSession, base_dir: str, name: str, start: Callable[..., StreamingQuery]) -> str:
+    """Run a live job over the topic until it has read all of it; return the folder it keeps."""
+    use_utc(spark)
+    out = run_dir(spark, name)
+    table = os.path.join(out, "table")
+    _run(start(_topic_stream(spark, base_dir), table, os.path.join(out, "checkpoint"), _ONCE))
+    return table
 
 
 def ingest_topic_to_store(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -435,71 +454,49 @@ def ingest_topic_to_store(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     out = run_dir(spark, "ingest")
     store, quarantine = os.path.join(out, "store"), os.path.join(out, "quarantine")
-    _run(stream_jobs.start_ingest(_topic_stream(spark, base_dir), store, quarantine, os.path.join(out, "checkpoints"),
-                                  _ONCE, spread_to=_spread_to(spark, base_dir)))
+    _run(stream_jobs.start_ingest(_topic_stream(spark, base_dir), store, quarantine, os.path.join(out, "checkpoints"), _ONCE))
     cols = ["_measurement", "Sensor_ID", "_time", "_field", "_value", "_partition", "_offset", "_date"]
-    return spark.read.parquet(store).select(*cols)
+    return spark.read.schema(schemas.INGESTED_RECORD).parquet(store).select(*cols)
 
 
 def stream_temperature_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream alerts for valid readings above 25 degrees into the outbox; return the outbox."""
-    use_utc(spark)
-    out = run_dir(spark, "stream-alerts")
-    outbox = os.path.join(out, "outbox")
-    _run(stream_jobs.start_temperature_alerts(_topic_stream(spark, base_dir), outbox, os.path.join(out, "checkpoint"),
-                                              _ONCE, spread_to=_spread_to(spark, base_dir)))
-    return spark.read.parquet(outbox).select("partition", "offset", "sensor_id", "_time", "message")
+    outbox = _live(spark, base_dir, "stream-alerts", stream_jobs.start_temperature_alerts)
+    return spark.read.schema("partition INT, offset BIGINT, sensor_id INT, _time TIMESTAMP, message STRING").parquet(outbox)
 
 
 def alert_feed_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream alert-queue deliveries into the alert history; return the history."""
     out = run_dir(spark, "alert-feed")
     history = os.path.join(out, "history")
-    use_rocksdb_state(spark)
-    stream = stream_table(spark, base_dir, schemas.ALERT_DELIVERY, "alert_messages.parquet")
+    stream = _stream(spark, base_dir, "alert_messages", schemas.ALERT_DELIVERY)
     _run(stream_jobs.start_alert_feed(stream, history, os.path.join(out, "checkpoint"), _ONCE))
-    return spark.read.parquet(history).select(
-        "delivery_tag", "received_at", "redelivered", "body_text", "sensor_id", "message"
-    )
-
-
-def _live(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
-    use_utc(spark)
-    out = run_dir(spark, f"live-{kind}")
-    table = os.path.join(out, "table")
-    _run(stream_jobs.start_live_table(kind, _topic_stream(spark, base_dir), table, os.path.join(out, "checkpoint"),
-                                      _ONCE, spread_to=_spread_to(spark, base_dir)))
-    return spark.read.parquet(table)
+    return spark.read.schema(
+        "delivery_tag BIGINT, received_at TIMESTAMP, redelivered BOOLEAN, body_text STRING, sensor_id INT, message STRING"
+    ).parquet(history)
 
 
 def stream_max_speed_by_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live maximum speed per sensor over the topic stream."""
-    return _live(spark, base_dir, "max_speed").select("Sensor_ID", "Max_Speed")
+    table = _live(spark, base_dir, "live-max-speed", stream_jobs.start_max_speed_table)
+    return spark.read.schema("Sensor_ID INT, Max_Speed FLOAT").parquet(table)
 
 
 def stream_avg_temperature_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live average temperature per coordinate pair over the topic stream."""
-    use_utc(spark)
-    out = run_dir(spark, "live-avg-temperature")
-    log = os.path.join(out, "log")
-    _run(stream_jobs.start_avg_temperature_log(_topic_stream(spark, base_dir), log, os.path.join(out, "checkpoint"),
-                                               _ONCE, spread_to=_spread_to(spark, base_dir)))
+    log = _live(spark, base_dir, "live-avg-temperature", stream_jobs.start_avg_temperature_log)
     return stream_jobs.read_live_avg_temperature(spark, log)
 
 
 def stream_pivot_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live wide readings table over the topic stream."""
-    use_utc(spark)
-    out = run_dir(spark, "live-wide")
-    table = os.path.join(out, "table")
-    _run(stream_jobs.start_wide_upserts(_topic_stream(spark, base_dir), table, os.path.join(out, "checkpoint"),
-                                        _ONCE, spread_to=_spread_to(spark, base_dir)))
-    return stream_jobs.read_live_wide(spark, table)
+    return stream_jobs.read_live_wide(spark, _live(spark, base_dir, "live-wide", stream_jobs.start_wide_log))
 
 
 def stream_reject_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live count of rejected topic messages per reason."""
-    return _live(spark, base_dir, "reject_counts").select("reason", "messages")
+    log = _live(spark, base_dir, "live-reject-counts", stream_jobs.start_reject_count_log)
+    return stream_jobs.read_live_reject_counts(spark, log)
 
 
 # ---- alert queue ---------------------------------------------------------

@@ -13,10 +13,9 @@ def above_limit(c: Column, limit: float) -> Column:
     """Strictly above ``limit`` compared in the column's FLOAT type; null and NaN never pass.
 
     The limit is narrowed to FLOAT too, so a 25.1 reading does not pass a 25.1 limit.
-    Always true or false, never null.
+    Plain comparisons, which Spark pushes into the scan; null for a null value.
     """
-    bound = F.lit(limit).cast("float")
-    return F.coalesce(c.isNotNull() & ~F.isnan(c) & (c.cast("float") > bound), F.lit(False))
+    return c.isNotNull() & ~F.isnan(c) & (c.cast("float") > F.lit(limit).cast("float"))
 
 
 def alert_message(temperature: Column, sensor_id: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT_FIELD = "_corrupt_body"
@@ -35,28 +35,22 @@ def body_text(col: Column | str) -> Column:
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
 
 
-def parse_object(text: Column, keys: Sequence[str]) -> Column:
-    """Parse ``text`` as a JSON object, keeping ``keys`` (exact case) as VARIANTs.
+def with_object(df: DataFrame, text: str, keys: Sequence[str], name: str = "_j") -> DataFrame:
+    """Parse column ``text`` as one JSON object; ``name`` holds ``keys`` (exact case) as VARIANTs.
 
-    An absent key is a SQL null; a JSON ``null`` is a VARIANT null.
+    An absent key is a SQL null, a JSON ``null`` a VARIANT null. ``name`` is null unless
+    the text is one well-formed object and nothing else. The parser stops after the
+    first value, so the text is parsed as the one element of an array that a second
+    member follows. Its value is a hash of the text: no text can close the array and
+    supply that member itself.
     """
-    fields = ", ".join(f"`{k}` VARIANT" for k in keys)
-    return F.from_json(text, f"{fields}, `{CORRUPT_FIELD}` STRING", _JSON_OPTIONS)
-
-
-def is_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one well-formed JSON object (false for null).
-
-    The parser stops at the end of the first value, so text must also start
-    with ``{`` and end with ``}`` (JSON white space aside) to be one object.
-    """
-    return F.coalesce(
-        parsed.isNotNull()
-        & parsed[CORRUPT_FIELD].isNull()
-        & text.rlike(r"^[ \t\r\n]*\{")
-        & text.rlike(r"\}[ \t\r\n]*$"),
-        F.lit(False),
-    )
+    fields = ", ".join(f"`{k}`: VARIANT" for k in keys)
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"o":['), F.col(text), F.lit('],"end":'), mark.cast("string"), F.lit("}"))
+    parsed = F.from_json(wrapped, f"o ARRAY<STRUCT<{fields}>>, end BIGINT, `{CORRUPT_FIELD}` STRING", _JSON_OPTIONS)
+    w = F.col("_wrapped")
+    whole = w[CORRUPT_FIELD].isNull() & (w["end"] == mark) & (F.size(w["o"]) == 1)
+    return df.withColumn("_wrapped", parsed).withColumn(name, F.when(whole, F.get(w["o"], 0))).drop("_wrapped")
 
 
 def type_is_integer(t: Column) -> Column:

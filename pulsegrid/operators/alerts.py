@@ -9,7 +9,6 @@ from pulsegrid.config import DEFAULT_TEMPERATURE_LIMIT
 from pulsegrid.functions import jsonwire as J
 from pulsegrid.functions.alerts import above_limit, alert_body, alert_message
 from pulsegrid.functions.numbers import is_number
-from pulsegrid.operators.parallel import spread_small_input
 
 
 def temperature_alerts(
@@ -47,9 +46,9 @@ def decode_alert_bodies(deliveries: DataFrame, keep: tuple[str, ...] = ("deliver
     range, ``message`` a string; anything else is null. Plain text and broken
     JSON leave both null. An escaped and a raw degree sign decode alike.
     """
-    text = J.body_text(F.col("body"))
-    parsed = spread_small_input(deliveries).select(*keep, text.alias("body_text"), J.parse_object(text, ["sensor_id", "message"]).alias("_j"))
-    obj = J.is_object(F.col("body_text"), F.col("_j"))
+    texts = deliveries.select(*keep, J.body_text(F.col("body")).alias("body_text"))
+    parsed = J.with_object(texts, "body_text", ["sensor_id", "message"])
+    obj = F.col("_j").isNotNull()
     return parsed.select(
         *keep,
         "body_text",

@@ -14,7 +14,6 @@ from pulsegrid.config import DEFAULT_MEASUREMENT, MEASURES, READING_KEYS
 from pulsegrid.functions import jsonwire as J
 from pulsegrid.functions.numbers import is_number, nan_to_null
 from pulsegrid.functions.timefmt import format_event_time, parse_event_time, second_of
-from pulsegrid.operators.parallel import spread_small_input
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -25,8 +24,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def _parsed(messages: DataFrame, keep: list[str]) -> DataFrame:
-    text = J.body_text(F.col("value"))
-    return spread_small_input(messages).select(*keep, text.alias("value_text"), J.parse_object(text, READING_KEYS).alias("_j"))
+    return J.with_object(messages.select(*keep, J.body_text(F.col("value")).alias("value_text")), "value_text", READING_KEYS)
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:
@@ -38,7 +36,7 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     gives ``is_object`` false and seven nulls.
     """
     p = _parsed(messages, ["partition", "offset"])
-    obj = J.is_object(F.col("value_text"), F.col("_j"))
+    obj = F.col("_j").isNotNull()
     return p.select(
         "partition",
         "offset",
@@ -56,7 +54,7 @@ def parse_event_times(messages: DataFrame) -> DataFrame:
     result columns rather than on raw bodies.
     """
     p = _parsed(messages, ["topic", "partition", "offset"])
-    obj = J.is_object(F.col("value_text"), F.col("_j"))
+    obj = F.col("_j").isNotNull()
     ts = J.as_string(F.col("_j.Timestamp"))
     found = p.select(
         "topic", "partition", "offset", F.when(obj, ts).alias("Timestamp")
@@ -84,7 +82,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     typed = p.select(
         *keep,
         "value_text",
-        J.is_object(F.col("value_text"), j).alias("_obj"),
+        j.isNotNull().alias("_obj"),
         *[j[k].alias(f"_v_{k}") for k in READING_KEYS],
         *[J.json_type(j[k]).alias(f"_t_{k}") for k in READING_KEYS],
     )

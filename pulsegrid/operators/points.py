@@ -64,6 +64,28 @@ def write_order(time: Column, seq: Column) -> Column:
     return micros_within_second(time).cast("decimal(38,0)") * shift + seq.cast("decimal(38,0)")
 
 
+def delivery_order(broker_micros: Column, partition: Column, offset: Column) -> Column:
+    """Order of deliveries: broker time, then partition, then offset, packed into one DECIMAL(38,0).
+
+    51 bits hold the microseconds until the year 2041, 15 the partition and 60 the offset.
+    """
+    wide = lambda c, bits: c.cast("decimal(38,0)") * F.lit(Decimal(2**bits)).cast("decimal(38,0)")
+    return (wide(broker_micros, 75) + wide(partition, 60) + offset.cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
+def told_apart(order: Column, records: DataFrame) -> Column:
+    """``order`` of at most 84 bits, with equal values of ingested records told apart by partition and offset.
+
+    The sequence of an ingested record is its broker time, which two messages can share. The
+    low 12 bits of the partition and 30 of the offset decide then.
+    """
+    if "_offset" not in records.columns:
+        return order
+    wide = lambda n: F.lit(Decimal(n)).cast("decimal(38,0)")
+    low = lambda name, bits: F.coalesce(F.pmod(name, F.lit(2**bits)), F.lit(0)).cast("decimal(38,0)")
+    return (order.cast("decimal(38,0)") * wide(2**42) + low("_partition", 12) * wide(2**30) + low("_offset", 30)).cast("decimal(38,0)")
+
+
 def time_range_bounds(
     as_of: dt.datetime | str, lookback_hours: float = DEFAULT_LOOKBACK_HOURS
 ) -> tuple[dt.datetime, dt.datetime]:
@@ -106,7 +128,7 @@ def pivot_records(records: DataFrame, with_day: bool = False) -> DataFrame:
         second_of(F.col("_time")).alias("_second"),
         F.col("_field"),
         F.col("_value"),
-        write_order(F.col("_time"), F.col("_seq")).alias("_order"),
+        told_apart(write_order(F.col("_time"), F.col("_seq")), records).alias("_order"),
     )
     usable = is_number(F.col("_value"))
     aggs = [
@@ -130,10 +152,11 @@ def merge_point_store(records: DataFrame) -> DataFrame:
     record's value is kept even when null or NaN. Exact copies collapse.
     """
     keys = ["_measurement", "Sensor_ID", "_time", "_field"]
+    order = told_apart(F.col("_seq"), records)
     merged = records.groupBy(*keys).agg(
-        F.max_by("_value", "_seq").alias("_value"),
+        F.max_by("_value", order).alias("_value"),
         F.max("_seq").alias("_seq"),
-        F.max_by("_date", "_seq").alias("_date"),
+        F.max_by("_date", order).alias("_date"),
     )
     return merged.select(*keys, "_value", "_seq", "_date")
 

@@ -13,14 +13,15 @@ from pulsegrid.config import DEFAULT_LOOKBACK_HOURS, DEFAULT_TEMPERATURE_LIMIT
 from pulsegrid.operators.aggregates import alert_summary
 from pulsegrid.operators.alerts import temperature_alerts
 from pulsegrid.operators.points import pivot_records
+from pulsegrid.schemas import OUTBOX_ROW
 from pulsegrid.session import use_utc
 from pulsegrid.sinks.alerts import QueuePublisher, append_to_outbox, outbox_rows, publish_partitions
 from pulsegrid.sources.point_store import read_points_range
 
 
 def read_outbox_run(spark: SparkSession, outbox_path: str, run_id: str) -> DataFrame:
-    """The alerts one run appended to the outbox."""
-    return spark.read.parquet(outbox_path).where(F.col("run_id") == F.lit(run_id))
+    """The alerts one run appended to the outbox; a run without any gives no rows."""
+    return spark.read.schema(OUTBOX_ROW).parquet(outbox_path).where(F.col("run_id") == F.lit(run_id))
 
 
 def check_temperature_alerts(

@@ -9,15 +9,16 @@ from pulsegrid.session import use_utc
 
 
 def quarantine_messages(spark: SparkSession, messages: DataFrame, quarantine_path: str, strict: bool = False) -> DataFrame:
-    """Append each distinct rejected message with its first failing reason to the quarantine table.
+    """Write each distinct rejected message with its first failing reason to a quarantine table.
 
     In strict mode the job fails on the first rejected message instead and
-    writes nothing. Returns the quarantine table as written.
+    writes nothing. A run replaces what an earlier one wrote to the same path.
+    Returns the quarantine table as written.
     """
     use_utc(spark)
     classified = classify_messages(messages)
     if strict:
         classified = fail_on_reject(classified)
     rejects = rejected_messages(classified).dropDuplicates(["partition", "offset"])
-    rejects.write.mode("append").parquet(quarantine_path)
-    return spark.read.parquet(quarantine_path).select("partition", "offset", "value_text", "reason")
+    rejects.write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.schema(rejects.schema).parquet(quarantine_path).select("partition", "offset", "value_text", "reason")

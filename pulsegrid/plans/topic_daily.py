@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from pulsegrid.config import DEFAULT_LOOKBACK_HOURS, DEFAULT_MEASUREMENT, MEASURES
 from pulsegrid.functions.numbers import is_number
@@ -24,8 +25,9 @@ from pulsegrid.operators.messages import (
     rejected_messages,
     valid_readings,
 )
-from pulsegrid.operators.points import filter_time_range
+from pulsegrid.operators.points import delivery_order, filter_time_range
 from pulsegrid.plans.daily import PublishedTables, publish_tables
+from pulsegrid.schemas import INGESTED_RECORD
 from pulsegrid.session import use_utc
 from pulsegrid.sinks.files import append_partitioned
 
@@ -61,7 +63,7 @@ def store_messages(
 
 def latest_from_records(records: DataFrame) -> DataFrame:
     """Stored delivery records to one wide row per (sensor, second), latest delivery winning per measure."""
-    order = F.struct(DELIVERY_ORDER, "_partition", "_offset")
+    order = delivery_order(F.unix_micros(DELIVERY_ORDER), F.col("_partition"), F.col("_offset"))
     aggs = [
         F.max_by("_value", F.when((F.col("_field") == F.lit(m)) & is_number(F.col("_value")), order)).alias(m)
         for m in MEASURES
@@ -92,6 +94,7 @@ def topic_to_daily_tables(
     """Ingest ``messages`` into the store and quarantine, then publish the window before ``as_of``."""
     use_utc(spark)
     store_messages(messages, store_path, quarantine_path, measurement)
-    stored = spark.read.parquet(store_path)
+    schema = StructType([*INGESTED_RECORD.fields, StructField(DELIVERY_ORDER, TimestampType())])
+    stored = spark.read.schema(schema).parquet(store_path)
     window = filter_time_range(stored.where(F.col("_measurement") == F.lit(measurement)), as_of, lookback_hours)
     return publish_tables(spark, latest_from_records(window), publish_dir)

@@ -54,3 +54,26 @@ CSV_LINE = T.StructType([
     T.StructField("line_no", T.IntegerType()),
     T.StructField("line", T.StringType()),
 ])
+
+# An alert in the outbox; only alerts on rebuilt readings have a Timestamp.
+OUTBOX_ROW = T.StructType([
+    T.StructField("enqueued_at", T.TimestampType()),
+    T.StructField("body", T.BinaryType()),
+    T.StructField("sensor_id", T.IntegerType()),
+    T.StructField("Timestamp", T.StringType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("run_id", T.StringType()),
+])
+
+# A point-store record with the message it came from, as ingest writes it.
+INGESTED_RECORD = T.StructType([
+    T.StructField("_measurement", T.StringType()),
+    T.StructField("Sensor_ID", T.StringType()),
+    T.StructField("_time", T.TimestampType()),
+    T.StructField("_field", T.StringType()),
+    T.StructField("_value", T.DoubleType()),
+    T.StructField("_partition", T.IntegerType()),
+    T.StructField("_offset", T.LongType()),
+    T.StructField("_seq", T.LongType()),
+    T.StructField("_date", T.DateType()),
+])

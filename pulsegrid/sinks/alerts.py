@@ -58,38 +58,10 @@ def publish_partitions(bodies: DataFrame, connect: Callable[[], QueuePublisher])
     bodies.select("body").foreachPartition(send)
 
 
-def spool_connector(folder: str) -> Callable[[], QueuePublisher]:
-    """A picklable ``connect`` for :func:`publish_partitions` that appends to a spool folder.
+def write_spool(bodies: DataFrame, folder: str) -> None:
+    """Write each ``body`` as a line of JSON to a new folder, where no broker is reachable.
 
-    A queue stand-in where no broker is reachable: each task attempt writes
-    one JSON Lines file to ``folder`` (a shared folder on a cluster), which a
-    bridge process can drain into the real queue.
+    A bridge process can drain the folder into the queue. Spark's own writer makes it, so it
+    may lie on any shared storage, and a retried task adds nothing.
     """
-
-    local_folder = folder[len("file:"):] if folder.startswith("file:") else folder
-    if local_folder.startswith("//"):
-        local_folder = local_folder[2:]
-
-    def connect() -> QueuePublisher:
-        import os
-        import uuid
-
-        from pyspark import TaskContext
-
-        class SpoolPublisher:
-            def __init__(self) -> None:
-                ctx = TaskContext.get()
-                tag = f"{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else "driver"
-                os.makedirs(local_folder, exist_ok=True)
-                name = f"spool-{tag}-{uuid.uuid4().hex[:8]}.jsonl"
-                self._file = open(os.path.join(local_folder, name), "wb")
-
-            def publish(self, body: bytes) -> None:
-                self._file.write(body + b"\n")
-
-            def close(self) -> None:
-                self._file.close()
-
-        return SpoolPublisher()
-
-    return connect
+    bodies.select(F.col("body").cast("string")).write.text(folder)

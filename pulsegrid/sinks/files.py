@@ -16,6 +16,8 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
         .option("header", "true")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

@@ -1,28 +1,31 @@
 """Streaming jobs over the readings topic and the alert queue.
 
-De-duplication of replayed messages keeps one state entry per message id
-(topic, partition, offset) and, like the jobs, uses no watermark: a message
-late by any amount still counts once. Pass ``dedup_watermark`` to bound that
-state by broker time instead when replays are known to arrive within that
-delay. Aggregates whose result a repeat cannot change (maximum, latest
-delivery) skip de-duplication and its state altogether.
+A message counts once, however late it or a replayed copy of it comes.
+:func:`drop_repeats` remembers the numbers it has seen as ranges, so its state
+grows with the gaps between them and hardly with the messages. Aggregates
+whose result a repeat cannot change (maximum, latest delivery) do without it.
+
+Live tables that can grow with the readings are logs: each micro-batch appends
+what it adds up to under its batch id, a retried batch replaces its own part,
+and readers combine the parts. Nothing rewrites or deletes what is stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulsegrid.config import DEFAULT_MEASUREMENT, DEFAULT_TEMPERATURE_LIMIT, MEASURES
 from pulsegrid.functions.alerts import above_limit, alert_body, alert_message
 from pulsegrid.operators.aggregates import max_speed_by_sensor
 from pulsegrid.operators.alerts import decode_alert_bodies
 from pulsegrid.operators.messages import (
-    MESSAGE_ID,
     classify_messages,
     keep_reject_text,
     point_records,
@@ -34,21 +37,47 @@ from pulsegrid.operators.messages import (
 Trigger = dict
 
 
+# Numbers that share one state entry.
+_SPAN = 1 << 14
+
+
 def spread(stream: DataFrame, spread_to: int | None) -> DataFrame:
     """Round-robin a stream over ``spread_to`` partitions before decoding, when given.
 
-    For sources with fewer splits than cores (a few captured files); a Kafka
-    source should use its ``minPartitions`` option instead, which splits
-    offset ranges without a shuffle.
+    For jobs without :func:`drop_repeats`, which shuffles anyway, on sources with fewer
+    splits than cores; a Kafka source should use its ``minPartitions`` option instead.
     """
     return stream.repartition(spread_to) if spread_to else stream
 
 
-def dedup_messages(stream: DataFrame, keys: list[str], watermark_col: str | None = None, watermark: str | None = None) -> DataFrame:
-    """Drop replayed copies of a message: exactly once with unbounded state, or bounded by a watermark when given."""
-    if watermark and watermark_col:
-        return stream.withWatermark(watermark_col, watermark).dropDuplicatesWithinWatermark(keys)
-    return stream.dropDuplicates(keys)
+def drop_repeats(stream: DataFrame, number: str, within: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the first copy of each row, told by its ``number`` (not null) within the columns ``within``.
+
+    Exact without a watermark. The state holds ranges of seen numbers, by blocks of
+    numbers; consecutive ones are a single range.
+    """
+    def unseen(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        first, last = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+        for frame in frames:
+            frame = frame.drop_duplicates(number)
+            values = frame[number].to_numpy(np.int64)
+            at = np.searchsorted(first, values, "right") - 1
+            new = (at < 0) | (values > last[at]) if len(first) else np.ones(len(values), bool)
+            seen = np.unique(np.concatenate([*(np.arange(a, b + 1) for a, b in zip(first, last)), values[new]]).astype(np.int64))
+            breaks = np.flatnonzero(np.diff(seen) > 1)
+            first, last = seen[np.r_[0, breaks + 1]], seen[np.r_[breaks, len(seen) - 1]]
+            yield frame.loc[new, columns]
+        state.update((first.tolist(), last.tolist()))
+
+    columns = stream.columns
+    blocks = stream.withColumn("_block", F.floor(F.col(number) / _SPAN))
+    return blocks.groupBy(*within, "_block").applyInPandasWithState(
+        unseen, stream.schema, "first array<bigint>, last array<bigint>", "append", GroupStateTimeout.NoTimeout)
+
+
+def distinct_stream(messages: DataFrame) -> DataFrame:
+    """Each message of the topic once."""
+    return drop_repeats(messages, "offset", ("topic", "partition"))
 
 
 def _append(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, name: str, partition_by: list[str] | None = None) -> StreamingQuery:
@@ -88,8 +117,6 @@ def start_ingest(
     checkpoint_dir: str,
     trigger: Trigger,
     measurement: str = DEFAULT_MEASUREMENT,
-    dedup_watermark: str | None = None,
-    spread_to: int | None = None,
 ) -> list[StreamingQuery]:
     """Move readings from the topic into the point store, quarantining bad messages.
 
@@ -100,7 +127,7 @@ def start_ingest(
     overwrite: a batch re-run after a failure replaces its own output, so
     nothing is lost or written twice.
     """
-    unique = dedup_messages(spread(messages, spread_to), MESSAGE_ID, "timestamp", dedup_watermark)
+    unique = distinct_stream(messages)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = keep_reject_text(classify_messages(batch)).persist()
@@ -138,14 +165,12 @@ def start_temperature_alerts(
     checkpoint_dir: str,
     trigger: Trigger,
     limit: float = DEFAULT_TEMPERATURE_LIMIT,
-    dedup_watermark: str | None = None,
-    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Append an alert for each valid incoming reading above ``limit`` to the outbox.
 
     A resent reading (new offset) alerts again; a restart adds no alert twice.
     """
-    unique = dedup_messages(spread(messages, spread_to), MESSAGE_ID, "timestamp", dedup_watermark)
+    unique = distinct_stream(messages)
     valid = valid_readings(classify_messages(unique))
     temperature = F.col("Temperature").cast("float")
     alerts = valid.where(above_limit(temperature, limit)).select(
@@ -164,19 +189,13 @@ def start_alert_feed(
     history_path: str,
     checkpoint_dir: str,
     trigger: Trigger,
-    dedup_watermark: str | None = None,
 ) -> StreamingQuery:
     """Decode alert-queue deliveries into an append-only history, each delivery tag once."""
-    unique = dedup_messages(deliveries, ["delivery_tag"], "received_at", dedup_watermark)
+    unique = drop_repeats(deliveries, "delivery_tag")
     decoded = decode_alert_bodies(unique, keep=("delivery_tag", "received_at", "redelivered"))
     return _append(decoded, history_path, checkpoint_dir, trigger, "alert_feed")
 
 
-def _valid_stream(messages: DataFrame, dedup: bool, dedup_watermark: str | None) -> DataFrame:
-    source = dedup_messages(messages, MESSAGE_ID, "timestamp", dedup_watermark) if dedup else messages
-    return valid_readings(classify_messages(source))
-
-
 def _narrowed(valid: DataFrame) -> DataFrame:
     return valid.select(
         "Sensor_ID", *[F.col(m).cast("float").alias(m) for m in MEASURES]
@@ -184,6 +203,8 @@ def _narrowed(valid: DataFrame) -> DataFrame:
 
 
 _LATEST_PREFIX = "_latest_"
+_LATEST_LOG = "Sensor_ID INT, Timestamp STRING, " + ", ".join(
+    f"{_LATEST_PREFIX}{m} STRUCT<broker_time: TIMESTAMP, partition: INT, offset: BIGINT, value: DOUBLE>" for m in MEASURES)
 
 
 def _latest_per_key(valid: DataFrame) -> DataFrame:
@@ -207,67 +228,55 @@ def _merge_latest(rows: DataFrame) -> DataFrame:
     merged = rows.groupBy("Sensor_ID", "Timestamp").agg(
         *[F.max(_LATEST_PREFIX + m).alias(_LATEST_PREFIX + m) for m in MEASURES]
     )
-    return merged.withColumn("day", F.substring("Timestamp", 1, 10))
+    return merged
 
 
-def read_live_wide(spark, table_path: str) -> DataFrame:
-    """The live wide readings table kept by :func:`start_wide_upserts`."""
-    stored = spark.read.parquet(table_path)
-    return stored.select(
+def read_live_wide(spark: SparkSession, log_path: str) -> DataFrame:
+    """The live wide readings table, combined from the log of :func:`start_wide_log`."""
+    return _merge_latest(spark.read.schema(_LATEST_LOG).parquet(log_path)).select(
         "Sensor_ID", "Timestamp", *[F.col(_LATEST_PREFIX + m)["value"].cast("float").alias(m) for m in MEASURES]
     )
 
 
-def start_wide_upserts(
-    messages: DataFrame,
-    table_path: str,
-    checkpoint_dir: str,
-    trigger: Trigger,
-    spread_to: int | None = None,
+def _start_log(
+    rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], log_path: str, checkpoint_dir: str, trigger: Trigger, name: str
 ) -> StreamingQuery:
-    """Keep a live wide table, one row per (sensor, second), latest delivery winning per measure.
-
-    Each micro-batch reduces its own readings per key, then merges them into
-    the table's day partitions it touches (dynamic partition overwrite): the
-    table itself is the state, so no state store grows with the keys. The
-    merge keeps each measure's delivery order, so re-running a batch after a
-    failure, replayed copies and late messages all give the same table.
-    """
-    valid = valid_readings(classify_messages(spread(messages, spread_to)))
+    """Append what ``reduce`` makes of each micro-batch to the log, under its ``batch_id``."""
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = _latest_per_key(batch).persist()
-        try:
-            incoming = _merge_latest(latest)
-            try:
-                current = spark.read.parquet(table_path)
-            except AnalysisException:
-                current = None
-            if current is not None:
-                # The days one micro-batch touches: a few dates, however many rows it holds.
-                days = [r["day"] for r in incoming.select("day").distinct().collect()]
-                touched = current.where(F.col("day").isin(days)).select(*incoming.columns)
-                incoming = _merge_latest(touched.drop("day").unionByName(latest))
-            (
-                incoming.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day")
-                .parquet(table_path)
-            )
-        finally:
-            latest.unpersist()
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _replace_batch(reduce(batch).withColumn("batch_id", F.lit(batch_id).cast("long")), log_path, ["batch_id"])
 
     return (
-        valid.writeStream.outputMode("append")
-        .foreachBatch(upsert)
+        rows.writeStream.outputMode("append")
+        .foreachBatch(append)
         .option("checkpointLocation", checkpoint_dir)
-        .queryName("live_wide")
+        .queryName(name)
         .trigger(**trigger)
         .start()
     )
 
 
+def start_wide_log(
+    messages: DataFrame, log_path: str, checkpoint_dir: str, trigger: Trigger, spread_to: int | None = None
+) -> StreamingQuery:
+    """Keep a live wide table, one row per (sensor, second), latest delivery winning per measure.
+
+    Each micro-batch appends the latest delivery of each measure per key, with its order, so
+    that retried batches, replayed copies and late messages all give the same table.
+    """
+    valid = valid_readings(classify_messages(spread(messages, spread_to)))
+    return _start_log(valid, _latest_per_key, log_path, checkpoint_dir, trigger, "live_wide")
+
+
+def compact_wide_log(spark: SparkSession, log_path: str, new_path: str) -> None:
+    """Write the log of the live wide table to a new folder with one part for all batches so far.
+
+    The old log stays. Stop the stream before, and restart it on the new folder with its checkpoint.
+    """
+    merged = _merge_latest(spark.read.schema(_LATEST_LOG).parquet(log_path))
+    _replace_batch(merged.withColumn("batch_id", F.lit(-1).cast("long")), new_path, ["batch_id"])
+
+
 def _location_partials(valid: DataFrame) -> DataFrame:
     """Per exact FLOAT coordinate pair: the sum and count of usable FLOAT temperatures."""
     t = F.col("Temperature").cast("float")
@@ -280,9 +289,10 @@ def _location_partials(valid: DataFrame) -> DataFrame:
     )
 
 
-def read_live_avg_temperature(spark, log_path: str) -> DataFrame:
+def read_live_avg_temperature(spark: SparkSession, log_path: str) -> DataFrame:
     """The live average temperature per location, combined from the aggregate log."""
-    log = spark.read.parquet(log_path)
+    schema = "Latitude FLOAT, Longitude FLOAT, temperature_sum DOUBLE, temperature_count BIGINT"
+    log = spark.read.schema(schema).parquet(log_path)
     total = log.groupBy("Latitude", "Longitude").agg(
         F.sum("temperature_sum").alias("s"), F.sum("temperature_count").alias("n")
     )
@@ -296,8 +306,6 @@ def start_avg_temperature_log(
     log_path: str,
     checkpoint_dir: str,
     trigger: Trigger,
-    dedup_watermark: str | None = None,
-    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Keep the average temperature per exact coordinate pair as an aggregate log.
 
@@ -307,57 +315,24 @@ def start_avg_temperature_log(
     and readers combine the log with one hash aggregate. Copies of a message
     count once.
     """
-    unique = dedup_messages(spread(messages, spread_to), MESSAGE_ID, "timestamp", dedup_watermark)
-    valid = valid_readings(classify_messages(unique))
+    valid = valid_readings(classify_messages(distinct_stream(messages)))
+    return _start_log(valid, _location_partials, log_path, checkpoint_dir, trigger, "live_avg_temperature")
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        (
-            _location_partials(batch)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(log_path)
-        )
 
-    return (
-        valid.writeStream.outputMode("append")
-        .foreachBatch(append)
-        .option("checkpointLocation", checkpoint_dir)
-        .queryName("live_avg_temperature")
-        .trigger(**trigger)
-        .start()
-    )
+def start_reject_count_log(messages: DataFrame, log_path: str, checkpoint_dir: str, trigger: Trigger) -> StreamingQuery:
+    """Keep the number of rejected messages per reason, copies counted once."""
+    rejects = rejected_messages(classify_messages(distinct_stream(messages)))
+    return _start_log(rejects, reject_reason_counts, log_path, checkpoint_dir, trigger, "live_reject_counts")
 
 
-def start_live_table(
-    kind: str,
-    messages: DataFrame,
-    table_path: str,
-    checkpoint_dir: str,
-    trigger: Trigger,
-    dedup_watermark: str | None = None,
-    spread_to: int | None = None,
+def read_live_reject_counts(spark: SparkSession, log_path: str) -> DataFrame:
+    log = spark.read.schema("reason STRING, messages BIGINT").parquet(log_path)
+    return log.groupBy("reason").agg(F.sum("messages").alias("messages"))
+
+
+def start_max_speed_table(
+    messages: DataFrame, table_path: str, checkpoint_dir: str, trigger: Trigger, spread_to: int | None = None
 ) -> StreamingQuery:
-    """Keep a live result table over every valid reading of the topic.
-
-    ``kind`` is one of ``max_speed`` (per sensor), ``avg_temperature`` (per
-    exact coordinate pair, see :func:`start_avg_temperature_log`), ``wide``
-    (latest delivery per sensor and second, see :func:`start_wide_upserts`)
-    or ``reject_counts`` (rejects per reason). Small results (sensors,
-    reasons) are rewritten whole each trigger in complete mode.
-    Maximum and latest delivery are unchanged by repeats, so they keep no
-    de-duplication state.
-    """
-    messages = spread(messages, spread_to)
-    if kind == "wide":
-        return start_wide_upserts(messages, table_path, checkpoint_dir, trigger)
-    if kind == "avg_temperature":
-        return start_avg_temperature_log(messages, table_path, checkpoint_dir, trigger, dedup_watermark)
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "max_speed": lambda: max_speed_by_sensor(_narrowed(_valid_stream(messages, False, None))),
-        "reject_counts": lambda: reject_reason_counts(
-            rejected_messages(classify_messages(dedup_messages(messages, MESSAGE_ID, "timestamp", dedup_watermark)))
-        ),
-    }
-    return _result_table(builders[kind](), table_path, checkpoint_dir, trigger, f"live_{kind}")
+    """Keep the highest speed per sensor; the table, one row per sensor, is rewritten each trigger."""
+    valid = valid_readings(classify_messages(spread(messages, spread_to)))
+    return _result_table(max_speed_by_sensor(_narrowed(valid)), table_path, checkpoint_dir, trigger, "live_max_speed")

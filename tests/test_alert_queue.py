@@ -9,10 +9,23 @@ import pytest
 from pulsegrid import catalog
 from pulsegrid.operators import alerts
 from pulsegrid.schemas import ALERT_DELIVERY
-from pulsegrid.sinks.alerts import publish_partitions, spool_connector
+from pulsegrid.sinks.alerts import publish_partitions
 from tests.conftest import data_dir
 
 
+def file_connector(folder):
+    """Stands in for a broker: each connection writes the bodies it gets to a file of its own."""
+    def connect():
+        import tempfile
+
+        os.makedirs(folder, exist_ok=True)
+        file = tempfile.NamedTemporaryFile(dir=folder, delete=False)
+        file.publish = lambda body: file.write(body + b"\n")
+        return file
+
+    return connect
+
+
 def brute(body):
     text = body.decode("utf-8")
     try:
@@ -60,7 +73,7 @@ def test_escaped_and_raw_degree_sign_decode_alike(spark):
 def test_publisher_sends_every_body_once_per_task(spark, scratch_dir):
     bodies = spark.createDataFrame([(f'{{"n": {i}}}'.encode(),) for i in range(50)], "body binary").repartition(4)
     spool = os.path.join(scratch_dir, "spool")
-    publish_partitions(bodies, spool_connector(spool))
+    publish_partitions(bodies, file_connector(spool))
     sent = []
     for name in os.listdir(spool):
         with open(os.path.join(spool, name), "rb") as f:
@@ -99,10 +112,19 @@ def test_outbox_run_is_delivered(spark, scratch_dir):
     outbox = os.path.join(scratch_dir, "outbox")
     sent, _ = check_temperature_alerts(spark, wide, outbox, run_id="run-1")
     spool = os.path.join(scratch_dir, "spool")
-    assert deliver_outbox(spark, outbox, "run-1", spool_connector(spool)) == sent.count()
+    assert deliver_outbox(spark, outbox, "run-1", file_connector(spool)) == sent.count()
     lines = []
     for name in os.listdir(spool):
         with open(os.path.join(spool, name), "rb") as f:
             lines += f.read().splitlines()
     messages = sorted(json.loads(line)["message"] for line in lines)
     assert messages == sorted(r.message for r in sent.collect())
+
+
+def test_a_check_without_alerts_reports_none(spark, scratch_dir):
+    from pulsegrid.plans.alerts import check_temperature_alerts
+    from pulsegrid.sources.tables import read_table
+
+    wide = read_table(spark, data_dir("sf0.001"), "wide_readings")
+    sent, report = check_temperature_alerts(spark, wide, os.path.join(scratch_dir, "outbox"), limit=1e6)
+    assert sent.count() == 0 and report.count() == 1
