@@ -35,7 +35,7 @@ class BundleSize:
     """Bytes of records in a frame, and of compressed frames in a bundle, after which the next begins."""
 
     frame: int = 256 << 10
-    bundle: int = 16 << 20
+    bundle: int = 8 << 20
 
 
 def payload_digest(payload: bytes) -> str:
