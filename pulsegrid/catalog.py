@@ -20,13 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pulsegrid.config import DEFAULT_LOOKBACK_HOURS
-from pulsegrid.operators import aggregates, alerts, csvlines, encode, messages, points, readings
+from pulsegrid.operators import aggregates, alerts, csvlines, encode, messages, points, readings, reports
 from pulsegrid.plans import alerts as alert_plans
 from pulsegrid.plans import compaction, daily, quality, topic_daily
 from pulsegrid.schemas import WIDE_READING
 from pulsegrid.session import run_dir, use_rocksdb_state, use_utc
 from pulsegrid.sinks import alerts as alert_sinks
-from pulsegrid.sinks.files import write_csv_folder, write_json_lines
+from pulsegrid.sinks.files import overwrite_partitions, write_csv_folder, write_json_lines
 from pulsegrid.sinks.topic import write_capture
 from pulsegrid.sources.csv_folder import read_csv_parts
 from pulsegrid.sources.tables import read_table, stream_table, table_path
@@ -361,6 +361,32 @@ def daily_temperature_alerts(spark: SparkSession, base_dir: str, as_of: str | No
     return sent
 
 
+def downsample_point_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write hourly statistics of the store by UTC date and return them."""
+    use_utc(spark)
+    out = os.path.join(run_dir(spark, "hourly"), "hourly_statistics")
+    hourly = reports.hourly_statistics(_points(spark, base_dir))
+    overwrite_partitions(hourly.withColumn("_date", F.to_date("hour")), out, ["_date"], cluster_by=["hour"])
+    return spark.read.schema(hourly.schema).parquet(out).select(*hourly.columns)
+
+
+def temperature_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hot spells of each sensor over the whole store."""
+    use_utc(spark)
+    return reports.temperature_incidents(_points(spark, base_dir))
+
+
+def sensor_outages(spark: SparkSession, base_dir: str, as_of: str = "2026-05-11T00:00:00Z") -> DataFrame:
+    """Silences of more than six hours of each sensor before ``as_of``."""
+    use_utc(spark)
+    return reports.sensor_outages(_points(spark, base_dir), as_of)
+
+
+def reconcile_alert_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts called for and alerts delivered, per sensor and message."""
+    return reports.reconcile_alert_deliveries(_wide(spark, base_dir), read_table(spark, base_dir, "alert_messages"))
+
+
 # ---- readings topic ------------------------------------------------------
 
 def decode_readings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pulsegrid.operators.aggregates import (
     MAX_SPEED_BY_SENSOR_SQL,
 )
 from pulsegrid.operators.points import FORMAT_EVENT_TIME_SQL, MERGE_POINT_STORE_SQL, PIVOT_READINGS_SQL
+from pulsegrid.operators.reports import HOURLY_STATISTICS_SQL, SENSOR_OUTAGES_SQL, TEMPERATURE_INCIDENTS_SQL
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows, rows_of
 
 CASES = [
@@ -34,6 +35,9 @@ CASES = [
     (catalog.backfill_daily_avg_temperature, catalog.BACKFILL_AVG_TEMPERATURE_SQL, ["sensor_points"]),
     (catalog.daily_temperature_alerts, catalog.DAILY_TEMPERATURE_ALERTS_SQL, ["sensor_points"]),
     (catalog.union_csv_parts_by_name, catalog.UNION_CSV_PARTS_BY_NAME_SQL, ["csv_part_lines"]),
+    (catalog.downsample_point_store, HOURLY_STATISTICS_SQL, ["sensor_points"]),
+    (catalog.temperature_incidents, TEMPERATURE_INCIDENTS_SQL, ["sensor_points"]),
+    (catalog.sensor_outages, SENSOR_OUTAGES_SQL, ["sensor_points"]),
 ]
 
 
@@ -42,3 +46,14 @@ CASES = [
 def test_matches_sql(spark, scale, query, sql, tables):
     base = data_dir(scale)
     assert_same_rows(rows_of(query(spark, base)), duckdb_rows(sql, base, tables))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reconciled_alerts_add_up(spark, scale):
+    base = data_dir(scale)
+    rows = catalog.reconcile_alert_deliveries(spark, base).collect()
+    tags = {r.delivery_tag for r in spark.read.parquet(f"{base}/alert_messages.parquet").collect() if not r.redelivered}
+    assert sum(r.expected for r in rows) == catalog.encode_alert_bodies(spark, base).count()
+    assert sum(r.delivered for r in rows) == len(tags)
+    assert all(r.lost == max(0, r.expected - r.delivered) for r in rows)
+    assert len({(r.sensor_id, r.message) for r in rows}) == len(rows)
