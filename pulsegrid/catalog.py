@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pulsegrid.config import DEFAULT_LOOKBACK_HOURS
+from pulsegrid.config import DEFAULT_LOOKBACK_HOURS, MEASURES
 from pulsegrid.operators import aggregates, alerts, csvlines, encode, messages, points, readings, reports
 from pulsegrid.plans import alerts as alert_plans
 from pulsegrid.plans import compaction, daily, quality, topic_daily
@@ -332,6 +332,11 @@ def rebuild_daily_max_speed(spark: SparkSession, base_dir: str, as_of: str | Non
     return _rebuild(spark, base_dir, as_of).max_speed
 
 
+def show_daily_tables(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+    """Rebuild the daily tables and print the first 20 rows of each; return the printed rows."""
+    return daily.show_tables(_rebuild(spark, base_dir, as_of))
+
+
 def _backfill(spark: SparkSession, base_dir: str) -> daily.PublishedTables:
     return daily.backfill_daily_tables(spark, table_path(base_dir, "sensor_points"), run_dir(spark, "backfill"))
 
@@ -419,6 +424,13 @@ def quarantine_bad_messages(spark: SparkSession, base_dir: str, strict: bool = F
     return quality.quarantine_messages(spark, _messages(spark, base_dir), path, strict)
 
 
+def recover_rejected_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add rejected readings with a device time in another ISO form to the store; return them."""
+    out = run_dir(spark, "recovery")
+    return quality.recover_rejected_readings(
+        spark, _messages(spark, base_dir), os.path.join(out, "store"), os.path.join(out, "quarantine"))
+
+
 def reject_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected messages per reason."""
     return messages.reject_reason_counts(_rejects(spark, base_dir))
@@ -475,14 +487,26 @@ def _live(spark: SparkSession, base_dir: str, name: str, start: Callable[..., St
     return table
 
 
-def ingest_topic_to_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the topic into the point store (by ``_date``) and quarantine; return the stored records."""
+_STORED = ["_measurement", "Sensor_ID", "_time", "_field", "_value", "_partition", "_offset", "_date"]
+
+
+def _ingest(spark: SparkSession, base_dir: str) -> str:
+    """Stream the whole topic into a new point store and quarantine; return the store's folder."""
     use_utc(spark)
     out = run_dir(spark, "ingest")
     store, quarantine = os.path.join(out, "store"), os.path.join(out, "quarantine")
     _run(stream_jobs.start_ingest(_topic_stream(spark, base_dir), store, quarantine, os.path.join(out, "checkpoints"), _ONCE))
-    cols = ["_measurement", "Sensor_ID", "_time", "_field", "_value", "_partition", "_offset", "_date"]
-    return spark.read.schema(schemas.INGESTED_RECORD).parquet(store).select(*cols)
+    return store
+
+
+def ingest_topic_to_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the topic into the point store (by ``_date``) and quarantine; return the stored records."""
+    return spark.read.schema(schemas.INGESTED_RECORD).parquet(_ingest(spark, base_dir)).select(*_STORED)
+
+
+def live_point_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the topic into the point store; return its current values, later writes replacing earlier ones."""
+    return compaction.read_live_points(spark, _ingest(spark, base_dir)).select(*_STORED)
 
 
 def stream_temperature_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -508,6 +532,13 @@ def stream_max_speed_by_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema("Sensor_ID INT, Max_Speed FLOAT").parquet(table)
 
 
+def stream_latest_sensor_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live last known position and measures of every sensor on the topic stream."""
+    table = _live(spark, base_dir, "live-sensor-state", stream_jobs.start_sensor_state_table)
+    measures = ", ".join(f"{m} FLOAT" for m in MEASURES)
+    return spark.read.schema(f"Sensor_ID INT, last_seen TIMESTAMP, {measures}").parquet(table)
+
+
 def stream_avg_temperature_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live average temperature per coordinate pair over the topic stream."""
     log = _live(spark, base_dir, "live-avg-temperature", stream_jobs.start_avg_temperature_log)

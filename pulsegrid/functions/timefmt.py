@@ -17,6 +17,11 @@ from pulsegrid.config import EVENT_TIME_FORMAT
 _EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
+# ISO 8601 in its extended form: "T" or a space, an optional fraction and an optional zone. \z allows no line end.
+_ISO_TIME_SHAPE = (r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
+                   r"(Z|[+-][0-9]{2}:[0-9]{2})?\z")
+
+
 def parse_event_time(text: Column) -> Column:
     """Device time text to TIMESTAMP, accepting only the producer's exact layout.
 
@@ -26,6 +31,14 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(_EVENT_TIME_SHAPE), F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)))
 
 
+def parse_iso_time(text: Column) -> Column:
+    """ISO 8601 text to TIMESTAMP, without a zone as UTC; digits beyond microseconds are cut.
+
+    Offsets go up to 18 hours. Other forms, surrounding space and impossible times give null.
+    """
+    return F.when(text.rlike(_ISO_TIME_SHAPE), text.try_cast("timestamp"))
+
+
 def format_event_time(ts: Column) -> Column:
     """A time as published second text; fractions are cut, never rounded."""
     return F.date_format(ts, EVENT_TIME_FORMAT)

@@ -7,13 +7,15 @@ JSON parse per message.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.config import DEFAULT_MEASUREMENT, MEASURES, READING_KEYS
 from pulsegrid.functions import jsonwire as J
 from pulsegrid.functions.numbers import is_number, nan_to_null
-from pulsegrid.functions.timefmt import format_event_time, parse_event_time, second_of
+from pulsegrid.functions.timefmt import format_event_time, parse_event_time, parse_iso_time, second_of
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -63,7 +65,7 @@ def parse_event_times(messages: DataFrame) -> DataFrame:
     return unique.select("partition", "offset", "Timestamp", parse_event_time(F.col("Timestamp")).alias("event_time"))
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, parse_time: Callable[[Column], Column] = parse_event_time) -> DataFrame:
     """Validate every message and type its fields.
 
     Output: ``topic``, ``partition``, ``offset``, ``broker_time`` (the
@@ -71,6 +73,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     reading, else the first failing check of not_json, missing_key,
     bad_sensor_id, bad_timestamp, bad_measure), ``Sensor_ID`` as INT,
     ``event_time`` and the five measures as DOUBLE with NaN kept.
+    ``parse_time`` reads the device time; null means ``bad_timestamp``.
 
     The body is parsed once and each key's JSON type is taken once; the
     result passes through a one-row ``inline`` so that later filters on
@@ -90,7 +93,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     t = {k: F.col(f"_t_{k}") for k in READING_KEYS}
     all_present = _all([v[k].isNotNull() for k in READING_KEYS])
     sensor_id = J.int_id_of_type(v["Sensor_ID"], t["Sensor_ID"])
-    event_time = parse_event_time(J.string_of_type(v["Timestamp"], t["Timestamp"]))
+    event_time = parse_time(J.string_of_type(v["Timestamp"], t["Timestamp"]))
     measures_ok = _all([J.type_is_null(t[m]) | J.type_is_number(t[m]) for m in MEASURES])
     reason = (
         F.when(~F.col("_obj"), F.lit("not_json"))
@@ -143,6 +146,16 @@ def rejected_messages(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "value_text", "reason")
 
 
+def recovered_readings(classified: DataFrame) -> DataFrame:
+    """Rejected messages whose only fault is a device time in another ISO form, as valid readings.
+
+    Only messages rejected for their time are parsed again.
+    """
+    other_form = classified.where(F.col("reason") == "bad_timestamp").select(
+        "topic", "partition", "offset", F.col("broker_time").alias("timestamp"), F.encode("value_text", "UTF-8").alias("value"))
+    return valid_readings(classify_messages(other_form, parse_iso_time))
+
+
 def fail_on_reject(classified: DataFrame) -> DataFrame:
     """Strict mode: the job fails on the first rejected message it meets."""
     fail = F.raise_error(
@@ -222,6 +235,17 @@ def latest_readings(valid: DataFrame) -> DataFrame:
     )
 
 
+def latest_sensor_state(valid: DataFrame) -> DataFrame:
+    """Each sensor's last known position and measures, and when it was last seen.
+
+    A measure comes from the message with the latest device time that has it, then the latest
+    broker time, partition and offset, so one row can mix messages. Copies change nothing.
+    """
+    order = ["event_time", "broker_time", "partition", "offset"]
+    latest = lambda m: F.max(F.when(is_number(F.col(m)), F.struct(*order, m)))[m].cast("float").alias(m)
+    return valid.groupBy("Sensor_ID").agg(F.max("event_time").alias("last_seen"), *[latest(m) for m in MEASURES])
+
+
 def _any(conds: list[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:

@@ -161,6 +161,17 @@ def merge_point_store(records: DataFrame) -> DataFrame:
     return merged.select(*keys, "_value", "_seq", "_date")
 
 
+def latest_writes(records: DataFrame) -> DataFrame:
+    """Ingested records with one value per series, field and time: that of the latest delivery.
+
+    Columns are those of the records. Copies of a record collapse.
+    """
+    keys = ["_measurement", "Sensor_ID", "_time", "_field"]
+    order = delivery_order(F.col("_seq"), F.col("_partition"), F.col("_offset"))
+    winner = [F.max_by(c, order).alias(c) for c in ("_value", "_partition", "_offset", "_date", "_seq")]
+    return records.groupBy(*keys).agg(*winner)
+
+
 def cast_sensor_ids(records: DataFrame, strict: bool = False) -> DataFrame:
     """Each distinct tag with its INT sensor id.
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulsegrid.operators.points import merge_point_store
-from pulsegrid.schemas import POINT_RECORD
+from pulsegrid.operators.points import latest_writes, merge_point_store
+from pulsegrid.schemas import INGESTED_RECORD, POINT_RECORD
 from pulsegrid.sinks.files import overwrite_partitions
 from pulsegrid.sources.point_store import read_points
 
@@ -20,3 +21,20 @@ def compact_point_store(spark: SparkSession, store_path: str, out_path: str) ->
     merged = merge_point_store(read_points(spark, store_path))
     overwrite_partitions(merged, out_path, ["_date"], cluster_by=["_time"])
     return spark.read.schema(POINT_RECORD).parquet(out_path).select(*POINT_RECORD.fieldNames())
+
+
+def read_live_points(spark: SparkSession, store_path: str) -> DataFrame:
+    """The store that ingest keeps, later writes having replaced earlier ones of the same series, field and time.
+
+    Ingest only ever adds files, so an interrupted write loses nothing that is stored.
+    """
+    return latest_writes(spark.read.schema(INGESTED_RECORD).parquet(store_path))
+
+
+def compact_live_points(spark: SparkSession, store_path: str, new_path: str) -> None:
+    """Write the store that ingest keeps to a new folder without its replaced values.
+
+    The old folder stays. Stop ingest before, and restart it on the new folder with its checkpoint.
+    """
+    latest = read_live_points(spark, store_path).withColumn("_batch", F.lit(-1).cast("long"))
+    overwrite_partitions(latest, new_path, ["_date", "_batch"], cluster_by=["_time"])

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def show_table(df: DataFrame, n: int = 20) -> DataFrame:
-    """Print the first ``n`` rows without truncating values; return those rows as a DataFrame.
+    """Print the first ``n`` rows without truncating values; return exactly those rows as a DataFrame.
 
     Only ``n`` rows reach the driver.
     """
-    head = df.limit(n)
+    head = df.sparkSession.createDataFrame(df.limit(n).collect(), df.schema)
     head.show(n, truncate=False)
     return head
 

@@ -28,6 +28,7 @@ from pulsegrid.operators.alerts import decode_alert_bodies
 from pulsegrid.operators.messages import (
     classify_messages,
     keep_reject_text,
+    latest_sensor_state,
     point_records,
     reject_reason_counts,
     rejected_messages,
@@ -336,3 +337,11 @@ def start_max_speed_table(
     """Keep the highest speed per sensor; the table, one row per sensor, is rewritten each trigger."""
     valid = valid_readings(classify_messages(spread(messages, spread_to)))
     return _result_table(max_speed_by_sensor(_narrowed(valid)), table_path, checkpoint_dir, trigger, "live_max_speed")
+
+
+def start_sensor_state_table(
+    messages: DataFrame, table_path: str, checkpoint_dir: str, trigger: Trigger, spread_to: int | None = None
+) -> StreamingQuery:
+    """Keep each sensor's last known state; the table, one row per sensor, is rewritten each trigger."""
+    valid = valid_readings(classify_messages(spread(messages, spread_to)))
+    return _result_table(latest_sensor_state(valid), table_path, checkpoint_dir, trigger, "live_sensor_state")
