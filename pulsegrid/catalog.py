@@ -451,6 +451,7 @@ def topic_to_daily_tables(spark: SparkSession, base_dir: str, as_of: str | None
         os.path.join(out, "quarantine"),
         os.path.join(out, "published"),
         _as_of(spark, as_of),
+        batch=0,
     )
     return tables.readings
 

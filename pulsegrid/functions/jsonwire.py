@@ -111,13 +111,21 @@ def as_number(value: Column) -> Column:
     return number_of_type(value, json_type(value))
 
 
-def as_text(value: Column) -> Column:
-    """A string's content or a number's JSON text; null for other types."""
+def as_text(value: Column, key: str, body: Column) -> Column:
+    """A string's content or a number's JSON text; null for other types.
+
+    Parsing keeps the text of integers only. That of others, such as ``40.0`` or ``1e2``, is
+    looked up under ``key`` in ``body``; its value tells it from numbers under equal keys further inside.
+    """
     t = json_type(value)
     # Non-finite numbers (a bare NaN or Infinity token) print quoted; keep their bare text.
     number_text = F.regexp_replace(F.to_json(value), r'^"(.*)"$', "$1")
-    return F.when(t == F.lit("STRING"), F.try_variant_get(value, "$", "string")).when(
-        type_is_number(t), number_text
+    named = F.regexp_extract_all(body, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    equal = F.filter(named, lambda text: text.try_cast("double") == F.try_variant_get(value, "$", "double"))
+    return (
+        F.when(t == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
+        .when(type_is_integer(t) & (number_text != "0"), number_text)  # -0 is an integer too
+        .when(type_is_number(t), F.coalesce(F.get(equal, F.lit(0)), number_text))
     )
 
 

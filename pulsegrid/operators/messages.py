@@ -43,8 +43,8 @@ def decode_readings(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         obj.alias("is_object"),
-        F.when(obj, J.as_text(F.col("_j.Sensor_ID"))).alias("Sensor_ID"),
-        F.when(obj, J.as_text(F.col("_j.Timestamp"))).alias("Timestamp"),
+        F.when(obj, J.as_text(F.col("_j.Sensor_ID"), "Sensor_ID", F.col("value_text"))).alias("Sensor_ID"),
+        F.when(obj, J.as_text(F.col("_j.Timestamp"), "Timestamp", F.col("value_text"))).alias("Timestamp"),
         *[F.when(obj, J.as_number(F.col(f"_j.{m}"))).alias(m) for m in MEASURES],
     )
 

@@ -29,7 +29,7 @@ from pulsegrid.operators.points import delivery_order, filter_time_range
 from pulsegrid.plans.daily import PublishedTables, publish_tables
 from pulsegrid.schemas import INGESTED_RECORD
 from pulsegrid.session import use_utc
-from pulsegrid.sinks.files import append_partitioned
+from pulsegrid.sinks.files import overwrite_partitions
 
 DELIVERY_ORDER = "_broker_time"
 
@@ -38,11 +38,14 @@ def store_messages(
     messages: DataFrame,
     store_path: str,
     quarantine_path: str,
+    batch: int,
     measurement: str = DEFAULT_MEASUREMENT,
 ) -> None:
-    """Append valid readings to the store (by ``_date``) and rejects to quarantine.
+    """Add valid readings to the store (by ``_date``) and rejects to quarantine.
 
     Copies of one message (same topic, partition and offset) are written once.
+    ``batch`` numbers the run, as a stream numbers its own: running it again replaces
+    what it wrote before, and a new number adds to the store.
     The decoded messages are kept (memory, then local disk) between the two
     writes so each body is parsed once; a lost block is decoded again from
     its source split.
@@ -54,9 +57,10 @@ def store_messages(
             measurement,
             extra=(DELIVERY_ORDER,),
         ).dropDuplicates(["_partition", "_offset", "_field"])
-        append_partitioned(records, store_path, ["_date"])
+        tag = F.lit(batch).cast("long").alias("_batch")
+        overwrite_partitions(records.select("*", tag), store_path, ["_date", "_batch"])
         rejects = rejected_messages(classified).dropDuplicates(["partition", "offset"])
-        rejects.write.mode("append").parquet(quarantine_path)
+        overwrite_partitions(rejects.select("*", tag), quarantine_path, ["_batch"])
     finally:
         classified.unpersist()
 
@@ -88,12 +92,13 @@ def topic_to_daily_tables(
     quarantine_path: str,
     publish_dir: str,
     as_of: dt.datetime | str,
+    batch: int,
     lookback_hours: float = DEFAULT_LOOKBACK_HOURS,
     measurement: str = DEFAULT_MEASUREMENT,
 ) -> PublishedTables:
-    """Ingest ``messages`` into the store and quarantine, then publish the window before ``as_of``."""
+    """Ingest ``messages`` into the store and quarantine as run ``batch``, then publish the window before ``as_of``."""
     use_utc(spark)
-    store_messages(messages, store_path, quarantine_path, measurement)
+    store_messages(messages, store_path, quarantine_path, batch, measurement)
     schema = StructType([*INGESTED_RECORD.fields, StructField(DELIVERY_ORDER, TimestampType())])
     stored = spark.read.schema(schema).parquet(store_path)
     window = filter_time_range(stored.where(F.col("_measurement") == F.lit(measurement)), as_of, lookback_hours)

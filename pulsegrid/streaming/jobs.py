@@ -34,6 +34,7 @@ from pulsegrid.operators.messages import (
     rejected_messages,
     valid_readings,
 )
+from pulsegrid.sinks.files import overwrite_partitions
 
 Trigger = dict
 
@@ -135,8 +136,8 @@ def start_ingest(
         try:
             tag = F.lit(batch_id).cast("long").alias("_batch")
             records = point_records(valid_readings(classified), measurement).select("*", tag)
-            _replace_batch(records, store_path, ["_date", "_batch"])
-            _replace_batch(rejected_messages(classified).select("*", tag), quarantine_path, ["_batch"])
+            overwrite_partitions(records, store_path, ["_date", "_batch"])
+            overwrite_partitions(rejected_messages(classified).select("*", tag), quarantine_path, ["_batch"])
         finally:
             classified.unpersist()
 
@@ -151,15 +152,6 @@ def start_ingest(
     return [query]
 
 
-def _replace_batch(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
 def start_temperature_alerts(
     messages: DataFrame,
     outbox_path: str,
@@ -245,7 +237,7 @@ def _start_log(
     """Append what ``reduce`` makes of each micro-batch to the log, under its ``batch_id``."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        _replace_batch(reduce(batch).withColumn("batch_id", F.lit(batch_id).cast("long")), log_path, ["batch_id"])
+        overwrite_partitions(reduce(batch).withColumn("batch_id", F.lit(batch_id).cast("long")), log_path, ["batch_id"])
 
     return (
         rows.writeStream.outputMode("append")
@@ -275,7 +267,7 @@ def compact_wide_log(spark: SparkSession, log_path: str, new_path: str) -> None:
     The old log stays. Stop the stream before, and restart it on the new folder with its checkpoint.
     """
     merged = _merge_latest(spark.read.schema(_LATEST_LOG).parquet(log_path))
-    _replace_batch(merged.withColumn("batch_id", F.lit(-1).cast("long")), new_path, ["batch_id"])
+    overwrite_partitions(merged.withColumn("batch_id", F.lit(-1).cast("long")), new_path, ["batch_id"])
 
 
 def _location_partials(valid: DataFrame) -> DataFrame:

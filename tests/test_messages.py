@@ -280,3 +280,13 @@ def test_decoded_text_of_numbers(spark):
               GOOD.replace('"Sensor_ID": 4', '"Sensor_ID": "007"')]
     got = [r.Sensor_ID for r in messages.decode_readings(_messages(spark, bodies)).orderBy("offset").collect()]
     assert got == ["NaN", "12.5", "007"]
+
+
+def test_decoded_numbers_keep_their_text(spark):
+    # Made-up ids; the second key of the same name further inside must not be taken for the first.
+    numbers = ["40.0", "1e2", "40", "1E+2", "0.10", "-0", "-0.0", "NaN", "12345678901234567890123", "1.5e-7"]
+    bodies = [f'{{"more": {{"Sensor_ID": 7.0}}, "Sensor_ID" : {n}, "Timestamp": 1.50}}' for n in numbers]
+    rows = [(None, b.encode(), "t", 0, i, dt.datetime(2026, 5, 7), 0) for i, b in enumerate(bodies)]
+    decoded = messages.decode_readings(spark.createDataFrame(rows, TOPIC_MESSAGE)).orderBy("offset").collect()
+    assert [r.Sensor_ID for r in decoded] == numbers
+    assert {r.Timestamp for r in decoded} == {"1.50"}
