@@ -6,6 +6,9 @@ information measures that: PMI(entity; word) = log2(p(entity, word) /
 (p(entity) p(word))), of which the entity's whole information content,
 log2(1 / p(entity)), is the most a word can give. Words that give a large part
 of it are removed, words that give less are generalised.
+
+Most values are too rare to be judged alone. So all addresses of a mail domain,
+and all values of a kind, count as entities too.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
 @dataclass(frozen=True)
 class DisclosureRule:
-    """When a word near an entity counts as disclosing it.
+    """When a word near an entity (a value, a mail domain or a kind) counts as disclosing it.
 
     ``reach`` words on either side of an entity are its context. A word is judged
     once it stands in ``min_contexts`` different contexts of the entity, so that
@@ -75,39 +78,49 @@ def _entity(span: Column) -> Column:
     return F.concat_ws(":", span["kind"], F.lower(F.regexp_replace(span["value"], r"[\x20()]|(?<=[0-9])-", "")))
 
 
+def _entities(span: Column) -> Column:
+    """The entities that a span belongs to: its value, its mail domain and its kind."""
+    domain = F.concat(F.lit("email:@"), F.lower(F.substring_index(span["value"], "@", -1)))
+    return F.array_compact(F.array(_entity(span), F.when(span["kind"] == "email", domain), span["kind"]))
+
+
 def disclosing_words(docs: DataFrame, found: DataFrame, rule: DisclosureRule) -> DataFrame:
     """Words that disclose an entity: rows of ``entity``, ``word`` and ``share`` of its information content.
 
-    ``docs`` has a ``text``, ``found`` one row per document with ``id`` and ``spans``.
+    ``docs`` has a ``text``, ``found`` one row per document with ``number``, its own, and ``spans``.
     Frequencies count documents. All counts are sums that Spark combines before it shuffles.
     """
     total = found.agg(F.count(F.lit(1)).cast("double").alias("total"))
-    mentions = found.select(F.explode("spans").alias("s")).select(
-        _entity(F.col("s")).alias("entity"),
+    mentions = found.select("number", F.explode("spans").alias("s")).select(
+        "number", _entities(F.col("s")).alias("entities"),
         F.split(F.lower("s.before"), _BETWEEN_WORDS).alias("before"),
         F.split(F.lower("s.after"), _BETWEEN_WORDS).alias("after"),
     )
     long_enough = lambda w: (F.length(w) >= rule.min_letters) & ~w.rlike("^[0-9]+$")
     near = lambda words: F.filter(words, lambda w: w != "")
     last = lambda words: F.reverse(F.slice(F.reverse(near(words)), 1, rule.reach))
-    contexts = mentions.select("entity", F.concat(last(F.col("before")), F.slice(near(F.col("after")), 1, rule.reach)).alias("context"))
+    contexts = mentions.select("number", "entities", F.concat(last(F.col("before")), F.slice(near(F.col("after")), 1, rule.reach)).alias("context"))
     pairs = (
-        contexts.select("entity", F.xxhash64("context").alias("context"),
+        contexts.select("number", "entities", F.xxhash64("context").alias("context"),
                         F.explode(F.filter(F.array_distinct("context"), long_enough)).alias("word"))
-        .groupBy("entity", "word", "context").agg(F.count(F.lit(1)).alias("n"))
+        .select("number", F.explode("entities").alias("entity"), "word", "context")
+        .groupBy("number", "entity", "word").agg(F.collect_set("context").alias("contexts"))
+        # A document counts once, however often it names the entity.
+        .select("entity", "word", F.posexplode("contexts").alias("nth", "context"))
+        .groupBy("entity", "word", "context").agg(F.sum((F.col("nth") == 0).cast("int")).alias("n"))
         .groupBy("entity", "word").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("contexts"))
         .where(F.col("contexts") >= rule.min_contexts)
     )
     entities = (
-        found.select(F.explode(F.array_distinct(F.transform("spans", _entity))).alias("entity"))
+        found.select(F.explode(F.array_distinct(F.flatten(F.transform("spans", _entities)))).alias("entity"))
         .groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     )
     words = (
         docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), _BETWEEN_WORDS))).alias("word"))
         .groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
     )
-    # An entity or word that a document repeats can make n_both larger than n_word; such a word gives all.
-    pmi = F.log2(F.col("total") * F.least("n_both", "n_word", "n_entity") / (F.col("n_entity") * F.col("n_word")))
+    # A context can end inside a long word; its part must not count more often than it stands alone.
+    pmi = F.log2(F.col("total") * F.least("n_both", "n_word") / (F.col("n_entity") * F.col("n_word")))
     return (
         pairs.join(entities, "entity").join(words, "word").crossJoin(F.broadcast(total))
         .where(F.col("n_entity") < F.col("total"))
@@ -132,14 +145,15 @@ def sanitise(
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     found = find_spans(texts, "text", PERSONAL_KINDS).select("id", "text", _personal_spans().alias("spans"))
     # Only texts with personal data are needed again.
-    found = found.select("id", "spans", F.when(F.size("spans") > 0, F.col("text")).alias("text")).checkpoint()
+    found = found.select("id", F.monotonically_increasing_id().alias("number"), "spans",
+                         F.when(F.size("spans") > 0, F.col("text")).alias("text")).checkpoint()
 
     disclosing = disclosing_words(texts, found, rule).groupBy("entity").agg(
         F.collect_list(F.when(F.col("share") >= rule.remove_at, F.col("word"))).alias("removed"),
         F.collect_list(F.when(F.col("share") < rule.remove_at, F.col("word"))).alias("generalised"),
     )
     listed = (
-        found.select("id", F.explode(F.array_distinct(F.transform("spans", _entity))).alias("entity"))
+        found.select("id", F.explode(F.array_distinct(F.flatten(F.transform("spans", _entities)))).alias("entity"))
         .distinct().join(disclosing, "entity").groupBy("id")
         .agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"),
              F.array_distinct(F.flatten(F.collect_list("generalised"))).alias("generalised"))

@@ -93,3 +93,16 @@ def test_words_that_disclose_an_entity_go(spark):
     assert rows[0].sanitised == "yesterday  wrote from [EMAIL] about apples and more text"
     assert [w.kind for w in rows[0].words] == ["removed"]
     assert rows[10].sanitised is None and rows[10].words == []
+
+
+def test_words_near_rare_addresses_go(spark):
+    """Made-up people, each with an address of their own; only the domain, or the kind, is common enough to be judged."""
+    texts = [f"{a} Zorblat wrote from {a}@corp.example about {b} and more text" for a, b in
+             (("ann", "apples"), ("bob", "pears"), ("cyd", "plums"), ("dee", "figs"))]
+    texts += [f"{a} Quumble calls +1555010{i}999 on {b} and more text" for i, (a, b) in
+              enumerate((("eve", "monday"), ("fay", "tuesday"), ("gus", "friday")))]
+    texts += [f"nothing wrote about calls here number {i} and more text from others" for i in range(40)]
+    texts += [" ".join(f"more text from p{i}@list.example" for i in range(50))]  # one document is one piece of evidence
+    rows = sanitise(odd_docs(spark, texts), rule=DisclosureRule(reach=4)).orderBy("doc_id").collect()
+    assert rows[0].sanitised == "ann  wrote from [EMAIL] about apples and more text"
+    assert [[w.value for w in r.words] for r in rows] == [["Zorblat"]] * 4 + [["Quumble"]] * 3 + [[]] * 41
