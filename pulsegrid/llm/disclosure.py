@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.spans import Kind, find_spans, in_order, replace_spans, written
-from pulsegrid.session import shared_dir
+from pulsegrid.session import run_dir
 
 # Quantifiers are possessive: what follows them can't begin with what they took,
 # so long runs without a match cost one pass. \G lets a match start where the last one ended.
@@ -135,34 +135,32 @@ def sanitise(
     """Find personal data and the words that disclose it: one row per input row.
 
     Columns: the id; ``patterns``, the spans of :data:`PERSONAL_KINDS`; ``words``, spans of
-    words in the document that disclose one of its own entities, of kind ``removed`` or
-    ``generalised``; ``sanitised``, the text with all of them replaced, null where nothing
-    was found. A null text counts as empty. Other columns are ignored, repeated rows stay;
-    rows with a null id get no ``words``.
+    words that disclose an entity, of kind ``removed`` or ``generalised``, also where the
+    document itself doesn't hold the entity or has it masked; ``sanitised``, the text with all
+    of them replaced, null where nothing was found. A null text counts as empty. Other columns
+    are ignored, repeated rows stay.
     """
     rule = rule or DisclosureRule()
-    shared_dir(docs.sparkSession)  # checkpoint() needs the cluster's shared folder
+    folder = run_dir(docs.sparkSession, "personal-data")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        """The table, written and read back: Spark then knows its size, and small ones are joined without a shuffle."""
+        table.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.schema(table.schema).parquet(f"{folder}/{name}")
+
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    found = find_spans(texts, "text", PERSONAL_KINDS).select("id", "text", _personal_spans().alias("spans"))
-    # Only texts with personal data are needed again.
-    found = found.select("id", F.monotonically_increasing_id().alias("number"), "spans",
-                         F.when(F.size("spans") > 0, F.col("text")).alias("text")).checkpoint()
-
-    disclosing = disclosing_words(texts, found, rule).groupBy("entity").agg(
-        F.collect_list(F.when(F.col("share") >= rule.remove_at, F.col("word"))).alias("removed"),
-        F.collect_list(F.when(F.col("share") < rule.remove_at, F.col("word"))).alias("generalised"),
-    )
-    listed = (
-        found.select("id", F.explode(F.array_distinct(F.flatten(F.transform("spans", _entities)))).alias("entity"))
-        .distinct().join(disclosing, "entity").groupBy("id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"),
-             F.array_distinct(F.flatten(F.collect_list("generalised"))).alias("generalised"))
-        .select("id", "removed", F.array_except("generalised", "removed").alias("generalised"))
-    )
+    found = stored(find_spans(texts, "text", PERSONAL_KINDS).select(
+        "id", F.monotonically_increasing_id().alias("number"), "text", _personal_spans().alias("spans")), "found")
+    disclosing = stored(disclosing_words(found, found, rule).groupBy("word").agg(F.max("share").alias("share")), "words")
+    listed = stored(
+        found.select("number", F.explode(F.array_distinct(F.split(F.lower("text"), _BETWEEN_WORDS))).alias("word"))
+        .join(disclosing, "word").groupBy("number").agg(
+            F.collect_list(F.when(F.col("share") >= rule.remove_at, F.col("word"))).alias("removed"),
+            F.collect_list(F.when(F.col("share") < rule.remove_at, F.col("word"))).alias("generalised")), "listed")
     pattern = lambda words: F.when(F.size(words) > 0, F.concat(
         F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])")))
     marked = (
-        found.join(listed, "id", "left")
+        found.join(listed, "number", "left")
         .withColumns({"by_removed": pattern("removed"), "by_generalised": pattern("generalised")})
         .drop("removed", "generalised")
     )
@@ -175,7 +173,7 @@ def sanitise(
         F.col("id").alias(id_column),
         F.col("spans").alias("patterns"),
         "words",
-        F.when(F.size("spans") > 0, replace_spans(F.col("text"), in_order(F.col("spans"), F.col("words")), _stand_in))
+        F.when(F.size("spans") + F.size("words") > 0, replace_spans(F.col("text"), in_order(F.col("spans"), F.col("words")), _stand_in))
         .alias("sanitised"),
     )
 

@@ -106,3 +106,16 @@ def test_words_near_rare_addresses_go(spark):
     rows = sanitise(odd_docs(spark, texts), rule=DisclosureRule(reach=4)).orderBy("doc_id").collect()
     assert rows[0].sanitised == "ann  wrote from [EMAIL] about apples and more text"
     assert [[w.value for w in r.words] for r in rows] == [["Zorblat"]] * 4 + [["Quumble"]] * 3 + [[]] * 41
+
+
+def test_disclosing_words_go_where_the_entity_is_absent(spark):
+    """Made-up people and addresses; ids are null or repeated."""
+    texts = [f"{a} Zorblat wrote from z@corp.example about {b} and more text" for a, b in
+             (("yesterday", "apples"), ("today", "pears"), ("later", "plums"), ("never", "figs"))]
+    texts += ["[EMAIL] is where zorblat wrote from"]
+    texts += [f"nothing wrote about here number {i} and more text from others" for i in range(40)]
+    for doc_id in (None, 7):
+        docs = odd_docs(spark, texts).withColumn("doc_id", F.lit(doc_id).cast("bigint"))
+        rows = [(r.sanitised, [w.value for w in r.words]) for r in sanitise(docs, rule=DisclosureRule(reach=4)).collect()]
+        assert ("[EMAIL] is where  wrote from", ["zorblat"]) in rows
+        assert sum(words == ["Zorblat"] for _, words in rows) == 4 and rows.count((None, [])) == 40
