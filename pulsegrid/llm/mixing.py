@@ -4,6 +4,10 @@ Iterative proportional fitting (raking) scales the token weights of every
 combination of the three until each margin has its target shares. It works on
 sums per combination, not on documents. The probability of a document follows
 from the weight and the tokens of its combination.
+
+A combination can't give more tokens than it has. One that is asked for more
+keeps all its documents, and the others are raked again to what is left of the
+targets. So a tiny one doesn't decide how much of the others stays.
 """
 
 from __future__ import annotations
@@ -13,6 +17,9 @@ from pyspark.sql import functions as F
 
 from pulsegrid.session import shared_dir
 
+_STEPS = 200  # sample sizes that are compared, as parts of all tokens
+_MAX_REFITS = 10
+
 MARGINS = ("source", "lang", "topic")
 OTHER_TOPIC = "other"
 
@@ -45,16 +52,19 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     """Fit ``weight`` of the cells to all targets: their sums by each margin become its shares.
 
     ``cells`` has the margins and ``n_tokens``; cells without tokens or with a value that has
-    no target get no weight. Stops once no margin's sum is off by more than ``tolerance`` of
-    its target, or after ``max_rounds``, as targets can contradict each other. Each round is
-    written to the checkpoint folder.
+    no target get no weight. A ``weight`` that cells already have is where fitting starts.
+    Stops once no margin's sum is off by more than ``tolerance`` of its target. As targets can
+    contradict each other, it also stops when a round hardly moves any weight, or after
+    ``max_rounds``. Each round is written to the checkpoint folder.
     """
-    fitted = cells.where("n_tokens > 0").withColumn("weight", F.col("n_tokens").cast("double"))
+    start = F.col("weight" if "weight" in cells.columns else "n_tokens").cast("double")
+    fitted = cells.where("n_tokens > 0").withColumn("weight", start)
     for margin, target in targets.items():
         fitted = fitted.join(target.withColumnRenamed("share", f"{margin}_share"), margin)
     fitted = fitted.checkpoint()
     for _ in range(max_rounds):
         error = F.lit(0.0)
+        fitted = fitted.withColumn("old", F.col("weight"))
         for margin in targets:
             sums = fitted.groupBy(margin).agg(F.sum("weight").alias("sum"))
             factor = F.col(f"{margin}_share") / F.col("sum")
@@ -62,13 +72,67 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
                 {"weight": F.col("weight") * factor, f"{margin}_off": F.abs(1 / factor - 1)}).drop("sum")
             error = F.greatest(error, F.col(f"{margin}_off"))
         fitted = fitted.withColumn("error", error).drop(*[f"{m}_off" for m in targets]).checkpoint()
-        worst = fitted.agg(F.max("error")).first()[0]
-        fitted = fitted.drop("error")
-        if worst is None or worst <= tolerance:
+        worst, moved = fitted.agg(F.max("error"), F.sum(F.abs(F.col("weight") - F.col("old")))).first()
+        fitted = fitted.drop("error", "old")
+        if worst is None or worst <= tolerance or moved <= tolerance / 100:
             break
     return fitted.drop(*[f"{m}_share" for m in targets])
 
 
+def _missing(weight: Column, total: Column | float) -> Column:
+    """How much of the sample is missing as combinations have fewer tokens than their weight asks for."""
+    return F.sum(F.greatest(weight - F.col("n_tokens") / total, F.lit(0.0)))
+
+
+def largest_total(fitted: DataFrame, max_missing: float) -> float:
+    """The most tokens that a sample with the fitted weights can have if at most ``max_missing`` of it is missing."""
+    n = fitted.agg(F.sum("n_tokens")).first()[0] or 0
+    totals = [n * step / _STEPS for step in range(1, _STEPS + 1)] if n else []
+    missing = fitted.agg(F.lit(0), *[_missing(F.col("weight"), t) for t in totals]).first()[1:]
+    return max((t for t, m in zip(totals, missing) if m <= max_missing), default=n / _STEPS)
+
+
+def fit_sample(
+    cells: DataFrame, targets: dict[str, DataFrame], total_tokens: float | None = None, max_missing: float = 0.01
+) -> DataFrame:
+    """Cells with the ``probability`` of their documents, for a sample of ``total_tokens`` with the target shares.
+
+    Without a total, it is the largest for which at most ``max_missing`` of the tokens that
+    the targets ask for are not there.
+    """
+    fitted = rake(cells, targets)
+    total = largest_total(fitted, max_missing) if total_tokens is None else float(total_tokens)
+    # From here on weights are tokens; full cells have all of theirs.
+    fitted = fitted.withColumns({"weight": F.col("weight") * total, "full": F.lit(False)})
+    over = F.col("weight") > F.col("n_tokens")
+    for _ in range(_MAX_REFITS):
+        excess, = fitted.where(~F.col("full")).agg(F.sum(F.when(over, F.col("weight") - F.col("n_tokens")))).first()
+        if not excess or excess <= 1e-3 * total:
+            break
+        fitted = fitted.withColumn("full", F.col("full") | over).withColumn(
+            "weight", F.when(F.col("full"), F.col("n_tokens").cast("double")).otherwise(F.col("weight"))).checkpoint()
+        free = fitted.where(~F.col("full"))
+        left = total - (fitted.where("full").agg(F.sum("n_tokens")).first()[0] or 0)
+        if left <= 0 or free.isEmpty():
+            break
+        fitted = fitted.where("full").unionByName(
+            rake(free.drop("full"), {m: _rest(fitted, m, targets[m], total) for m in targets})
+            .withColumns({"weight": F.col("weight") * left, "full": F.lit(False)})).checkpoint()
+    return fitted.select(*targets, F.least(F.col("weight") / F.col("n_tokens"), F.lit(1.0)).alias("probability"))
+
+
+def _rest(fitted: DataFrame, margin: str, target: DataFrame, total: float) -> DataFrame:
+    """Shares of a margin's values in what cells that aren't full still have to give."""
+    sums = fitted.groupBy(margin).agg(
+        F.sum(F.when(F.col("full"), F.col("weight")).otherwise(0.0)).alias("held"),
+        F.sum(F.when(~F.col("full"), F.col("weight"))).alias("free")).where("free > 0")
+    # Where targets contradict each other, full cells can hold more than the target; the others still keep their part.
+    rest = sums.join(target, margin).select(
+        margin, F.greatest(F.col("share") * total - F.col("held"), F.col("free")).alias("rest"))
+    return rest.crossJoin(F.broadcast(rest.agg(F.sum("rest").alias("all")))).select(
+        margin, (F.col("rest") / F.col("all")).alias("share"))
+
+
 def mix_documents(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -77,12 +141,14 @@ def mix_documents(
     power: float = 0.9,
     topic_terms: dict[str, list[str]] | None = None,
     seed: int = 0,
+    total_tokens: int | None = None,
 ) -> DataFrame:
     """Sample whole documents towards target token shares by ``source``, ``lang`` and topic.
 
     One row per sampled row: its id, ``source``, ``lang``, ``topic``, ``n_tokens`` (words) and
-    ``probability``. The combination that is shortest of tokens keeps all its documents, the
-    others as many as their weight asks for; that is the largest sample with these shares.
+    ``probability``. The sample has about ``total_tokens``, by default as many as the targets
+    allow (see :func:`fit_sample`). Combinations that are short of tokens keep all their
+    documents, the others as many as their weight asks for.
     ``targets`` has a table per margin, of its values and their ``share``; margins without one
     aim at smoothed present shares (see :func:`smoothed_shares`). Null margins count as an empty
     value. Texts without words weigh nothing and are left out. The same id, ``seed`` and
@@ -99,9 +165,7 @@ def mix_documents(
     ).checkpoint()  # texts are read once
     cells = rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens")).checkpoint()
     aims = {m: (targets or {}).get(m) or smoothed_shares(cells, m, power) for m in MARGINS}
-    fitted = rake(cells, aims).withColumn("rate", F.col("weight") / F.col("n_tokens"))
-    highest = fitted.agg(F.max("rate").alias("highest"))
-    rates = fitted.crossJoin(F.broadcast(highest)).select(*MARGINS, (F.col("rate") / F.col("highest")).alias("probability"))
+    rates = fit_sample(cells, aims, total_tokens)
     draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / F.lit(float(2**53))
     return rows.where("n_tokens > 0").join(rates, list(MARGINS)).where(draw < F.col("probability")).select(
         F.col("id").alias(id_column), *MARGINS, "n_tokens", "probability")

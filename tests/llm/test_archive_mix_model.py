@@ -69,6 +69,19 @@ def test_mixing_samples_by_probability(spark):
     assert mix_documents(no_docs(spark)).count() == 0
 
 
+def test_a_tiny_combination_leaves_the_others_whole(spark):
+    docs = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.lit("some words of a text").alias("text"),
+        F.when(F.col("id") % 3 > 0, "big").otherwise("small").alias("source"), F.lit("en").alias("lang"))
+    stray = spark.createDataFrame([(9001, "one stray text", "new", "xx"), (9002, "another", None, None)], "doc_id bigint, text string, source string, lang string")
+    before, after = mix_documents(docs).count(), mix_documents(docs.union(stray))
+    assert after.where("doc_id > 9000").count() == 2
+    assert after.count() >= 0.98 * before
+    some = mix_documents(docs.union(stray), total_tokens=5000)
+    assert abs(some.agg(F.sum("n_tokens")).first()[0] - 5000) < 500 and some.where("probability > 1").isEmpty()
+    assert mix_documents(docs.union(stray), total_tokens=10**6).count() == 3002
+
+
 def test_topics(spark):
     texts = ["The Software and the law", "lawful", "", "A court, a shop"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(topic_of(F.col("text"))).collect()
