@@ -56,10 +56,12 @@ def frequent_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
         found = {line_key(line, rule.min_chars) for line in text.encode().split(b"\n")} - {None}
         return [k[0] for k in found], [k[1] for k in found]
 
+    # A line that only rows without an id have is kept by none. Any value says so, and a null would turn other ids into floats.
+    nobody = F.lit("0").try_cast(dict(docs.dtypes)["id"])
     return (
         each_text(docs, "place array<bigint>, check array<bigint>", keys)
         .select("id", F.explode(F.arrays_zip("place", "check")).alias("k"))
-        .groupBy("k.place", "k.check").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
+        .groupBy("k.place", "k.check").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max("id"), nobody).alias("keeper"))
         .where(F.col("n") >= rule.min_documents)
     )
 
@@ -182,7 +184,8 @@ def drop_shared_lines(
     the line. Rows with a null id keep nothing that others share.
 
     The index of frequent lines goes to every task if it takes at most ``max_index_bytes``.
-    A larger one stays distributed, and line hashes are joined with it instead.
+    A larger one stays distributed, and line hashes are joined with it instead; for that, the
+    rows are numbered and written to the checkpoint folder. Both ways give the same result.
     """
     rule = rule or LineRule()
     shared_dir(docs.sparkSession)  # checkpoint() needs the cluster's shared folder
@@ -205,13 +208,16 @@ def drop_shared_lines(
         found = [(i, k) for i, line in enumerate(text.encode().split(b"\n")) if (k := line_key(line, rule.min_chars))]
         return [i for i, _ in found], [k[0] for _, k in found], [k[1] for _, k in found]
 
+    # Ids can be null or repeated. Numbers tell rows apart, and stay the same only once they are written out.
+    numbered = texts.select("row", F.monotonically_increasing_id().alias("number")).checkpoint()
+    texts = id_and_text(numbered, f"row.`{id_column}`", f"row.`{text_column}`", F.col("row"), F.col("number"))
     dropped = (
-        each_text(texts.select("id", "text"), "line array<bigint>, place array<bigint>, check array<bigint>", keys)
-        .select("id", F.inline(F.arrays_zip("line", "place", "check")))
+        each_text(texts, "line array<bigint>, place array<bigint>, check array<bigint>", keys, kept=("number", "id"))
+        .select("number", "id", F.inline(F.arrays_zip("line", "place", "check")))
         .join(frequent, ["place", "check"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
-        .groupBy("id").agg(F.collect_set("line").alias("dropped")).withColumnRenamed("id", "dropped_id")
+        .groupBy("number").agg(F.collect_set("line").alias("dropped"))
     )
-    marked = texts.join(dropped, F.col("id").eqNullSafe(F.col("dropped_id")), "left")
+    marked = texts.join(dropped, "number", "left")
     return each_batch(
         marked, columns, lambda texts, dropped: (_without(t.encode().split(b"\n"), set(d or ())) for t, d in zip(texts, dropped)),
         kept=("row",), inputs=("text", "dropped"))

@@ -33,6 +33,20 @@ def test_shared_lines(spark, max_index_bytes):
     assert drop_shared_lines(no_docs(spark), max_index_bytes=max_index_bytes).count() == 0
 
 
+@pytest.mark.parametrize("max_index_bytes", [1 << 20, 0], ids=["index", "join"])
+def test_shared_lines_of_null_and_repeated_ids(spark, max_index_bytes):
+    shared, nameless = "This line stands on very many pages of the site.", "This line stands only on pages without an id."
+    own = "A line that no other page has, whatever its id is: "
+    last = 2**60 + 1
+    texts = [(None, f"{own}{i}\n" * i + f"{shared}\n{nameless}") for i in range(5)]
+    texts += [(7, f"{shared}\n{own}a"), (7, f"{own}b\n{shared}"), (last, f"{own}c\n{shared}"), (last, f"{shared}\n{own}d")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3)
+    got = {r.row.text: (r.n_dropped, r.kept_text) for r in drop_shared_lines(docs, max_index_bytes=max_index_bytes).collect()}
+    for doc_id, text in texts:
+        left = [x for x in text.split("\n") if doc_id == last or x not in (shared, nameless)]
+        assert got[text] == (text.count("\n") + 1 - len(left), "\n".join(left))
+
+
 def words(rng, n):
     return ["".join(rng.choices("abcdefghij", k=4)) for _ in range(n)]
 
