@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from pulsegrid.llm.decontamination import find_passages
 from pulsegrid.llm.disclosure import personal_data_digests, sanitise
+from pulsegrid.llm.hard_negatives import mine_hard_negatives
 from pulsegrid.llm.line_index import drop_shared_lines
 from pulsegrid.llm.mixing import mix_documents
 from pulsegrid.llm.near_duplicates import link_similar
 from pulsegrid.llm.passage_model import PassageModel, fit_quality_model, score_quality
+from pulsegrid.llm.phrases import compare_after_edit
 from pulsegrid.llm.quality_rules import clean_lines
 from pulsegrid.llm.secrets import scan_secrets, secret_digests
 from pulsegrid.llm.token_counts import count_tokens, read_pieces
+from pulsegrid.llm.vectors import with_integers
 from pulsegrid.llm.warc import read_archive, write_archive
+from pulsegrid.llm.whitening import whiten
 from pulsegrid.session import run_dir
 from pulsegrid.sources.tables import read_table
 
@@ -86,3 +90,21 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select(
         "row.doc_id", is_held_out(F.col("row.doc_id")).alias("held_out"), "score",
         (F.col("score") >= QUALITY_LIMIT).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the 16 main components of all of them."""
+    rows = with_integers(read_table(spark, base_dir, "embeddings"), "embedding", 64, 1_000_000)
+    return whiten(rows, "vec_id")
+
+
+def hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every fiftieth embedding and its nearest ones of the same label, those of other labels that score a little less."""
+    rows = with_integers(read_table(spark, base_dir, "embeddings"), "embedding", 256)
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(rows.select(F.col("vec_id").alias("id"), label.alias("label"), "vector"))
+
+
+def edited_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they are."""
+    return compare_after_edit(read_table(spark, base_dir, "documents"))
