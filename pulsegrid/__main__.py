@@ -5,6 +5,7 @@ Examples::
     python -m pulsegrid rebuild --store /data/store --out /data/published --as-of 2026-05-08T00:00:00Z
     python -m pulsegrid backfill --store /data/store --out /data/daily
     python -m pulsegrid compact --store /data/store --out /data/store-compacted
+    python -m pulsegrid compact-live --store /data/store --compacted /data/store-live
     python -m pulsegrid check-alerts --readings /data/published/readings_wide --outbox /data/outbox
     python -m pulsegrid ingest --kafka broker:9092 --topic gps_stream --store /data/store \\
         --quarantine /data/quarantine --checkpoint /data/checkpoints/ingest
@@ -38,6 +39,10 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--store", required=True)
     c.add_argument("--out", required=True)
 
+    v = sub.add_parser("compact-live", help="compact the days that ingest has added to, while it runs")
+    v.add_argument("--store", required=True)
+    v.add_argument("--compacted", required=True, help="folder of the compacted days, the same each time")
+
     a = sub.add_parser("check-alerts", help="alert on published readings above a limit and report")
     a.add_argument("--readings", required=True, help="published readings CSV folder")
     a.add_argument("--outbox", required=True, help="alert outbox table")
@@ -82,6 +87,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
         compact_point_store(spark, args.store, args.out)
         print(f"compacted store written to {args.out}")
+    elif args.command == "compact-live":
+        from pulsegrid.plans.compaction import compact_live_points, replaced_folders
+
+        compact_live_points(spark, args.store, args.compacted)
+        print("folders that new readers no longer need:", *replaced_folders(spark, args.store, args.compacted), sep="\n")
     elif args.command == "check-alerts":
         from pulsegrid.plans.alerts import check_temperature_alerts
         from pulsegrid.schemas import WIDE_READING

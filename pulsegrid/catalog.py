@@ -255,7 +255,7 @@ def publish_readings_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the readings as a headed CSV folder and return it read back."""
     out = os.path.join(run_dir(spark, "csv-publish"), "readings_wide")
     write_csv_folder(_wide(spark, base_dir), out)
-    return read_csv_parts(spark, out, WIDE_READING)
+    return read_csv_parts(spark, out, WIDE_READING, line_breaks=True)
 
 
 def publish_readings_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -491,10 +491,9 @@ def _live(spark: SparkSession, base_dir: str, name: str, start: Callable[..., St
 _STORED = ["_measurement", "Sensor_ID", "_time", "_field", "_value", "_partition", "_offset", "_date"]
 
 
-def _ingest(spark: SparkSession, base_dir: str) -> str:
-    """Stream the whole topic into a new point store and quarantine; return the store's folder."""
+def _ingest(spark: SparkSession, base_dir: str, out: str) -> str:
+    """Stream the whole topic into a new point store and quarantine under ``out``; return the store's folder."""
     use_utc(spark)
-    out = run_dir(spark, "ingest")
     store, quarantine = os.path.join(out, "store"), os.path.join(out, "quarantine")
     _run(stream_jobs.start_ingest(_topic_stream(spark, base_dir), store, quarantine, os.path.join(out, "checkpoints"), _ONCE))
     return store
@@ -502,12 +501,15 @@ def _ingest(spark: SparkSession, base_dir: str) -> str:
 
 def ingest_topic_to_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the topic into the point store (by ``_date``) and quarantine; return the stored records."""
-    return spark.read.schema(schemas.INGESTED_RECORD).parquet(_ingest(spark, base_dir)).select(*_STORED)
+    return spark.read.schema(schemas.INGESTED_RECORD).parquet(_ingest(spark, base_dir, run_dir(spark, "ingest"))).select(*_STORED)
 
 
 def live_point_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the topic into the point store; return its current values, later writes replacing earlier ones."""
-    return compaction.read_live_points(spark, _ingest(spark, base_dir)).select(*_STORED)
+    """Stream the topic into the point store, compact it and return its current values, later writes replacing earlier ones."""
+    out = run_dir(spark, "live-store")
+    store, compacted = _ingest(spark, base_dir, out), os.path.join(out, "compacted")
+    compaction.compact_live_points(spark, store, compacted)
+    return compaction.read_live_points(spark, store, compacted).select(*_STORED)
 
 
 def stream_temperature_alerts(spark: SparkSession, base_dir: str) -> DataFrame:

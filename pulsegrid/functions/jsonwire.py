@@ -31,15 +31,20 @@ INT_MAX = 2**31 - 1
 
 
 def body_text(col: Column | str) -> Column:
-    """A binary body as UTF-8 text; a null body stays null."""
+    """A binary body as text, bytes that aren't UTF-8 included (see :func:`readable`); a null body stays null."""
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
 
 
+def readable(text: Column | str) -> Column:
+    """Text with a replacement character for every byte that isn't UTF-8."""
+    return F.make_valid_utf8(text)
+
+
 def with_object(df: DataFrame, text: str, keys: Sequence[str], name: str = "_j") -> DataFrame:
     """Parse column ``text`` as one JSON object; ``name`` holds ``keys`` (exact case) as VARIANTs.
 
     An absent key is a SQL null, a JSON ``null`` a VARIANT null. ``name`` is null unless
-    the text is one well-formed object and nothing else. The parser stops after the
+    the text is UTF-8, one well-formed object and nothing else. The parser stops after the
     first value, so the text is parsed as the one element of an array that a second
     member follows. Its value is a hash of the text: no text can close the array and
     supply that member itself.
@@ -49,7 +54,7 @@ def with_object(df: DataFrame, text: str, keys: Sequence[str], name: str = "_j")
     wrapped = F.concat(F.lit('{"o":['), F.col(text), F.lit('],"end":'), mark.cast("string"), F.lit("}"))
     parsed = F.from_json(wrapped, f"o ARRAY<STRUCT<{fields}>>, end BIGINT, `{CORRUPT_FIELD}` STRING", _JSON_OPTIONS)
     w = F.col("_wrapped")
-    whole = w[CORRUPT_FIELD].isNull() & (w["end"] == mark) & (F.size(w["o"]) == 1)
+    whole = F.is_valid_utf8(text) & w[CORRUPT_FIELD].isNull() & (w["end"] == mark) & (F.size(w["o"]) == 1)
     return df.withColumn("_wrapped", parsed).withColumn(name, F.when(whole, F.get(w["o"], 0))).drop("_wrapped")
 
 
@@ -115,20 +120,49 @@ def as_text(value: Column, key: str, body: Column) -> Column:
     """A string's content or a number's JSON text; null for other types.
 
     Parsing keeps the text of integers only. That of others, such as ``40.0`` or ``1e2``, is
-    looked up under ``key`` in ``body``; its value tells it from numbers under equal keys further inside.
+    read from the body.
     """
     t = json_type(value)
     # Non-finite numbers (a bare NaN or Infinity token) print quoted; keep their bare text.
     number_text = F.regexp_replace(F.to_json(value), r'^"(.*)"$', "$1")
-    named = F.regexp_extract_all(body, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    equal = F.filter(named, lambda text: text.try_cast("double") == F.try_variant_get(value, "$", "double"))
     return (
         F.when(t == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
         .when(type_is_integer(t) & (number_text != "0"), number_text)  # -0 is an integer too
-        .when(type_is_number(t), F.coalesce(F.get(equal, F.lit(0)), number_text))
+        .when(type_is_number(t), F.coalesce(member_text(body, key), number_text))
     )
 
 
+# The parts of a JSON text that matter for finding a member: escapes, quotes, brackets, colons and commas, and what is between.
+_JSON_PARTS = r'\\.|"|[{}\[\]:,]|[^\\"{}\[\]:,]+'
+
+
+def member_text(body: Column, key: str) -> Column:
+    """The text of the number, or other bare value, that a JSON object has under ``key``; null if it has none.
+
+    Members of objects further inside don't count, and the last of several equal keys does. The body
+    is read part by part, so use this only where the parsed value isn't enough.
+    """
+    start = F.struct(
+        F.lit(0).alias("depth"), F.lit(False).alias("quoted"), F.lit("").alias("name"), F.lit("").alias("text"),
+        F.lit(None).cast("string").alias("found"))
+
+    def read(s: Column, part: Column) -> Column:
+        bare = ~s["quoted"]
+        opens, closes = bare & part.isin("{", "["), bare & part.isin("}", "]")
+        top = s["depth"] == 1
+        named, ends = bare & top & (part == ":"), top & (closes | bare & (part == ","))
+        own = ends & (s["name"] == F.lit(f'"{key}"')) & (s["text"] != "")
+        return F.struct(
+            (s["depth"] + opens.cast("int") - closes.cast("int")).alias("depth"),
+            (s["quoted"] != (part == F.lit('"'))).alias("quoted"),
+            F.when(named, s["text"]).when(ends, F.lit("")).otherwise(s["name"]).alias("name"),
+            F.when(named | ends | opens | ~top, F.lit("")).when(s["quoted"], F.concat(s["text"], part))
+            .otherwise(F.concat(s["text"], F.trim(F.translate(part, "\t\r\n", "   ")))).alias("text"),
+            F.when(own, s["text"]).otherwise(s["found"]).alias("found"))
+
+    return F.aggregate(F.regexp_extract_all(body, F.lit(_JSON_PARTS), F.lit(0)), start, read, lambda s: s["found"])
+
+
 def as_int_id(value: Column) -> Column:
     """An id given as an integer number or a string of ASCII digits, within INT range.
 
@@ -148,6 +182,6 @@ def digit_string_to_int(text: Column) -> Column:
         (F.length(trimmed) == 10) & (trimmed <= F.lit(str(INT_MAX)))
     )
     return (
-        F.when(text.rlike(r"^[0-9]{1,9}$"), text.cast("int"))
-        .when(text.rlike(r"^[0-9]+$") & in_range, trimmed.cast("int"))
+        F.when(text.rlike(r"^[0-9]{1,9}\z"), text.cast("int"))
+        .when(text.rlike(r"^[0-9]+\z") & in_range, trimmed.cast("int"))
     )

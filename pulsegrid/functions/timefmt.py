@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from pulsegrid.config import EVENT_TIME_FORMAT
 
-# Exactly "yyyy-MM-dd HH:mm:ss" with ASCII digits; nothing before or after.
-_EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Exactly "yyyy-MM-dd HH:mm:ss" with ASCII digits; nothing before or after, not even a line end.
+_EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-# ISO 8601 in its extended form: "T" or a space, an optional fraction and an optional zone. \z allows no line end.
+# ISO 8601 in its extended form: "T" or a space, an optional fraction and an optional zone.
 _ISO_TIME_SHAPE = (r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
                    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z")
 

@@ -51,7 +51,7 @@ def decode_alert_bodies(deliveries: DataFrame, keep: tuple[str, ...] = ("deliver
     obj = F.col("_j").isNotNull()
     return parsed.select(
         *keep,
-        "body_text",
+        J.readable("body_text").alias("body_text"),
         F.when(obj, J.as_int_id(F.col("_j.sensor_id"))).alias("sensor_id"),
         F.when(obj, J.as_string(F.col("_j.message"))).alias("message"),
     )

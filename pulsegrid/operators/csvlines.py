@@ -25,6 +25,14 @@ class HeaderMismatch(ValueError):
     """Parts of one folder start with different headers."""
 
 
+class TooManyHeaders(ValueError):
+    """Parts of one folder start with more different headers than a folder of one table has."""
+
+
+# Different headers that one folder's parts may have.
+MAX_HEADERS = 1000
+
+
 def csv_lines(lines: DataFrame, folder: str | None = None) -> DataFrame:
     """The lines of ``.csv`` files, without a trailing carriage return, empty lines dropped."""
     df = lines if folder is None else lines.where(F.col("folder") == F.lit(folder))
@@ -82,12 +90,12 @@ def union_by_name(lines: DataFrame, schema: T.StructType, folder: str | None = N
     return cells.select("file_name", "line_no", *[typed_cell(f.name, f.dataType) for f in schema.fields])
 
 
-def folder_headers(lines: DataFrame, limit: int | None = None) -> list[str]:
-    """The distinct header lines of a folder's parts (a handful of short strings)."""
-    headers = file_headers(lines).select("header").distinct()
-    if limit is not None:
-        headers = headers.limit(limit)
-    return [r["header"] for r in headers.collect()]
+def folder_headers(lines: DataFrame, limit: int = MAX_HEADERS) -> list[str]:
+    """The distinct header lines of a folder's parts, a handful; raises :class:`TooManyHeaders` beyond ``limit``."""
+    headers = [r["header"] for r in file_headers(lines).select("header").distinct().limit(limit + 1).collect()]
+    if len(headers) > limit:
+        raise TooManyHeaders(f"more than {limit} different headers, such as {sorted(headers)[:2]}")
+    return headers
 
 
 def infer_types(cells: DataFrame, names: list[str]) -> dict[str, T.DataType]:
@@ -138,11 +146,11 @@ def read_single_header(lines: DataFrame, folder: str | None = None) -> DataFrame
     :class:`HeaderMismatch` when parts' headers differ.
     """
     parts = csv_lines(lines, folder)
-    headers = folder_headers(parts, limit=2)
+    headers = folder_headers(parts)
     if not headers:
         raise NoCsvFiles(f"no csv file in folder {folder!r}")
     if len(headers) > 1:
-        raise HeaderMismatch(f"parts of folder {folder!r} have different headers: {headers}")
+        raise HeaderMismatch(f"parts of folder {folder!r} have different headers: {headers[:2]}")
     names = _header_names(headers)
     cells = data_cells(parts)
     types = infer_types(cells, names)
@@ -154,7 +162,8 @@ def json_records(lines: DataFrame, folder: str | None = None) -> DataFrame:
 
     Integer columns give JSON integers, number columns JSON numbers, others
     strings; nulls are explicit. Raises :class:`NoCsvFiles` when the folder
-    has no ``.csv`` part.
+    has no ``.csv`` part and :class:`TooManyHeaders` when its parts have more than
+    :data:`MAX_HEADERS` different headers.
     """
     parts = csv_lines(lines, folder)
     headers = folder_headers(parts)

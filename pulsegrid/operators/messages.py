@@ -104,7 +104,7 @@ def classify_messages(messages: DataFrame, parse_time: Callable[[Column], Column
     )
     row = F.struct(
         *[F.col(c) for c in keep],
-        F.col("value_text"),
+        J.readable("value_text").alias("value_text"),
         reason.alias("reason"),
         sensor_id.alias("Sensor_ID"),
         event_time.alias("event_time"),

@@ -9,11 +9,13 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
     """Replace ``path`` with headed CSV parts, one per partition.
 
     Nulls are empty cells, FLOATs are written in their shortest form and NaN
-    as ``NaN``. No ``coalesce(1)``: parts are written in parallel.
+    as ``NaN``. No ``coalesce(1)``: parts are written in parallel, and none has
+    more than a million rows, as text with line breaks can't be split on reading.
     """
     (
         df.write.mode("overwrite")
         .option("header", "true")
+        .option("maxRecordsPerFile", 1_000_000)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")

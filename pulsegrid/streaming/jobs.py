@@ -12,7 +12,7 @@ and readers combine the parts. Nothing rewrites or deletes what is stored.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -77,9 +77,24 @@ def drop_repeats(stream: DataFrame, number: str, within: tuple[str, ...] = ()) -
         unseen, stream.schema, "first array<bigint>, last array<bigint>", "append", GroupStateTimeout.NoTimeout)
 
 
-def distinct_stream(messages: DataFrame) -> DataFrame:
-    """Each message of the topic once."""
-    return drop_repeats(messages, "offset", ("topic", "partition"))
+# Stands for null in whole numbers on their way through pandas, which has no whole numbers beside nulls.
+_NONE = -(2**63)
+
+
+def distinct_readings(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each message of the topic once, with the given columns of :func:`classify_messages`.
+
+    Spark decodes the messages first: Python, which tells copies apart, gets these columns
+    instead of the bodies, and the text of rejects only. A NaN comes back as null.
+    """
+    typed = keep_reject_text(classify_messages(messages)).select("topic", "partition", "offset", *columns)
+    times = [c for c, kind in typed.dtypes if kind == "timestamp"]
+    ids = [c for c in columns if c == "Sensor_ID"]
+    whole = {c: F.unix_micros(c) for c in times} | {c: F.col(c).cast("bigint") for c in ids}
+    once = drop_repeats(
+        typed.withColumns({c: F.coalesce(x, F.lit(_NONE)) for c, x in whole.items()}), "offset", ("topic", "partition"))
+    known = {c: F.nullif(F.col(c), F.lit(_NONE)) for c in whole}
+    return once.withColumns({c: F.timestamp_micros(known[c]) for c in times} | {c: known[c].cast("int") for c in ids})
 
 
 def _append(df: DataFrame, path: str, checkpoint: str, trigger: Trigger, name: str, partition_by: list[str] | None = None) -> StreamingQuery:
@@ -122,17 +137,17 @@ def start_ingest(
 ) -> list[StreamingQuery]:
     """Move readings from the topic into the point store, quarantining bad messages.
 
-    One streaming query reads, de-duplicates and decodes each message once.
+    One streaming query reads, decodes and de-duplicates the messages.
     Every micro-batch keeps its decoded rows while it writes long records to
     the store (partitioned by ``_date``) and rejects with their reason to
     quarantine, both under a ``_batch`` sub-partition replaced by dynamic
     overwrite: a batch re-run after a failure replaces its own output, so
     nothing is lost or written twice.
     """
-    unique = distinct_stream(messages)
+    unique = distinct_readings(messages, ["broker_time", "value_text", "reason", "Sensor_ID", "event_time", *MEASURES])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = keep_reject_text(classify_messages(batch)).persist()
+        classified = batch.persist()
         try:
             tag = F.lit(batch_id).cast("long").alias("_batch")
             records = point_records(valid_readings(classified), measurement).select("*", tag)
@@ -163,10 +178,9 @@ def start_temperature_alerts(
 
     A resent reading (new offset) alerts again; a restart adds no alert twice.
     """
-    unique = distinct_stream(messages)
-    valid = valid_readings(classify_messages(unique))
+    readings = distinct_readings(messages, ["reason", "Sensor_ID", "event_time", "Temperature"])
     temperature = F.col("Temperature").cast("float")
-    alerts = valid.where(above_limit(temperature, limit)).select(
+    alerts = readings.where(F.col("reason").isNull() & above_limit(temperature, limit)).select(
         "partition",
         "offset",
         F.col("Sensor_ID").alias("sensor_id"),
@@ -308,13 +322,13 @@ def start_avg_temperature_log(
     and readers combine the log with one hash aggregate. Copies of a message
     count once.
     """
-    valid = valid_readings(classify_messages(distinct_stream(messages)))
-    return _start_log(valid, _location_partials, log_path, checkpoint_dir, trigger, "live_avg_temperature")
+    readings = distinct_readings(messages, ["reason", "Latitude", "Longitude", "Temperature"])
+    return _start_log(readings.where("reason IS NULL"), _location_partials, log_path, checkpoint_dir, trigger, "live_avg_temperature")
 
 
 def start_reject_count_log(messages: DataFrame, log_path: str, checkpoint_dir: str, trigger: Trigger) -> StreamingQuery:
     """Keep the number of rejected messages per reason, copies counted once."""
-    rejects = rejected_messages(classify_messages(distinct_stream(messages)))
+    rejects = distinct_readings(messages, ["reason"]).where("reason IS NOT NULL")
     return _start_log(rejects, reject_reason_counts, log_path, checkpoint_dir, trigger, "live_reject_counts")
 
 

@@ -128,3 +128,12 @@ def test_a_check_without_alerts_reports_none(spark, scratch_dir):
     wide = read_table(spark, data_dir("sf0.001"), "wide_readings")
     sent, report = check_temperature_alerts(spark, wide, os.path.join(scratch_dir, "outbox"), limit=1e6)
     assert sent.count() == 0 and report.count() == 1
+
+
+def test_alert_ids_are_read_strictly(spark):
+    ids = {b'"7\\n"': None, b'"7"': 7, b'"007"': 7, b"7": 7, b"7.0": None, b'"7\xff"': None, b'"2147483648"': None}  # made up for this test
+    rows = [(i, b'{"sensor_id": %s, "message": "m"}' % b) for i, b in enumerate(ids)]
+    decoded = alerts.decode_alert_bodies(spark.createDataFrame(rows, "delivery_tag bigint, body binary")).orderBy("delivery_tag").collect()
+    assert [r.sensor_id for r in decoded] == list(ids.values())
+    assert [r.message for r in decoded] == [None if b"\xff" in b else "m" for b in ids]
+    assert decoded[5].body_text == '{"sensor_id": "7�", "message": "m"}'

@@ -172,3 +172,22 @@ def test_missing_folder_raises(spark, scratch_dir):
         read_text_lines(spark, f"{scratch_dir}/no-such-folder").collect()
     with pytest.raises(AnalysisException):
         read_csv_parts(spark, f"{scratch_dir}/no-such-folder", WIDE_READING).collect()
+
+
+def test_published_text_keeps_its_line_breaks(spark, scratch_dir):
+    texts = ["a\nb", "a\rb", "a\r\nb", "\n", "\r", 'say "x"\n, then', "a\\", '\\"', "", None, " a ", "2026-05-07 08:00:00"]  # made up for this test
+    rows = [(i, t, 1.5, None, float("nan"), 0.1, None) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, WIDE_READING).repartition(3).write.parquet(f"{scratch_dir}/wide_readings.parquet")
+    back = catalog.publish_readings_csv(spark, scratch_dir).orderBy("Sensor_ID").collect()
+    assert [(r.Sensor_ID, r.Timestamp) for r in back] == list(enumerate(texts))
+
+
+def test_headers_that_reach_the_driver_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(csvlines.folder_headers, "__defaults__", (3,))
+    lines = lambda n: spark.createDataFrame(
+        [("f", f"{i}.csv", line, text) for i in range(n) for line, text in ((1, f"a,b{i}"), (2, "1,2"))], "folder string, file_name string, line_no int, line string")
+    assert csvlines.json_records(lines(3), "f").count() == 3
+    with pytest.raises(csvlines.TooManyHeaders):
+        csvlines.json_records(lines(4), "f")
+    with pytest.raises(csvlines.HeaderMismatch):
+        csvlines.read_single_header(lines(2), "f")

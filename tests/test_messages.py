@@ -290,3 +290,45 @@ def test_decoded_numbers_keep_their_text(spark):
     decoded = messages.decode_readings(spark.createDataFrame(rows, TOPIC_MESSAGE)).orderBy("offset").collect()
     assert [r.Sensor_ID for r in decoded] == numbers
     assert {r.Timestamp for r in decoded} == {"1.50"}
+
+
+# Made-up bodies with what a lenient reader would let through, and the reason each is rejected for.
+_STRICT = {
+    b'"7\\n"': "bad_sensor_id", b'"7"': None, b'" 7"': "bad_sensor_id", b'"0000000000000000000012\\n"': "bad_sensor_id",
+    b'"0000000000000000000012"': None, b'"\xff"': "not_json", b'7, "site": "caf\xe9"': "not_json", b'7, "site": "caf\xc3\xa9"': None,
+}
+
+
+def test_ids_and_bytes_are_read_strictly(spark, scratch_dir):
+    body = (b'{"Sensor_ID": %s, "Timestamp": "2026-05-07 08:00:00", "Latitude": null, "Longitude": null, "Temperature": 1.5, '
+            b'"Humidity": null, "Speed": null}')
+    bodies = [body % i for i in _STRICT] + [(body % b"7").replace(b":00\"", b":00\\n\"")]
+    rows = [(None, b, "t", 0, i, dt.datetime(2026, 5, 7), 0) for i, b in enumerate(bodies)]
+    topic = spark.createDataFrame(rows, TOPIC_MESSAGE)
+    want = {i: r for i, r in enumerate([*_STRICT.values(), "bad_timestamp"]) if r}
+    rejects = messages.rejected_messages(messages.classify_messages(topic))
+    assert {r.offset: r.reason for r in rejects.collect()} == want
+    assert {r.offset: r.value_text for r in rejects.collect()} == {i: bodies[i].decode(errors="replace") for i in want}
+
+    from pulsegrid.sources.tables import stream_table
+    from pulsegrid.streaming.jobs import start_ingest
+
+    topic.write.parquet(f"{scratch_dir}/in")
+    query, = start_ingest(stream_table(spark, f"{scratch_dir}/in", TOPIC_MESSAGE), f"{scratch_dir}/store", f"{scratch_dir}/q",
+                          f"{scratch_dir}/ck", {"availableNow": True})
+    query.awaitTermination()
+    assert {r.offset: r.reason for r in spark.read.parquet(f"{scratch_dir}/q").collect()} == want
+    assert spark.read.parquet(f"{scratch_dir}/store").count() == len(bodies) - len(want)
+
+
+def test_number_texts_come_from_the_top_level(spark):
+    bodies = {  # made up for this test
+        '{"more": {"Sensor_ID": 40.00}, "Sensor_ID": 40.0}': "40.0",
+        '{"Sensor_ID":\t40.10\n, "more": [{"Sensor_ID": 40.100}]}': "40.10",
+        '{"note": "\\"Sensor_ID\\": 1.000, {", "Sensor_ID": 1.0}': "1.0",
+        '{"Sensor_ID": 1.50, "Sensor_ID": 1.500}': "1.500",
+        '{"Sensor_ID": 1E+2}': "1E+2", '{"Sensor_ID": -0}': "-0", '{"Sensor_ID": [1.0]}': None, '{"Sensor_ID": "1.0"}': "1.0",
+    }
+    rows = [(None, b.encode(), "t", 0, i, dt.datetime(2026, 5, 7), 0) for i, b in enumerate(bodies)]
+    decoded = messages.decode_readings(spark.createDataFrame(rows, TOPIC_MESSAGE))
+    assert [r.Sensor_ID for r in decoded.orderBy("offset").collect()] == list(bodies.values())
