@@ -6,19 +6,23 @@ sums per combination, not on documents. The probability of a document follows
 from the weight and the tokens of its combination.
 
 A combination can't give more tokens than it has. One that is asked for more
-keeps all its documents, and the others are raked again to what is left of the
-targets. So a tiny one doesn't decide how much of the others stays.
+keeps all its documents, and the others make up for it as far as the targets
+allow. So a tiny one doesn't decide how much of the others stays.
 """
 
 from __future__ import annotations
 
+import warnings
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.session import shared_dir
 
 _STEPS = 200  # sample sizes that are compared, as parts of all tokens
-_MAX_REFITS = 10
+_MAX_ROUNDS = 200
+_VERTICES = 12  # turns in which a value of the first margin finds its factor
 
 MARGINS = ("source", "lang", "topic")
 OTHER_TOPIC = "other"
@@ -48,48 +52,103 @@ def smoothed_shares(cells: DataFrame, margin: str, power: float) -> DataFrame:
     return sums.crossJoin(F.broadcast(total)).select(margin, (F.col("size") / F.col("total")).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, max_rounds: int = 50) -> DataFrame:
+def _groups(cells: DataFrame, targets: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, dict]]:
+    """Cells that can have a weight, one row per value of the first margin, and the shares of the other margins."""
+    first, *rest = targets
+    shares = {m: {r[m]: r["share"] for r in targets[m].select(m, "share").collect()} for m in rest}
+    known = cells.where("n_tokens > 0")
+    for m, own in shares.items():
+        known = known.where(_looked_up(own, F.col(m)).isNotNull())
+    rows = known.join(targets[first], first).groupBy(first, "share").agg(
+        F.collect_list(F.struct(*rest, F.col("n_tokens").cast("double").alias("n"))).alias("cells"))
+    return rows.checkpoint(), shares
+
+
+def _looked_up(values: dict, key: Column) -> Column:
+    if not values:
+        return F.lit(None).cast("double")
+    return F.try_element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), key)
+
+
+def _rates(groups: DataFrame, factors: dict[str, dict], total: float, most: float) -> DataFrame:
+    """Every cell with the ``rate`` at which its tokens are taken, ``most`` at most.
+
+    The rate is the product of the factors of its values. Those of the first margin follow from the others: the
+    factor with which the cells of the value have its share of ``total``, as far as they hold so many tokens.
+    """
+    others = lambda c: reduce(lambda x, m: x * _looked_up(factors[m], c[m]), factors, F.lit(1.0))
+    known = groups.withColumn("cells", F.transform("cells", lambda c: F.struct(
+        *[c[m].alias(m) for m in factors], c["n"].alias("n"), others(c).alias("g"))))
+    wanted = F.col("share") * total
+
+    def nearer(factor: Column, _turn: Column) -> Column:
+        free = F.aggregate("cells", F.lit(0.0), lambda s, c: s + F.when(factor * c["g"] < most, c["n"] * c["g"]).otherwise(0.0))
+        full = F.aggregate("cells", F.lit(0.0), lambda s, c: s + F.when(factor * c["g"] < most, 0.0).otherwise(c["n"] * most))
+        return F.when((free > 0) & (wanted > full), (wanted - full) / free).otherwise(factor)
+
+    factor = F.aggregate(F.sequence(F.lit(1), F.lit(_VERTICES)), F.lit(0.0), nearer)
+    first = groups.columns[0]
+    return known.withColumn("factor", factor).select(first, "factor", F.inline("cells")).select(
+        first, *factors, "n", F.least(F.col("factor") * F.col("g"), F.lit(most)).alias("rate"))
+
+
+def _fit(
+    groups: DataFrame, shares: dict[str, dict], total: float, most: float = float("inf"), factors: dict[str, dict] | None = None,
+    tolerance: float = 1e-3,
+) -> dict[str, dict]:
+    """The factors of all values but those of the first margin, for sums of ``total`` times the shares.
+
+    A round is one small job that adds up the cells by the other margins. It ends once no sum that can still
+    change is off by more than ``tolerance`` of its target, or, as targets can contradict each other, once a round
+    moves next to no tokens.
+    """
+    factors, before = factors or {m: dict.fromkeys(own, 1.0) for m, own in shares.items()}, {}
+    if not shares or not total:
+        return factors
+    for _ in range(_MAX_ROUNDS):
+        weight, full = F.col("n") * F.col("rate"), F.col("rate") >= most
+        sums = _rates(groups, factors, total, most).groupBy(*shares).agg(
+            F.sum(F.when(full, 0.0).otherwise(weight)).alias("free"), F.sum(F.when(full, weight).otherwise(0.0)).alias("full")).collect()
+        free = {tuple(r[m] for m in shares): r["free"] for r in sums}
+        full = {tuple(r[m] for m in shares): r["full"] for r in sums}
+        now = {k: free[k] + full[k] for k in free}
+        moved = sum(abs(x - before.get(k, 0.0)) for k, x in now.items()) / total
+        factors, before, worst = {m: dict(own) for m, own in factors.items()}, now, 0.0
+        for at, (m, own) in enumerate(shares.items()):
+            for value, share in own.items():
+                cells = [k for k in free if k[at] == value]
+                a, b, wanted = sum(free[k] for k in cells), sum(full[k] for k in cells), share * total
+                if not a + b or b and not a and wanted >= b:
+                    continue  # it has no cells, or they are all full
+                step = (wanted - b) / a if a and wanted > b else wanted / (a + b)
+                worst = max(worst, abs((a + b) / wanted - 1) if wanted else 0.0)
+                factors[m][value] *= step
+                free.update((k, free[k] * step) for k in cells)
+        if worst <= tolerance or moved <= tolerance / 100:
+            return factors
+    warnings.warn(f"raking has not settled after {_MAX_ROUNDS} rounds; shares are off by up to {worst:.1%}")
+    return factors
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3) -> DataFrame:
     """Fit ``weight`` of the cells to all targets: their sums by each margin become its shares.
 
     ``cells`` has the margins and ``n_tokens``; cells without tokens or with a value that has
-    no target get no weight. A ``weight`` that cells already have is where fitting starts.
-    Stops once no margin's sum is off by more than ``tolerance`` of its target. As targets can
-    contradict each other, it also stops when a round hardly moves any weight, or after
-    ``max_rounds``. Each round is written to the checkpoint folder.
+    no target get no weight. The first margin can have any number of values. Those of the others, and their
+    combinations, are kept on the driver.
     """
-    start = F.col("weight" if "weight" in cells.columns else "n_tokens").cast("double")
-    fitted = cells.where("n_tokens > 0").withColumn("weight", start)
-    for margin, target in targets.items():
-        fitted = fitted.join(target.withColumnRenamed("share", f"{margin}_share"), margin)
-    fitted = fitted.checkpoint()
-    for _ in range(max_rounds):
-        error = F.lit(0.0)
-        fitted = fitted.withColumn("old", F.col("weight"))
-        for margin in targets:
-            sums = fitted.groupBy(margin).agg(F.sum("weight").alias("sum"))
-            factor = F.col(f"{margin}_share") / F.col("sum")
-            fitted = fitted.join(sums, margin).withColumns(
-                {"weight": F.col("weight") * factor, f"{margin}_off": F.abs(1 / factor - 1)}).drop("sum")
-            error = F.greatest(error, F.col(f"{margin}_off"))
-        fitted = fitted.withColumn("error", error).drop(*[f"{m}_off" for m in targets]).checkpoint()
-        worst, moved = fitted.agg(F.max("error"), F.sum(F.abs(F.col("weight") - F.col("old")))).first()
-        fitted = fitted.drop("error", "old")
-        if worst is None or worst <= tolerance or moved <= tolerance / 100:
-            break
-    return fitted.drop(*[f"{m}_share" for m in targets])
-
-
-def _missing(weight: Column, total: Column | float) -> Column:
-    """How much of the sample is missing as combinations have fewer tokens than their weight asks for."""
-    return F.sum(F.greatest(weight - F.col("n_tokens") / total, F.lit(0.0)))
+    groups, shares = _groups(cells, targets)
+    return _rates(groups, _fit(groups, shares, 1.0, tolerance=tolerance), 1.0, float("inf")).withColumn("weight", F.col("n") * F.col("rate"))
 
 
 def largest_total(fitted: DataFrame, max_missing: float) -> float:
     """The most tokens that a sample with the fitted weights can have if at most ``max_missing`` of it is missing."""
-    n = fitted.agg(F.sum("n_tokens")).first()[0] or 0
-    totals = [n * step / _STEPS for step in range(1, _STEPS + 1)] if n else []
-    missing = fitted.agg(F.lit(0), *[_missing(F.col("weight"), t) for t in totals]).first()[1:]
-    return max((t for t, m in zip(totals, missing) if m <= max_missing), default=n / _STEPS)
+    steps = F.transform(F.sequence(F.lit(1), F.lit(_STEPS)), lambda i: i / _STEPS)
+    all_tokens = fitted.agg(F.sum("n")).first()[0] or 0.0
+    missing = fitted.select("n", "weight", F.explode(steps).alias("part")).groupBy("part").agg(
+        F.sum(F.greatest(F.col("weight") - F.col("n") / (F.col("part") * all_tokens), F.lit(0.0))).alias("missing"))
+    part = missing.where(F.col("missing") <= max_missing).agg(F.max("part")).first()[0] if all_tokens else None
+    return all_tokens * (part or 1 / _STEPS)
 
 
 def fit_sample(
@@ -100,37 +159,13 @@ def fit_sample(
     Without a total, it is the largest for which at most ``max_missing`` of the tokens that
     the targets ask for are not there.
     """
-    fitted = rake(cells, targets)
-    total = largest_total(fitted, max_missing) if total_tokens is None else float(total_tokens)
-    # From here on weights are tokens; full cells have all of theirs.
-    fitted = fitted.withColumns({"weight": F.col("weight") * total, "full": F.lit(False)})
-    over = F.col("weight") > F.col("n_tokens")
-    for _ in range(_MAX_REFITS):
-        excess, = fitted.where(~F.col("full")).agg(F.sum(F.when(over, F.col("weight") - F.col("n_tokens")))).first()
-        if not excess or excess <= 1e-3 * total:
-            break
-        fitted = fitted.withColumn("full", F.col("full") | over).withColumn(
-            "weight", F.when(F.col("full"), F.col("n_tokens").cast("double")).otherwise(F.col("weight"))).checkpoint()
-        free = fitted.where(~F.col("full"))
-        left = total - (fitted.where("full").agg(F.sum("n_tokens")).first()[0] or 0)
-        if left <= 0 or free.isEmpty():
-            break
-        fitted = fitted.where("full").unionByName(
-            rake(free.drop("full"), {m: _rest(fitted, m, targets[m], total) for m in targets})
-            .withColumns({"weight": F.col("weight") * left, "full": F.lit(False)})).checkpoint()
-    return fitted.select(*targets, F.least(F.col("weight") / F.col("n_tokens"), F.lit(1.0)).alias("probability"))
-
-
-def _rest(fitted: DataFrame, margin: str, target: DataFrame, total: float) -> DataFrame:
-    """Shares of a margin's values in what cells that aren't full still have to give."""
-    sums = fitted.groupBy(margin).agg(
-        F.sum(F.when(F.col("full"), F.col("weight")).otherwise(0.0)).alias("held"),
-        F.sum(F.when(~F.col("full"), F.col("weight"))).alias("free")).where("free > 0")
-    # Where targets contradict each other, full cells can hold more than the target; the others still keep their part.
-    rest = sums.join(target, margin).select(
-        margin, F.greatest(F.col("share") * total - F.col("held"), F.col("free")).alias("rest"))
-    return rest.crossJoin(F.broadcast(rest.agg(F.sum("rest").alias("all")))).select(
-        margin, (F.col("rest") / F.col("all")).alias("share"))
+    groups, shares = _groups(cells, targets)
+    factors = _fit(groups, shares, 1.0)
+    if total_tokens is None:
+        total_tokens = largest_total(_rates(groups, factors, 1.0, float("inf")).withColumn("weight", F.col("n") * F.col("rate")), max_missing)
+    # From here on weights are tokens, and no cell gives more than it has.
+    return _rates(groups, _fit(groups, shares, float(total_tokens), 1.0, factors), float(total_tokens), 1.0).select(
+        *targets, F.col("rate").alias("probability"))
 
 
 def mix_documents(
