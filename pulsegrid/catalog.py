@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from pulsegrid.config import DEFAULT_LOOKBACK_HOURS, MEASURES
 from pulsegrid.operators import aggregates, alerts, csvlines, encode, messages, points, readings, reports
 from pulsegrid.plans import alerts as alert_plans
-from pulsegrid.plans import compaction, daily, quality, topic_daily
+from pulsegrid.plans import compaction, daily, quality, restatement, topic_daily
 from pulsegrid.schemas import WIDE_READING
 from pulsegrid.session import run_dir, use_rocksdb_state, use_utc
 from pulsegrid.sinks import alerts as alert_sinks
@@ -387,6 +387,18 @@ def sensor_outages(spark: SparkSession, base_dir: str, as_of: str = "2026-05-11T
     return reports.sensor_outages(_points(spark, base_dir), as_of)
 
 
+def sensor_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips of each sensor over the whole store, with their length."""
+    use_utc(spark)
+    return reports.sensor_trips(_points(spark, base_dir))
+
+
+def sensor_temperature_bias(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much warmer each sensor measures than others near it, over the whole store."""
+    use_utc(spark)
+    return reports.sensor_temperature_bias(_points(spark, base_dir))
+
+
 def reconcile_alert_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts called for and alerts delivered, per sensor and message."""
     return reports.reconcile_alert_deliveries(_wide(spark, base_dir), read_table(spark, base_dir, "alert_messages"))
@@ -441,6 +453,19 @@ def reading_to_point(spark: SparkSession, base_dir: str) -> DataFrame:
     return messages.reading_points(validate_readings(spark, base_dir))
 
 
+def topic_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields of the topic's messages by type, with how often and since when they occur."""
+    return messages.field_profile(_messages(spark, base_dir))
+
+
+def restate_late_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish each day's tables as its end found the topic, then correct those that got late readings; return the changes."""
+    out = run_dir(spark, "restatement")
+    tables = os.path.join(out, "tables")
+    restatement.publish_in_time(spark, _messages(spark, base_dir), tables)
+    return restatement.restate_late_days(spark, _messages(spark, base_dir), tables, os.path.join(out, "changes"))
+
+
 def topic_to_daily_tables(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     """Ingest the topic into store and quarantine, then publish the window's readings."""
     out = run_dir(spark, "topic-daily")
@@ -578,6 +603,11 @@ def read_csv_folder(spark: SparkSession, base_dir: str, folder: str = "avg_tempe
     return csvlines.read_single_header(_lines(spark, base_dir), folder)
 
 
+def verify_published_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the published average-temperature and maximum-speed folders disagree with the published readings."""
+    return csvlines.verify_published_tables(_lines(spark, base_dir))
+
+
 def export_published_json(spark: SparkSession, base_dir: str, folder: str = "readings_wide") -> DataFrame:
     """A CSV folder as one JSON record per data line."""
     return csvlines.json_records(_lines(spark, base_dir), folder)

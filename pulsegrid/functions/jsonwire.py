@@ -49,10 +49,21 @@ def with_object(df: DataFrame, text: str, keys: Sequence[str], name: str = "_j")
     member follows. Its value is a hash of the text: no text can close the array and
     supply that member itself.
     """
-    fields = ", ".join(f"`{k}`: VARIANT" for k in keys)
+    return _with_whole(df, text, "STRUCT<" + ", ".join(f"`{k}`: VARIANT" for k in keys) + ">", name)
+
+
+def with_members(df: DataFrame, text: str, name: str = "_m") -> DataFrame:
+    """Parse column ``text`` like :func:`with_object`; ``name`` maps every key of the object to its VARIANT.
+
+    Repeated keys stand in it as often as in the text, in order.
+    """
+    return _with_whole(df, text, "MAP<STRING, VARIANT>", name)
+
+
+def _with_whole(df: DataFrame, text: str, kind: str, name: str) -> DataFrame:
     mark = F.xxhash64(text)
     wrapped = F.concat(F.lit('{"o":['), F.col(text), F.lit('],"end":'), mark.cast("string"), F.lit("}"))
-    parsed = F.from_json(wrapped, f"o ARRAY<STRUCT<{fields}>>, end BIGINT, `{CORRUPT_FIELD}` STRING", _JSON_OPTIONS)
+    parsed = F.from_json(wrapped, f"o ARRAY<{kind}>, end BIGINT, `{CORRUPT_FIELD}` STRING", _JSON_OPTIONS)
     w = F.col("_wrapped")
     whole = F.is_valid_utf8(text) & w[CORRUPT_FIELD].isNull() & (w["end"] == mark) & (F.size(w["o"]) == 1)
     return df.withColumn("_wrapped", parsed).withColumn(name, F.when(whole, F.get(w["o"], 0))).drop("_wrapped")
@@ -73,6 +84,13 @@ def type_is_number(t: Column) -> Column:
     return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL(")
 
 
+def type_name(t: Column) -> Column:
+    """The name that JSON itself has for a type: number, string, boolean, object, array or null."""
+    return (
+        F.when(t.isNull() | type_is_null(t), "null").when(type_is_number(t), "number").when(t == "STRING", "string")
+        .when(t == "BOOLEAN", "boolean").when(t.startswith("ARRAY"), "array").otherwise("object"))
+
+
 def type_is_null(t: Column) -> Column:
     return t == F.lit("VOID")
 

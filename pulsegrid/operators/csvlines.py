@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulsegrid.operators.aggregates import avg_temperature_by_location, max_speed_by_sensor
+from pulsegrid.schemas import WIDE_READING
+
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|nan|inf|Inf|Infinity)$"
 
@@ -180,3 +183,37 @@ def json_records(lines: DataFrame, folder: str | None = None) -> DataFrame:
         values.append(v.alias(n))
     record = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
     return cells.select("folder", "file_name", "line_no", record.alias("record"))
+
+
+def verify_published_tables(lines: DataFrame) -> DataFrame:
+    """Keys at which the published average-temperature and maximum-speed folders disagree with the published readings.
+
+    One row per wrong key: ``table_name`` (the folder), the key, ``problem`` (``missing``, ``unexpected``, ``repeated``
+    or ``different``), the ``expected`` value and the ``published`` one, null unless one line has the key. Averages may
+    differ by a relative 1e-9. Raises :class:`NoCsvFiles` when a folder has no ``.csv`` file.
+    """
+    for folder in ("readings_wide", "avg_temperature", "max_speed"):
+        if lines.where((F.col("folder") == folder) & F.col("file_name").endswith(".csv")).isEmpty():
+            raise NoCsvFiles(f"no csv file in folder {folder!r}")
+    wide = union_by_name(lines, WIDE_READING, "readings_wide")
+    return _compared(lines, "avg_temperature", "Avg_Temperature", avg_temperature_by_location(wide)).unionByName(
+        _compared(lines, "max_speed", "Max_Speed", max_speed_by_sensor(wide)))
+
+
+def _compared(lines: DataFrame, folder: str, value: str, expected: DataFrame) -> DataFrame:
+    """Both sides are added up by key, in which null equals null, so repeated lines never meet in one task."""
+    keys = [c for c in expected.columns if c != value]
+    one, none, absent = F.lit(1).cast("bigint"), F.lit(0).cast("bigint"), F.lit(None).cast("double")
+    number = F.col(value).cast("double")
+    published = union_by_name(lines, expected.schema, folder)
+    both = expected.select(*keys, one.alias("e"), none.alias("p"), number.alias("expected"), absent.alias("published")).union(
+        published.select(*keys, none, one, absent, number))
+    key = both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in "ep"], *[F.max(c).alias(c) for c in ("expected", "published")])
+    near = F.abs(F.col("expected") - F.col("published")) <= 1e-9 * F.abs("expected")
+    equal = F.col("expected").eqNullSafe(F.col("published")) | F.coalesce(near, F.lit(False))
+    problem = (
+        F.when(F.col("p") == 0, "missing").when(F.col("e") == 0, "unexpected").when(F.col("p") > 1, "repeated").when(~equal, "different"))
+    own = lambda c, kind: (F.col(c) if c in keys else F.lit(None)).cast(kind).alias(c)
+    return key.withColumn("problem", problem).where("problem IS NOT NULL").select(
+        F.lit(folder).alias("table_name"), own("Sensor_ID", "int"), own("Latitude", "float"), own("Longitude", "float"),
+        "problem", "expected", F.when(F.col("p") == 1, F.col("published")).alias("published"))

@@ -246,6 +246,23 @@ def latest_sensor_state(valid: DataFrame) -> DataFrame:
     return valid.groupBy("Sensor_ID").agg(F.max("event_time").alias("last_seen"), *[latest(m) for m in MEASURES])
 
 
+def field_profile(messages: DataFrame) -> DataFrame:
+    """The fields that the bodies' objects have at their top level, by type of value, with their messages and times.
+
+    Every message that is a JSON object counts once, valid reading or not. The last of repeated keys counts.
+    Bodies are parsed before copies are dropped, on the names and types alone.
+    """
+    text = messages.select(*MESSAGE_ID, "timestamp", J.body_text(F.col("value")).alias("value_text"))
+    entries = F.map_entries("_m")
+    named = J.with_members(text, "value_text").where("_m IS NOT NULL").select(*MESSAGE_ID, "timestamp", F.transform(
+        entries, lambda e: F.struct(e["key"].alias("field"), J.type_name(J.json_type(e["value"])).alias("type"))).alias("fields"))
+    names = F.transform("fields", lambda f: f["field"])
+    last = F.filter("fields", lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size("fields")), f["field"]))
+    once = named.withColumn("fields", last).dropDuplicates(MESSAGE_ID)
+    return once.select("timestamp", F.inline("fields")).groupBy("field", "type").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+
+
 def _any(conds: list[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:

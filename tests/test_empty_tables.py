@@ -12,7 +12,7 @@ _STREAMS = ("stream_", "live_", "ingest_", "alert_feed_history")
 JOBS = [n for n, f in vars(catalog).items()
         if inspect.isfunction(f) and f.__module__ == catalog.__name__ and not n.startswith(("_", *_STREAMS))]
 ROWS = {"alert_summary": 1, "approx_location_count": 1}  # reports that always have a line
-NEED_FILES = ["read_csv_folder", "export_published_json", "export_avg_temperature_json", "export_max_speed_json"]
+NEED_FILES = ["read_csv_folder", "export_published_json", "export_avg_temperature_json", "export_max_speed_json", "verify_published_tables"]
 
 
 @pytest.fixture(scope="module")

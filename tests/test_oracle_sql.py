@@ -9,7 +9,13 @@ from pulsegrid.operators.aggregates import (
     MAX_SPEED_BY_SENSOR_SQL,
 )
 from pulsegrid.operators.points import FORMAT_EVENT_TIME_SQL, MERGE_POINT_STORE_SQL, PIVOT_READINGS_SQL
-from pulsegrid.operators.reports import HOURLY_STATISTICS_SQL, SENSOR_OUTAGES_SQL, TEMPERATURE_INCIDENTS_SQL
+from pulsegrid.operators.reports import (
+    HOURLY_STATISTICS_SQL,
+    SENSOR_OUTAGES_SQL,
+    SENSOR_TEMPERATURE_BIAS_SQL,
+    SENSOR_TRIPS_SQL,
+    TEMPERATURE_INCIDENTS_SQL,
+)
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows, rows_of
 
 CASES = [
@@ -38,6 +44,8 @@ CASES = [
     (catalog.downsample_point_store, HOURLY_STATISTICS_SQL, ["sensor_points"]),
     (catalog.temperature_incidents, TEMPERATURE_INCIDENTS_SQL, ["sensor_points"]),
     (catalog.sensor_outages, SENSOR_OUTAGES_SQL, ["sensor_points"]),
+    (catalog.sensor_trips, SENSOR_TRIPS_SQL, ["sensor_points"]),
+    (catalog.sensor_temperature_bias, SENSOR_TEMPERATURE_BIAS_SQL, ["sensor_points"]),
 ]
 
 
