@@ -23,6 +23,7 @@ from pulsegrid.llm.rows import each_batch, each_text, id_and_text
 from pulsegrid.session import shared_dir
 
 _SHARD_KEYS = 200_000
+_PROBES = 1_000_000  # lines looked up in one shard at once
 _ENTRY_BYTES = 28
 
 
@@ -169,6 +170,30 @@ def build_index(lines: DataFrame, n_lines: int) -> LineIndex:
     return LineIndex({r.shard: pickle.loads(r.data) for r in built.toLocalIterator()}, n_shards)
 
 
+def _looked_up(lines: DataFrame, probes: DataFrame, n_lines: int) -> DataFrame:
+    """``number`` and ``line`` of the probes that another document keeps, found by sending each to the shard of its line.
+
+    Shards that many lines ask for, as one line can stand in a third of all documents, are built several times
+    and share the work.
+    """
+    n_shards = F.lit(n_lines // _SHARD_KEYS + 1)
+    shard = F.pmod("place", n_shards).alias("shard")
+    asked = probes.groupBy(shard).agg(F.ceil(F.count(F.lit(1)) / _PROBES).alias("copies"))  # a row for each shard
+
+    def find(_key: tuple, own: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        if not len(own) or not len(asking):
+            return pd.DataFrame({"number": [], "line": []})
+        built = build_shard(*(own[c].to_numpy() for c in ("place", "check", "n", "keeper")))
+        at = built.places(asking["place"].to_numpy().view(np.uint64))
+        known = (at >= 0) & (built.fingerprints[at] == asking["check"].to_numpy())
+        known &= ~(asking["named"].to_numpy() & (built.keepers[at] == asking["id"].to_numpy()))
+        return asking.loc[known, ["number", "line"]]
+
+    shards = lines.select(shard, "*").join(F.broadcast(asked), "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    sent = probes.select(shard, "*").join(F.broadcast(asked), "shard").withColumn("copy", F.pmod(F.xxhash64("number"), "copies"))
+    return shards.groupBy("shard", "copy").cogroup(sent.groupBy("shard", "copy")).applyInPandas(find, "number bigint, line bigint")
+
+
 def drop_shared_lines(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -184,8 +209,8 @@ def drop_shared_lines(
     the line. Rows with a null id keep nothing that others share.
 
     The index of frequent lines goes to every task if it takes at most ``max_index_bytes``.
-    A larger one stays distributed, and line hashes are joined with it instead; for that, the
-    rows are numbered and written to the checkpoint folder. Both ways give the same result.
+    Of a larger one, each shard stays in a task of its own, to which the lines' hashes are sent; for
+    that, the rows are numbered and written to the checkpoint folder. Both ways give the same result.
     """
     rule = rule or LineRule()
     shared_dir(docs.sparkSession)  # checkpoint() needs the cluster's shared folder
@@ -211,12 +236,13 @@ def drop_shared_lines(
     # Ids can be null or repeated. Numbers tell rows apart, and stay the same only once they are written out.
     numbered = texts.select("row", F.monotonically_increasing_id().alias("number")).checkpoint()
     texts = id_and_text(numbered, f"row.`{id_column}`", f"row.`{text_column}`", F.col("row"), F.col("number"))
-    dropped = (
+    nobody = F.lit("0").try_cast(dict(texts.dtypes)["id"])
+    probes = (
         each_text(texts, "line array<bigint>, place array<bigint>, check array<bigint>", keys, kept=("number", "id"))
-        .select("number", "id", F.inline(F.arrays_zip("line", "place", "check")))
-        .join(frequent, ["place", "check"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
-        .groupBy("number").agg(F.collect_set("line").alias("dropped"))
+        .select("number", F.col("id").isNotNull().alias("named"), F.coalesce("id", nobody).alias("id"), F.inline(F.arrays_zip("line", "place", "check")))
+        .checkpoint()
     )
+    dropped = _looked_up(frequent, probes, n_lines).groupBy("number").agg(F.collect_set("line").alias("dropped"))
     marked = texts.join(dropped, "number", "left")
     return each_batch(
         marked, columns, lambda texts, dropped: (_without(t.encode().split(b"\n"), set(d or ())) for t, d in zip(texts, dropped)),
