@@ -123,7 +123,8 @@ def link_similar(
     Columns: the id; ``class_id``, the smallest id of all documents that links connect;
     ``n_links``, the number of documents linked to this one, copies included. Texts under five
     words are one shingle. Null texts and texts without a word link to nothing. Ids are
-    integers and not null. Other columns are ignored; a repeated row counts as a copy.
+    integers and not null. Other columns are ignored; a repeated row counts as a copy, and different
+    texts under one id are texts of their own.
     """
     rule = rule or JoinRule()
     shared_dir(docs.sparkSession)  # checkpoint() needs the cluster's shared folder
@@ -138,15 +139,16 @@ def link_similar(
         keys = [xxhash.xxh3_64_intdigest(band.tobytes()) - 2**63 for band in least]
         return xxhash.xxh3_128_digest(shingles.tobytes()), keys
 
-    texts = id_and_text(docs, id_column, text_column).withColumn("id", F.col("id").cast("bigint"))
-    signed = each_text(texts, "content binary, bands array<bigint>", signature).checkpoint()
+    texts = id_and_text(docs, id_column, text_column).withColumns({"id": F.col("id").cast("bigint"), "hash": F.xxhash64("text")})
+    signed = each_text(texts, "content binary, bands array<bigint>", signature, kept=("id", "hash")).checkpoint()
 
-    # One text stands for all documents with the same shingles.
+    # One text stands for all documents with the same shingles. It gets a number, as an id can have several texts.
     distinct = (
         signed.where("content IS NOT NULL").groupBy("content")
-        .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.any_value("bands").alias("bands")).checkpoint()
+        .agg(F.min(F.struct("id", "hash")).alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("bands").alias("bands"))
+        .select(F.monotonically_increasing_id().alias("rep"), "content", "first.id", "first.hash", "copies", "bands").checkpoint()
     )
-    entries = distinct.select("rep", "copies", F.posexplode("bands").alias("band", "key"))
+    entries = distinct.select("rep", "id", "hash", "copies", F.posexplode("bands").alias("band", "key"))
     # Buckets with the same members are compared once, as the first of their bands.
     buckets = (
         entries.groupBy("band", "key")
@@ -158,7 +160,7 @@ def link_similar(
     bucket_of = F.xxhash64("band", "key")
     members = (
         entries.join(buckets, ["band", "key"])
-        .groupBy("rep", "copies").agg(F.collect_list(F.struct("band", bucket_of.alias("bucket"), "size")).alias("found"))
+        .groupBy("rep", "id", "hash", "copies").agg(F.collect_list(F.struct("band", bucket_of.alias("bucket"), "size")).alias("found"))
     )
     by_band = F.map_from_entries(F.transform("found", lambda x: F.struct(x["band"], x["bucket"])))
     found_in = F.transform(
@@ -166,7 +168,7 @@ def link_similar(
     # A bucket of several blocks is compared in parts of two blocks each, in which every pair of texts meets.
     blocks = F.ceil(F.col("f.size") / rule.block).cast("int")
     parts = (
-        members.join(texts.select(F.col("id").alias("rep"), "text"), "rep")
+        members.join(texts, ["id", "hash"])
         .select("rep", "copies", "text", found_in.alias("buckets"), F.explode("found").alias("f"))
         .withColumn("side", F.pmod(F.xxhash64("rep"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -177,8 +179,10 @@ def link_similar(
     linked = each_group(parts, "part", "rep bigint, gained bigint, root bigint", lambda group: compare_block(group, rule)).checkpoint()
     links = linked.groupBy("rep").agg(F.sum("gained").alias("gained"))
     roots = connected_components(linked.select("rep", "root")).withColumnRenamed("node", "rep")
-    classes = distinct.join(links, "rep", "left").join(roots, "rep", "left").select(
-        "content", "copies", F.coalesce("root", "rep").alias("class_id"), F.coalesce("gained", F.lit(0)).alias("gained"))
+    rooted = distinct.join(roots, "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+    smallest = rooted.groupBy("root").agg(F.min("id").alias("class_id"))
+    classes = rooted.join(links, "rep", "left").join(smallest, "root").select(
+        "content", "copies", "class_id", F.coalesce("gained", F.lit(0)).alias("gained"))
     return signed.join(classes, "content", "left").select(
         F.col("id").alias(id_column),
         F.coalesce("class_id", "id").alias("class_id"),
