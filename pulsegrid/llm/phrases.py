@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pulsegrid.llm.rows import arrow_fields, each_text, id_and_text
 
 SIZE = 128  # hashes in a fingerprint
+_ROWS = 5_000  # in a range of ids, about; a task takes a few ranges
 
 
 def parse(text: str, known: Iterable[str] = ()) -> dict[str, None]:
@@ -77,8 +78,8 @@ def _beside_next(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.withColumn("at", F.coalesce(F.col("id").cast("bigint"), F.lit(2**63 - 1)))
-    count = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.approxQuantile("at", [i / count for i in range(1, count)], 0.25 / count)
+    count = docs.count() // _ROWS + 1
+    cuts = docs.approxQuantile("at", [i / count for i in range(1, count)], 0.25 / count) if count > 1 else []
     ranges = Bucketizer(splits=[-np.inf, *sorted({*cuts, 0.0}), np.inf], inputCol="at", outputCol="range")
     docs = ranges.transform(docs)
     firsts = sorted(map(tuple, docs.groupBy("range").agg(F.min("at")).collect()))  # a row for each range
@@ -86,7 +87,7 @@ def _beside_next(docs: DataFrame) -> DataFrame:
     docs = docs.join(F.broadcast(spark.createDataFrame(before, "at bigint, before double")), "at", "left")
     places = F.array(F.struct("range", F.lit(False).alias("closing")), F.struct(F.col("before").alias("range"), F.lit(True).alias("closing")))
     placed = docs.select("id", "text", "at", F.inline(F.filter(places, lambda p: p["range"].isNotNull())))
-    return placed.repartition("range").sortWithinPartitions("range", "closing", "at", "text")
+    return placed.repartition(count // 4 + 1, "range").sortWithinPartitions("range", "closing", "at", "text")
 
 
 def compare_after_edit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", part: int = 4) -> DataFrame:
