@@ -36,8 +36,9 @@ _CHUNK = 3 << 14
 class MatchRule:
     """Similarity from which a window is a copy, words in a shingle, and items searched at once.
 
-    Items under ``min_words`` words are left out: chance repeats them. ``radius`` is the
-    largest Hamming distance that the index guarantees to find; at most 3.
+    Items under ``min_words`` words must be repeated unchanged, and those under ``shingle`` words aren't
+    searched (see :func:`too_short`): chance repeats them. ``radius`` is the largest Hamming distance
+    that the index guarantees to find; at most 3.
     """
 
     similarity: float = 0.8
@@ -111,11 +112,16 @@ class ItemIndex:
         self.rule = rule
         self.items: list[tuple[int, np.ndarray]] = []
         found: dict[int, list[tuple[np.ndarray, int]]] = {}
+        self.short: dict[int, list[int]] = {}  # short items by their first shingle
         for item_id, text in items:
             words = word_hashes(text or "")
-            if len(words) < max(rule.min_words, rule.shingle + _GRID):
+            if len(words) < rule.shingle:
                 continue
             shingles = shingle_hashes(words, rule.shingle)
+            if len(words) < max(rule.min_words, rule.shingle + _GRID):
+                self.short.setdefault(int(shingles[0]), []).append(len(self.items))
+                self.items.append((item_id, shingles))
+                continue
             # One shingle less lets a window on the grid begin inside the unchanged part.
             size = (unchanged_shingles(len(shingles), rule) - _GRID + 1) // _GRID * _GRID
             starts = [window_fingerprints(shingles[o:o + size], [size], 1)[size] for o in range(len(shingles) - size + 1)]
@@ -132,6 +138,9 @@ class ItemIndex:
     def candidates(self, shingles: np.ndarray) -> set[tuple[int, int, int]]:
         """Items, places of windows in ``shingles`` that are like one of the item's, and where that begins in the item."""
         found = set()
+        if self.short:
+            places = np.flatnonzero(np.isin(shingles, np.fromiter(self.short, np.uint64)))
+            found = {(item, int(place), 0) for place in places for item in self.short[int(shingles[place])]}
         longest = max(self.sizes, default=0)
         for start in range(0, len(shingles), _CHUNK):
             part = shingles[start:start + _CHUNK + longest]
@@ -169,6 +178,12 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return (x & y).total() / (x | y).total()
 
 
+def too_short(items: DataFrame, text_column: str = "text", rule: MatchRule | None = None) -> DataFrame:
+    """Items that :func:`find_passages` doesn't search, as they have less words than a shingle."""
+    n_words = F.regexp_count(F.coalesce(F.col(text_column), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+    return items.where(n_words < (rule or MatchRule()).shingle)
+
+
 def find_passages(
     docs: DataFrame,
     items: DataFrame,

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pulsegrid.llm import line_index
 from pulsegrid.llm.components import connected_components
-from pulsegrid.llm.decontamination import HammingIndex, find_passages
+from pulsegrid.llm.decontamination import HammingIndex, find_passages, too_short
 from pulsegrid.llm.line_index import PerfectHash, drop_shared_lines
 from pulsegrid.llm.near_duplicates import JoinRule, choose_bands, link_similar
 from tests.llm.odd_rows import no_docs, odd_docs
@@ -20,7 +21,7 @@ def test_perfect_hash_numbers_every_key_once():
         assert sorted(places(keys[:n]).tolist()) == list(range(n))
 
 
-@pytest.mark.parametrize("max_index_bytes", [1 << 20, 0], ids=["index", "join"])
+@pytest.mark.parametrize("max_index_bytes", [1 << 20, 0], ids=["sent to tasks", "asked in shards"])
 def test_shared_lines(spark, max_index_bytes):
     shared = "This line stands on very many pages of the site."
     assert len(shared) >= 40
@@ -33,7 +34,17 @@ def test_shared_lines(spark, max_index_bytes):
     assert drop_shared_lines(no_docs(spark), max_index_bytes=max_index_bytes).count() == 0
 
 
-@pytest.mark.parametrize("max_index_bytes", [1 << 20, 0], ids=["index", "join"])
+def test_shared_lines_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(line_index, "_SHARD_KEYS", 7)
+    monkeypatch.setattr(line_index, "_PROBES", 20)
+    rng = random.Random(1)
+    lines = [f"{i} {'shared line of several pages ' * 2}" for i in range(60)]
+    docs = odd_docs(spark, ["\n".join([lines[0], *rng.choices(lines, k=6), f"{i} own line"]) for i in range(150)]).repartition(3)
+    one, many = ({r.row.doc_id: r.kept_text for r in drop_shared_lines(docs, max_index_bytes=size).collect()} for size in (1 << 20, 0))
+    assert one == many and sum(lines[0] in text for text in one.values()) == 1
+
+
+@pytest.mark.parametrize("max_index_bytes", [1 << 20, 0], ids=["sent to tasks", "asked in shards"])
 def test_shared_lines_of_null_and_repeated_ids(spark, max_index_bytes):
     shared, nameless = "This line stands on very many pages of the site.", "This line stands only on pages without an id."
     own = "A line that no other page has, whatever its id is: "
@@ -93,6 +104,14 @@ def test_links_by_brute_force(spark):
     assert link_similar(no_docs(spark)).count() == 0
 
 
+def test_one_id_with_several_texts(spark):
+    rng = random.Random(2)
+    a, b = (" ".join(words(rng, 60)) for _ in range(2))
+    rows = spark.createDataFrame([(7, a), (7, b), (7, b), (9, a + " more"), (3, b + " more"), (8, "alone")], "doc_id bigint, text string")
+    got = sorted(map(tuple, link_similar(rows).collect()))
+    assert got == [(3, 3, 2), (7, 3, 2), (7, 3, 2), (7, 7, 1), (8, 8, 0), (9, 7, 1)]
+
+
 def test_components_of_chains(spark):
     edges = [(i, i + 1) for i in range(100)] + [(205, 203), (203, 209), (7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()))
@@ -110,7 +129,7 @@ def test_hamming_index_is_complete():
 
 def test_passages_by_brute_force(spark):
     rng = random.Random(8)
-    items = [words(rng, n) for n in (9, 15, 22, 38, 48, 49, 60, 140)]
+    items = [words(rng, n) for n in (5, 6, 7, 8, 9, 15, 22, 38, 48, 49, 60, 140)]
     texts = [None, "", "one two"] + [
         " ".join(words(rng, rng.randint(0, 40)) + changed(rng, rng.choice(items), rng.randint(0, 3)) + words(rng, rng.randint(0, 40)))
         for _ in range(300)]
@@ -124,5 +143,7 @@ def test_passages_by_brute_force(spark):
     table = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)] + [(98, None), (99, "")], "item_id bigint, text string")
     found = find_passages(odd_docs(spark, texts), table)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and len(expected) > 100
+    assert {i for _, i in expected} == set(range(len(items)))
+    assert [r.item_id for r in too_short(table.union(spark.createDataFrame([(97, "a b c d")], table.schema))).orderBy("item_id").collect()] == [97, 98, 99]
     assert find_passages(no_docs(spark), table).count() == 0
     assert find_passages(odd_docs(spark, texts), table.limit(0)).count() == 0

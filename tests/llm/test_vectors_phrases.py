@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid.llm import hard_negatives as H
-from pulsegrid.llm import queries
+from pulsegrid.llm import phrases, queries
 from pulsegrid.llm.contour import largest_eigenpairs
 from pulsegrid.llm.phrases import compare_after_edit, fingerprint, fingerprint_documents, likeness, parse
 from pulsegrid.llm.vectors import with_integers
@@ -128,7 +128,8 @@ def _check_edits(spark, docs, rows):
                             likeness(*prints[:2]), likeness(prints[0], prints[2]))
 
 
-def test_edited_documents(spark):
+def test_edited_documents(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "_ROWS", 7)  # many ranges
     rng = random.Random(9)
     texts = [None, "", "a", "été 😀 " * 50, "x" * 300_000, "ab" * 40, "ab" * 40]
     texts += ["".join(rng.choices("abc défg\n", k=rng.randint(1, 900))) for _ in range(150)]
