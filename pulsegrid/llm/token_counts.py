@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pulsegrid.llm.rows import each_batch, id_and_text
 
 WORD_START = "▁"
-_REMEMBERED = 500_000
+_REMEMBERED = 64 << 20  # bytes of words that a task remembers
+_ENTRY = 100  # bytes that a word takes beside its characters
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def count_pieces(words: Iterable[str], pieces: Pieces) -> dict[str, int]:
 
 
 class TokenCounter:
-    """Counts words and tokens of batches of texts; remembers the words of recent ones, up to a fixed number.
+    """Counts words and tokens of batches of texts; remembers the words of recent ones, up to a fixed size.
 
     Each Spark task works with its own copy.
     """
@@ -92,14 +93,16 @@ class TokenCounter:
     def __init__(self, pieces: Broadcast[Pieces]):
         self.pieces = pieces
         self.known: dict[bytes, int] = {}
+        self.size = 0
 
     def __call__(self, texts: list[str]) -> list[tuple[int, int]]:
         split = [text.encode().split() for text in texts]
-        if len(self.known) > _REMEMBERED:
-            self.known = {}
+        if self.size > _REMEMBERED:
+            self.known, self.size = {}, 0
         new = set().union(*split).difference(self.known)
         counted = count_pieces([w.decode() for w in new], self.pieces.value)
         self.known |= {w.encode(): n for w, n in counted.items()}
+        self.size += sum(len(w) + _ENTRY for w in new)
         return [(len(words), sum(map(self.known.__getitem__, words))) for words in split]
 
 
