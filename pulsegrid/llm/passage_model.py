@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.rows import each_batch, id_and_text
@@ -53,9 +53,14 @@ def encode_passages(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. It sees at most ``max_documents`` labelled documents, chosen by a hash of their ids."""
+    """How the model is fitted.
+
+    It sees at most ``max_documents`` labelled documents, chosen by a hash of their ids, and no more of these than
+    have ``max_bytes`` of text together. The driver holds their features, about 1.35 bytes per byte of text.
+    """
 
     max_documents: int = 6000
+    max_bytes: int = 64 << 20
     hidden: int = 24
     attention: int = 12
     epochs: int = 30
@@ -139,7 +144,11 @@ def fit_quality_model(
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
         .where("label IN (0, 1)").orderBy(F.xxhash64("id"), "id").limit(how.max_documents)
     )
-    texts = id_and_text(docs, id_column, text_column).join(F.broadcast(chosen), "id")  # at most max_documents rows
+    texts = id_and_text(docs, id_column, text_column)
+    together = F.sum(F.octet_length("text") + 1).over(Window.orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, 0))
+    sizes = texts.join(F.broadcast(chosen), "id").select("id", "label", together.alias("together"))  # at most max_documents rows
+    chosen = sizes.where(F.col("together") <= how.max_bytes).select("id", "label").distinct()
+    texts = texts.join(F.broadcast(chosen), "id")
     encoded = each_batch(texts, "features binary", lambda texts: ((encode_passages(t).tobytes(),) for t in texts), kept=("id", "label"))
     rows = encoded.orderBy("id").collect()
     if not rows:
