@@ -47,15 +47,21 @@ _DIGITS = "0123456789"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 # A run belongs to the first class that it matches. Long plain words and plain numbers belong to none.
+# Twenty letters of a text or a name in CamelCase hardly reach 4 bits.
 CHARACTER_CLASSES = [
     CharacterClass("random_hex", r"^(?=.*[0-9])(?=.*[A-Fa-f])([0-9a-f]+|[0-9A-F]+)$", _DIGITS + "abcdefABCDEF", 20, 3.0),
     CharacterClass("random_token", r"^(?=.*[0-9])(?=.*[A-Za-z])", _DIGITS + _LOWER + _LOWER.upper() + "+/_-=", 20, 3.7),
+    CharacterClass("random_letters", r"^(?=.*[a-z])(?=.*[A-Z])[^0-9]+$", _LOWER + _LOWER.upper(), 20, 4.0),
 ]
 
-# Random-looking strings that are no secrets: UUIDs, and placeholders of documentation.
+_WORD_OR_NUMBER = "(?:[0-9]++|[A-Za-z]?[a-z]*+)"
+
+# Parts of random-looking runs that are no secrets: UUIDs, paths of plain words and numbers, and parts of a path with
+# placeholders of documentation.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)example|placeholder|changeme|xxxx|0123456789|abcdefgh",
+    rf"^{_WORD_OR_NUMBER}(?:[/_-]++{_WORD_OR_NUMBER})++$",
+    r"(?i)(?<![^/])[^/]*?(?:example|placeholder|changeme|xxxx|0123456789|abcdefgh)[^/]*+",
 ]
 
 
@@ -101,7 +107,7 @@ def scan_secrets(
     """Find secrets in every text: one row per input row with its id, ``patterns`` and ``random``.
 
     ``patterns`` holds the matches of :data:`SECRET_KINDS`, ``random`` the runs whose
-    peak entropy reaches their class's limit and that no ``allowed`` pattern explains.
+    peak entropy reaches their class's limit; what an ``allowed`` pattern matches is left out of account.
     Both are sorted arrays of spans (see :mod:`pulsegrid.llm.spans`). A null text
     counts as empty; empty texts have no spans. Other columns are ignored, repeated
     rows stay. One pass, without a shuffle.
@@ -117,9 +123,13 @@ def scan_secrets(
         for c in reversed(classes):
             is_random = peak_entropy(run, c.symbols, c.window) >= c.min_bits
             name = F.when(run.rlike(c.run), F.when(is_random, F.lit(c.name))).otherwise(name)
-        return reduce(lambda rest, pattern: F.when(~run.rlike(pattern), rest), allowed, name)
+        return name
 
-    named = F.transform("run", lambda s: s.withField("kind", random_class(s["value"])))
+    judged = lambda run: reduce(lambda rest, pattern: F.regexp_replace(rest, pattern, ""), allowed, run)
+    # The judged part is a column of its own, so that it is worked out once.
+    parts = F.transform("run", lambda s: F.struct(s.alias("span"), judged(s["value"]).alias("judged")))
+    rows = rows.withColumn("run", parts)
+    named = F.transform("run", lambda r: r["span"].withField("kind", random_class(r["judged"])))
     return rows.select(
         F.col("id").alias(id_column),
         in_order(assigned, F.col("access"), F.col("hex")).alias("patterns"),

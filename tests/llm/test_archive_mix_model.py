@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pulsegrid.llm import queries
 from pulsegrid.llm.mixing import MARGINS, mix_documents, rake, topic_of
-from pulsegrid.llm.passage_model import Training, fit_quality_model, score_quality
+from pulsegrid.llm.passage_model import Training, encode_passages, fit_quality_model, score_quality
 from pulsegrid.llm.warc import BundleSize, fetch_records, payload_digest, read_archive, write_archive
 from tests.conftest import data_dir
 from tests.llm.odd_rows import no_docs, odd_docs
@@ -104,6 +104,8 @@ def test_one_bad_passage_marks_a_document(spark):
     scores = [r.score for r in score_quality(docs, model).orderBy("row.doc_id").collect()]
     right = [(s >= 0.5) == bool(label) for s, label in zip(scores[160:], labels[160:])]
     assert sum(right) >= 0.95 * len(right) and all(0 <= s <= 1 for s in scores) and scores[-1] == scores[-2]
+    few = fit_quality_model(docs, table.where("doc_id <= 160"), how=Training(epochs=1, max_bytes=20_000))  # as many as fit
+    assert few.scores([encode_passages("x")]).shape == (1,)
     assert score_quality(no_docs(spark), model).count() == 0
     assert {r.score for r in score_quality(docs, fit_quality_model(docs, table.limit(0))).collect()} != set()
 
