@@ -47,11 +47,11 @@ _DIGITS = "0123456789"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 # A run belongs to the first class that it matches. Long plain words and plain numbers belong to none.
-# Twenty letters of a text or a name in CamelCase hardly reach 4 bits.
+# Nor do names in CamelCase, whose capitals all begin words.
 CHARACTER_CLASSES = [
     CharacterClass("random_hex", r"^(?=.*[0-9])(?=.*[A-Fa-f])([0-9a-f]+|[0-9A-F]+)$", _DIGITS + "abcdefABCDEF", 20, 3.0),
     CharacterClass("random_token", r"^(?=.*[0-9])(?=.*[A-Za-z])", _DIGITS + _LOWER + _LOWER.upper() + "+/_-=", 20, 3.7),
-    CharacterClass("random_letters", r"^(?=.*[a-z])(?=.*[A-Z])[^0-9]+$", _LOWER + _LOWER.upper(), 20, 4.0),
+    CharacterClass("random_letters", r"^(?=.*[a-z])(?=.*[A-Z])(?!(?:[A-Za-z][a-z]++[/_-]*+)++$)[^0-9]+$", _LOWER + _LOWER.upper(), 20, 4.0),
 ]
 
 _WORD_OR_NUMBER = "(?:[0-9]++|[A-Za-z]?[a-z]*+)"

@@ -82,9 +82,9 @@ def test_random_strings_are_found_and_known_ones_allowed(spark):
     texts = ["key f3A9xQ7LmZ2pW8sKd4Rt6Yb1 here", "id 123e4567-e89b-12d3-a456-426614174000", "thisisaverylongplainwordwithoutdigits",
              "00000000000000000000000000000001a", "digest 9f86d081884c7d659a2feaa0c55ad015",
              "aGkQzLwPxRtYbNmVcDsEfUoI", "see articles/2019/quick-brown-fox-jumps", "example-bucket/f3A9xQ7LmZ2pW8sKd4Rt6Yb1",
-             "f3A9xQ7Lexample2pW8sKd4Rt6Yb1", "getUserAccountByEmailAddressOrFullName", "a" * 200_000, "A-" * 100_000]  # made up for this test
+             "f3A9xQ7Lexample2pW8sKd4Rt6Yb1", "getUserAccountByEmailAddressOrFullName", "a" * 200_000, "A-" * 100_000, "Ab" * 100_000]  # made up for this test
     kinds = [[s.kind for s in r.random] for r in scan_secrets(odd_docs(spark, texts)).orderBy("doc_id").collect()]
-    assert kinds == [["random_token"], [], [], [], ["random_hex"], ["random_letters"], [], ["random_token"], [], [], [], []]
+    assert kinds == [["random_token"], [], [], [], ["random_hex"], ["random_letters"], [], ["random_token"], [], [], [], [], []]
 
 
 def test_words_that_disclose_an_entity_go(spark):
