@@ -7,8 +7,10 @@ information measures that: PMI(entity; word) = log2(p(entity, word) /
 log2(1 / p(entity)), is the most a word can give. Words that give a large part
 of it are removed, words that give less are generalised.
 
-Most values are too rare to be judged alone. So all addresses of a mail domain,
-and all values of a kind, count as entities too.
+Most values are too rare to be judged alone. So the addresses of a mail domain,
+the phone numbers of a block and the hosts of a network count as one entity too,
+as long as they are few: then they belong to one household or firm. Words near a
+large provider's addresses, or near addresses in general, reveal nobody.
 """
 
 from __future__ import annotations
@@ -36,9 +38,10 @@ _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
 @dataclass(frozen=True)
 class DisclosureRule:
-    """When a word near an entity (a value, a mail domain or a kind) counts as disclosing it.
+    """When a word near an entity (a value or a small group of values) counts as disclosing it.
 
-    ``reach`` words on either side of an entity are its context. A word is judged
+    A group is an entity if it has at most ``max_members`` different values. ``reach`` words on
+    either side of an entity, within 200 characters, are its context. A word is judged
     once it stands in ``min_contexts`` different contexts of the entity, so that
     copies of one text are no evidence. ``remove_at`` and ``generalise_at`` are
     shares of the entity's information content.
@@ -47,6 +50,7 @@ class DisclosureRule:
     reach: int = 5
     min_contexts: int = 3
     min_letters: int = 3
+    max_members: int = 100
     remove_at: float = 0.9
     generalise_at: float = 0.75
 
@@ -78,10 +82,24 @@ def _entity(span: Column) -> Column:
     return F.concat_ws(":", span["kind"], F.lower(F.regexp_replace(span["value"], r"[\x20()]|(?<=[0-9])-", "")))
 
 
+def _group(span: Column) -> Column:
+    """The mail domain, the block of 10,000 phone numbers or the network of 256 hosts that a value is in; null for cards."""
+    return (
+        F.when(span["kind"] == "email", F.concat(F.lit("email:@"), F.lower(F.substring_index(span["value"], "@", -1))))
+        .when(span["kind"] == "phone", F.concat(F.lit("phones:"), F.regexp_replace(_digits(span["value"]), "[0-9]{4}$", "")))
+        .when(span["kind"] == "ip", F.concat(F.lit("hosts:"), F.substring_index(span["value"], ".", 3)))
+    )
+
+
 def _entities(span: Column) -> Column:
-    """The entities that a span belongs to: its value, its mail domain and its kind."""
-    domain = F.concat(F.lit("email:@"), F.lower(F.substring_index(span["value"], "@", -1)))
-    return F.array_compact(F.array(_entity(span), F.when(span["kind"] == "email", domain), span["kind"]))
+    """The entities that a span belongs to: its value and its group."""
+    return F.array_compact(F.array(_entity(span), _group(span)))
+
+
+def personal_spans(texts: DataFrame) -> DataFrame:
+    """Rows of ``id`` and ``text`` with a ``number`` of their own and the ``spans`` of :data:`PERSONAL_KINDS`."""
+    return find_spans(texts, "text", PERSONAL_KINDS).select(
+        "id", F.monotonically_increasing_id().alias("number"), "text", _personal_spans().alias("spans"))
 
 
 def disclosing_words(docs: DataFrame, found: DataFrame, rule: DisclosureRule) -> DataFrame:
@@ -111,9 +129,14 @@ def disclosing_words(docs: DataFrame, found: DataFrame, rule: DisclosureRule) ->
         .groupBy("entity", "word").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("contexts"))
         .where(F.col("contexts") >= rule.min_contexts)
     )
+    large = (
+        found.select(F.explode(F.transform("spans", lambda s: F.struct(_group(s).alias("entity"), _entity(s).alias("value")))).alias("s"))
+        .select("s.*").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > rule.max_members)
+    )
     entities = (
         found.select(F.explode(F.array_distinct(F.flatten(F.transform("spans", _entities)))).alias("entity"))
         .groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+        .join(large, "entity", "left_anti")
     )
     words = (
         docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), _BETWEEN_WORDS))).alias("word"))
@@ -149,8 +172,7 @@ def sanitise(
         return docs.sparkSession.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    found = stored(find_spans(texts, "text", PERSONAL_KINDS).select(
-        "id", F.monotonically_increasing_id().alias("number"), "text", _personal_spans().alias("spans")), "found")
+    found = stored(personal_spans(texts), "found")
     disclosing = stored(disclosing_words(found, found, rule).groupBy("word").agg(F.max("share").alias("share")), "words")
     listed = stored(
         found.select("number", F.explode(F.array_distinct(F.split(F.lower("text"), _BETWEEN_WORDS))).alias("word"))

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.disclosure import DisclosureRule, personal_data_digests, sanitise
+from pulsegrid.llm.disclosure import DisclosureRule, disclosing_words, personal_data_digests, personal_spans, sanitise
 from pulsegrid.llm.secrets import peak_entropy, scan_secrets, secret_digests
 from tests.llm.odd_rows import no_docs, odd_docs
 
@@ -98,7 +98,7 @@ def test_words_that_disclose_an_entity_go(spark):
 
 
 def test_words_near_rare_addresses_go(spark):
-    """Made-up people, each with an address of their own; only the domain, or the kind, is common enough to be judged."""
+    """Made-up people, each with an address of their own; only the domain, or the block of numbers, is common enough to be judged."""
     texts = [f"{a} Zorblat wrote from {a}@corp.example about {b} and more text" for a, b in
              (("ann", "apples"), ("bob", "pears"), ("cyd", "plums"), ("dee", "figs"))]
     texts += [f"{a} Quumble calls +1555010{i}999 on {b} and more text" for i, (a, b) in
@@ -121,3 +121,46 @@ def test_disclosing_words_go_where_the_entity_is_absent(spark):
         rows = [(r.sanitised, [w.value for w in r.words]) for r in sanitise(docs, rule=DisclosureRule(reach=4)).collect()]
         assert ("[EMAIL] is where  wrote from", ["zorblat"]) in rows
         assert sum(words == ["Zorblat"] for _, words in rows) == 4 and rows.count((None, [])) == 40
+
+
+def test_common_words_near_addresses_stay(spark):
+    """Made-up addresses, either of unrelated domains or of one large provider."""
+    for address in ("a{0}@d{0}.example", "a{0}@mail.example"):
+        texts = [f"{word} please write to inbox {address.format(i)} soon {word}" for i, word in enumerate(("one", "two", "three", "four"))]
+        texts += [f"nothing about text {i}" for i in range(60)]
+        rows = sanitise(odd_docs(spark, texts), rule=DisclosureRule(max_members=3)).collect()
+        assert all(r.words == [] for r in rows)
+
+
+def test_disclosure_shares_by_plain_counting(spark):
+    rng, words = random.Random(8), ["ada", "bea", "cat", "dot", "eve", "fox"]
+    people = ["x@one.example", "y@one.example", "z@two.example"]  # made up for this test
+    texts = []
+    for _ in range(150):
+        text = rng.choices(words, k=rng.randint(1, 6))
+        if rng.random() < 0.4:
+            who = rng.choice(people)
+            text.insert(rng.randint(0, len(text)), who)
+            text += ["ada"] if who[0] == "x" else ["gnu"] if who[0] == "z" else []
+        texts.append(" ".join(text))
+    rule = DisclosureRule(reach=2, generalise_at=0.2)
+    holds, near, stands = Counter(), {}, Counter()
+    for text in texts:
+        tokens = text.split()
+        stands.update(set(re.split("[^a-z]+", text)))
+        for at, token in enumerate(tokens):
+            if "@" in token:
+                context = tuple(tokens[max(at - 2, 0):at] + tokens[at + 1:at + 3])
+                for entity in ("email:" + token, "email:@" + token.split("@")[1]):
+                    holds[entity] += 1
+                    for word in set(context):
+                        near.setdefault((entity, word), []).append(context)
+    shares = {}
+    for (entity, word), contexts in near.items():
+        p_entity, p_word, p_both = holds[entity] / 150, stands[word] / 150, len(contexts) / 150
+        share = math.log2(p_both / (p_entity * p_word)) / -math.log2(p_entity)
+        if len(set(contexts)) >= rule.min_contexts and share >= rule.generalise_at:
+            shares[entity, word] = pytest.approx(share)
+    found = personal_spans(spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")).checkpoint()
+    assert {(r.entity, r.word): r.share for r in disclosing_words(found, found, rule).collect()} == shares
+    assert ("email:@two.example", "gnu") in shares
