@@ -7,7 +7,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pulsegrid.llm.quality_rules import LineRules, clean_lines, failed_rule, repeated_words
+from pulsegrid.llm.quality_rules import LineRules, clean_lines, failed_rule, failed_rules, repeated_words
 from pulsegrid.llm.token_counts import WORD_START, count_pieces, count_tokens, ranked_pieces
 from tests.llm.odd_rows import no_docs, odd_docs
 
@@ -28,6 +28,19 @@ def test_line_rules():
     assert failed_rule("It was a quiet day.", rules) is None and failed_rule("", rules) is None
 
 
+def test_verse_and_scripts_without_spaces_stay(spark):
+    rules = LineRules()
+    verse = "The wind came late\nAcross the hill\nAnd no one spoke\nUntil it slept.\n\nÜber den Bäumen,\nHoch am Berg\nSchlief der Wind."
+    assert failed_rules(verse.split("\n"), rules) == [None] * 8
+    menu = "Home\nLatest News\nContact Us\nIt was a quiet day.\nread on\n\nThe end."
+    assert failed_rules(menu.split("\n"), rules) == ["punctuation"] * 3 + [None, "punctuation", None, None]
+    thai = "\n".join("วันนี้อากาศดีมากและเราเดินไปตลาดด้วยกัน" + end for end in "กขคงจฉชซญดตถ")
+    chinese = "\n".join("今天天气很好我们一起去市场买了很多新鲜的蔬菜和水果" + end for end in "一二三四五六七八九十百千")
+    rows = clean_lines(odd_docs(spark, [verse, thai, chinese, "首页\n新闻\n" * 6])).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [True, True, True, False]
+    assert [r.lost_share for r in rows] == [0, 0, 0, 1]
+
+
 def test_clean_lines(spark):
     prose = "It was a quiet day and nobody spoke of the storm."
     texts = [None, "", prose, f"Home | News | Sport\n{prose}", "Home | News | Sport | Weather | Shop | More | Help\n" * 2 + "Oh no.",
