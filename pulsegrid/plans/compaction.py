@@ -58,23 +58,31 @@ def _in_use(spark: SparkSession, compacted_path: str | None) -> dict:
     return {r["_date"]: (r["newest"]["_part"], r["newest"]["last_batch"]) for r in newest.collect()}  # a row a day
 
 
-def _records(spark: SparkSession, store_path: str, compacted_path: str | None, in_use: dict) -> DataFrame:
-    """Compacted records, and those of later batches. Batches below 0 can grow at any time and are always read."""
+def _records(spark: SparkSession, store_path: str, compacted_path: str | None, in_use: dict) -> tuple[DataFrame | None, DataFrame]:
+    """Compacted records, if there are any, and those of later batches. Batches below 0 can grow at any time and are always read."""
     log = spark.read.schema(_LOG).parquet(store_path)
     last = _by_day({day: batch for day, (_, batch) in in_use.items()}, "bigint")
     added = log.where((F.col("_batch") > F.coalesce(last, F.lit(-1))) | (F.col("_batch") < 0) | F.col("_batch").isNull()).drop("_batch")
     if not in_use:
-        return added
+        return None, added
     compacted = spark.read.schema(_COMPACTED).parquet(f"{compacted_path}/points")
-    return compacted.where(F.col("_part") == _by_day({day: part for day, (part, _) in in_use.items()}, "string")).drop("_part").unionByName(added)
+    return compacted.where(F.col("_part") == _by_day({day: part for day, (part, _) in in_use.items()}, "string")).drop("_part"), added
 
 
 def read_live_points(spark: SparkSession, store_path: str, compacted_path: str | None = None) -> DataFrame:
     """The store that ingest keeps, later writes having replaced earlier ones of the same series, field and time.
 
     With ``compacted_path``, what :func:`compact_live_points` wrote there is read in place of the batches it covers.
+    Days without later batches are read as they are; only the others are merged.
     """
-    return latest_writes(_records(spark, store_path, compacted_path, _in_use(spark, compacted_path)))
+    compacted, added = _records(spark, store_path, compacted_path, _in_use(spark, compacted_path))
+    if compacted is None:
+        return latest_writes(added)
+    days = [r["_date"] for r in added.select("_date").distinct().collect()]  # a row a day
+    if not days:
+        return compacted
+    grown = F.col("_date").isin(days)
+    return compacted.where(~grown).unionByName(latest_writes(compacted.where(grown).unionByName(added)))
 
 
 def compact_live_points(spark: SparkSession, store_path: str, compacted_path: str) -> None:
@@ -89,8 +97,11 @@ def compact_live_points(spark: SparkSession, store_path: str, compacted_path: st
         return
     part = uuid.uuid4().hex
     # Batches that come in meanwhile may be in it as well; they are read again, which changes nothing.
-    records = _records(spark, store_path, compacted_path, in_use).where(F.col("_date").isin(*due))
-    overwrite_partitions(latest_writes(records).withColumn("_part", F.lit(part)), f"{compacted_path}/points", ["_part", "_date"], cluster_by=["_time"])
+    compacted, added = _records(spark, store_path, compacted_path, in_use)
+    records = (added if compacted is None else compacted.unionByName(added)).where(F.col("_date").isin(*due))
+    # All writes of one value have the same time and series, so the ranges that give sorted files also serve to merge them.
+    merged = latest_writes(records.repartitionByRange("_time", "Sensor_ID")).withColumn("_part", F.lit(part))
+    overwrite_partitions(merged.sortWithinPartitions("_part", "_date", "_time"), f"{compacted_path}/points", ["_part", "_date"])
     _put_in_use(spark, compacted_path, part, due)
 
 
