@@ -75,8 +75,8 @@ def classify_messages(messages: DataFrame, parse_time: Callable[[Column], Column
     ``event_time`` and the five measures as DOUBLE with NaN kept.
     ``parse_time`` reads the device time; null means ``bad_timestamp``.
 
-    The body is parsed once and each key's JSON type is taken once; the
-    result passes through a one-row ``inline`` so that later filters on
+    The body is parsed once, and each key's JSON type and value are taken
+    once, before the checks that use them; the result passes through a one-row ``inline`` so that later filters on
     ``reason`` stay above it instead of repeating the parse.
     """
     keep = ["topic", "partition", "offset", "broker_time"]
@@ -95,22 +95,30 @@ def classify_messages(messages: DataFrame, parse_time: Callable[[Column], Column
     sensor_id = J.int_id_of_type(v["Sensor_ID"], t["Sensor_ID"])
     event_time = parse_time(J.string_of_type(v["Timestamp"], t["Timestamp"]))
     measures_ok = _all([J.type_is_null(t[m]) | J.type_is_number(t[m]) for m in MEASURES])
+    fields = typed.select(
+        *keep,
+        "value_text",
+        "_obj",
+        all_present.alias("_all_present"),
+        sensor_id.alias("Sensor_ID"),
+        event_time.alias("event_time"),
+        measures_ok.alias("_measures_ok"),
+        *[J.number_of_type(v[m], t[m]).alias(m) for m in MEASURES],
+    )
     reason = (
         F.when(~F.col("_obj"), F.lit("not_json"))
-        .when(~all_present, F.lit("missing_key"))
-        .when(sensor_id.isNull(), F.lit("bad_sensor_id"))
-        .when(event_time.isNull(), F.lit("bad_timestamp"))
-        .when(~measures_ok, F.lit("bad_measure"))
+        .when(~F.col("_all_present"), F.lit("missing_key"))
+        .when(F.col("Sensor_ID").isNull(), F.lit("bad_sensor_id"))
+        .when(F.col("event_time").isNull(), F.lit("bad_timestamp"))
+        .when(~F.col("_measures_ok"), F.lit("bad_measure"))
     )
     row = F.struct(
         *[F.col(c) for c in keep],
         J.readable("value_text").alias("value_text"),
         reason.alias("reason"),
-        sensor_id.alias("Sensor_ID"),
-        event_time.alias("event_time"),
-        *[J.number_of_type(v[m], t[m]).alias(m) for m in MEASURES],
+        *[F.col(c) for c in ("Sensor_ID", "event_time", *MEASURES)],
     )
-    return typed.select(F.inline(F.array(row)))
+    return fields.select(F.inline(F.array(row)))
 
 
 def _all(conds: list[Column]) -> Column:

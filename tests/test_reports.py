@@ -127,6 +127,17 @@ def test_days_without_late_readings_stay_untouched(spark, scratch_dir):
     assert restate_late_days(spark, topic, tables, changed).count() == 0
 
 
+def test_late_days_are_restated_from_decoded_readings(spark, scratch_dir):
+    body = b'{"Sensor_ID": 3, "Timestamp": "2026-05-05 08:00:00", "Latitude": 1, "Longitude": 2, "Temperature": %d, "Humidity": null, "Speed": 1}'
+    sent = [(20, dt.datetime(2026, 5, 5, 8)), (22, dt.datetime(2026, 5, 6))]  # made-up readings: a correction after midnight
+    topic = spark.createDataFrame([(None, body % t, "t", 0, i, at, 0) for i, (t, at) in enumerate(sent)], TOPIC_MESSAGE)
+    decoded, tables = messages.valid_readings(messages.classify_messages(topic)), os.path.join(scratch_dir, "tables")
+    publish_in_time(spark, decoded, tables)
+    assert [r.Temperature for r in readings_of_days(spark, tables).collect()] == [20.0]
+    changes = restate_late_days(spark, decoded, tables, os.path.join(scratch_dir, "changes"))
+    assert [(r.day.day, r.change, r.Temperature) for r in changes.collect()] == [(5, "changed", 22.0)]
+
+
 def test_published_tables_are_verified(spark):
     wide = ["Sensor_ID,Timestamp,Latitude,Longitude,Temperature,Humidity,Speed", "1,t,1.5,2.0,10.0,,5.0", "1,t,1.5,2.0,11.0,,7.0", "2,t,3.0,,,,", ",t,4.0,4.0,9.0,,1.0"]
     avg = ["Latitude,Longitude,Avg_Temperature", "1.5,2.0,10.500000001", "3.0,,4.0", "9.0,9.0,1.0", "9.0,9.0,2.0"]
