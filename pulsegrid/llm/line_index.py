@@ -189,8 +189,8 @@ def _looked_up(lines: DataFrame, probes: DataFrame, n_lines: int) -> DataFrame:
         known &= ~(asking["named"].to_numpy() & (built.keepers[at] == asking["id"].to_numpy()))
         return asking.loc[known, ["number", "line"]]
 
-    shards = lines.select(shard, "*").join(F.broadcast(asked), "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    sent = probes.select(shard, "*").join(F.broadcast(asked), "shard").withColumn("copy", F.pmod(F.xxhash64("number"), "copies"))
+    shards = lines.select(shard, "*").join(F.broadcast(asked), "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")
+    sent = probes.select(shard, "*").join(F.broadcast(asked), "shard").withColumn("copy", F.pmod(F.xxhash64("number"), "copies")).drop("copies")
     return shards.groupBy("shard", "copy").cogroup(sent.groupBy("shard", "copy")).applyInPandas(find, "number bigint, line bigint")
 
 

@@ -38,7 +38,7 @@ def test_shared_lines_over_many_shards(spark, monkeypatch):
     monkeypatch.setattr(line_index, "_SHARD_KEYS", 7)
     monkeypatch.setattr(line_index, "_PROBES", 20)
     rng = random.Random(1)
-    lines = [f"{i} {'shared line of several pages ' * 2}" for i in range(60)]
+    lines = [f"{i:02} {'shared line of several pages ' * 2}" for i in range(60)]  # none is a part of another
     docs = odd_docs(spark, ["\n".join([lines[0], *rng.choices(lines, k=6), f"{i} own line"]) for i in range(150)]).repartition(3)
     one, many = ({r.row.doc_id: r.kept_text for r in drop_shared_lines(docs, max_index_bytes=size).collect()} for size in (1 << 20, 0))
     assert one == many and sum(lines[0] in text for text in one.values()) == 1
